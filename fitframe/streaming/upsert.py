@@ -1,0 +1,81 @@
+"""Running a stream up to date, and a keyed Parquet table that an update-mode stream keeps current."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from fitframe.operators.reshape import stack
+from fitframe.runtime.frames import small_frame
+from fitframe.sources.store import Store
+
+BATCHES_PER_SNAPSHOT = 16
+
+
+def run_until_current(store: Store, **writers: DataStreamWriter) -> None:
+    """Process everything that has arrived, then stop. Each writer resumes from its own checkpoint in the store."""
+    queries: list[StreamingQuery] = []
+    try:
+        for name, writer in writers.items():
+            resumable = writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
+            queries.append(resumable.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+class AppendTable:
+    """A Parquet table that a stream appends to. Spark's log of committed files makes each row count exactly once."""
+
+    def __init__(self, store: Store, name: str, rows: DataFrame):
+        self._rows, self._path = rows, f"{store.folder}/{name}"
+
+    def writer(self) -> DataStreamWriter:
+        """Return the sink."""
+        return self._rows.writeStream.format("parquet").option("path", self._path)
+
+    def read(self) -> DataFrame:
+        """Return all committed rows."""
+        return self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._path)
+
+
+class UpsertTable:
+    """A table by key, kept as a snapshot plus the changed rows of each later batch.
+
+    A batch writes only what it changed, and a reader takes each key's latest row. Changed rows carry whole values,
+    not increments, so a batch that is replayed after a crash does no harm. A new snapshot is written every
+    ``BATCHES_PER_SNAPSHOT`` batches, which bounds the cost of reading.
+    """
+
+    def __init__(self, store: Store, name: str, updates: DataFrame, keys: Sequence[str]):
+        self._store, self._updates, self._keys = store.child(name), updates, list(keys)
+
+    def writer(self) -> DataStreamWriter:
+        """Return the sink."""
+        return self._updates.writeStream.outputMode("update").foreachBatch(self.upsert)
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch changed."""
+        period, position = divmod(batch_id, BATCHES_PER_SNAPSHOT)
+        self._store.write(f"changes/{period}", changed.withColumn("_batch", F.lit(batch_id).cast("long")))
+        if position == BATCHES_PER_SNAPSHOT - 1:
+            self._store.write("snapshots", self._latest_rows(), tag=str(period))
+
+    def read(self) -> DataFrame:
+        """Return the current row of every key."""
+        return self._latest_rows().select(*self._updates.columns)
+
+    def _latest_rows(self) -> DataFrame:
+        snapshots = {int(version.rpartition("-")[2]): version for version in self._store.versions("snapshots")}
+        period = max(snapshots, default=-1)
+        versions = [*([snapshots[period]] if snapshots else []), *self._store.versions(f"changes/{period + 1}")]
+        if not versions:
+            return small_frame(self._store.spark, [], self._updates.schema.simpleString())
+        rows = stack(map(self._store.read_version, versions))
+        values = F.struct(*[name for name in rows.columns if name not in self._keys])
+        return rows.groupBy(*self._keys).agg(F.max_by(values, "_batch").alias("row")).select(*self._keys, "row.*")
