@@ -113,8 +113,7 @@ class Regression:
 
     def ridge(self, strength: float) -> LinearModel:
         """Minimize the cost plus ``strength`` times the sum of squared weights."""
-        variances, axes = self._components
-        return self._model(axes @ (axes.T @ self._pull / (variances + 2 * strength)))
+        return self._model(np.linalg.solve(self._gram + 2 * strength * np.eye(len(self.features)), self._pull))
 
     def lasso(self, strength: float) -> LinearModel:
         """Minimize the cost plus ``strength`` times the sum of absolute weights; unused weights are exactly 0."""

@@ -9,11 +9,13 @@ draws AS (
            ('0x' || substr(md5('1337:' || split || ':' || batch || ':' || slot), 1, 13))::BIGINT % n AS number
     FROM (SELECT split, count(*) AS n FROM starts GROUP BY split), range(200) AS batches(batch), range(64) AS slots(slot)
 ),
+wanted AS MATERIALIZED (
+    SELECT split, batch, slot, doc_id, place AS doc_offset, corpus_place + unnest(range(129)) AS corpus_place
+    FROM draws JOIN starts USING (split, number)
+),
 windows AS (
-    SELECT d.split, batch, slot, s.doc_id, s.place AS doc_offset, list(t.token_id ORDER BY step) AS ids
-    FROM draws AS d JOIN starts AS s USING (split, number) CROSS JOIN range(129) AS steps(step)
-    JOIN tokens AS t ON t.corpus_place = s.corpus_place + step
-    GROUP BY ALL
+    SELECT w.split, batch, slot, w.doc_id, doc_offset, list(token_id ORDER BY corpus_place) AS ids
+    FROM wanted AS w JOIN tokens USING (corpus_place) GROUP BY ALL
 )
 SELECT split, batch, slot, doc_id, doc_offset, array_to_string(ids[:128], ',') AS x_ids, array_to_string(ids[2:], ',') AS y_ids
 FROM windows

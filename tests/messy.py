@@ -68,7 +68,8 @@ def write_messy_copy(tiny: Path, small: Path, folder: Path) -> None:
 
 
 def _damage(name: str, table: pa.Table, random: np.random.Generator) -> list[dict]:
-    rows = table.slice(0, 600).to_pylist()
+    key = FILLED[name][0]
+    rows = list({row[key]: row for row in table.slice(0, 600).to_pylist()}.values())
     free = [field for field in table.schema if field.name not in FILLED[name]]
     for row in rows[30::3]:
         row.update({field.name: rows[29][field.name] for field in free})

@@ -90,3 +90,20 @@ def auc(truth: pd.Series, score: pd.Series) -> float:
     """Return the ROC AUC by comparing all pairs."""
     positive, negative = np.asarray(score[truth == 1])[:, None], np.asarray(score[truth == 0])
     return np.mean((positive > negative) + (positive == negative) / 2)
+
+
+def yeo_johnson(values: Sequence[float], power: float) -> np.ndarray:
+    """Return the plain Yeo-Johnson transform, for a power other than 0 and 2."""
+    x = np.asarray(values, float)
+    exponents = np.where(x >= 0, power, 2 - power)
+    return np.sign(x) * ((1 + np.abs(x)) ** exponents - 1) / exponents
+
+
+def best_power(values: Sequence[float], low: float = -3.1, high: float = 30.0) -> float:
+    """Return the likeliest Yeo-Johnson power, by ternary search."""
+    stretch = np.mean(np.sign(values) * np.log1p(np.abs(values)))
+    while high - low > 1e-6:
+        left, right = low + (high - low) / 3, high - (high - low) / 3
+        at_left, at_right = ((p - 1) * stretch - np.log(yeo_johnson(values, p).std()) for p in (left, right))
+        low, high = (left, high) if at_left < at_right else (low, right)
+    return low
