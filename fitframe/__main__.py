@@ -16,7 +16,7 @@ _LIMITS = [field.name for field in fields(Budget)]
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Return a parser with one subcommand per job, and an option for each of a job's numeric parameters."""
+    """Return a parser with one subcommand per job, and an option for each of a job's further parameters."""
     parser = argparse.ArgumentParser("fitframe", description="Run a job and store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, function in jobs().items():
@@ -26,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("output_dir", help="the folder for the result and everything else the job stores")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         for option, parameter in inspect.signature(function).parameters.items():
-            if isinstance(parameter.default, (int, float)):
+            if isinstance(parameter.default, (int, float, str)):
                 command.add_argument(_flag(option), type=type(parameter.default), default=parameter.default)
             elif option == "budget":
                 command.add_argument("--full", action="store_true", help="spend the full effort, not the quick budget")

@@ -27,9 +27,19 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def is_finite_sql(name: str) -> str:
+    """Return SQL for ``is_finite``."""
+    return f"abs(double({quote(name)})) < double('inf')"
+
+
+def array_of_doubles(elements: Iterable[str]) -> Column:
+    """Return an array of doubles from the SQL of its elements."""
+    return F.expr(f"cast(array({', '.join(elements)}) as array<double>)")
+
+
 def doubles(values: Iterable[float]) -> Column:
     """Return a constant array of doubles."""
-    return F.expr(f"cast(array({', '.join(map(double_sql, values))}) as array<double>)")
+    return array_of_doubles(map(double_sql, values))
 
 
 def strings(values: Iterable[str]) -> Column:
@@ -50,22 +60,19 @@ def finite(column: Column | str) -> Column:
 
 def all_finite(names: Iterable[str]) -> Column:
     """A filter for the rows in which all these numeric columns are finite."""
-    return F.expr(" and ".join(f"abs(double({quote(name)})) < double('inf')" for name in names))
+    return F.expr(" and ".join(map(is_finite_sql, names)))
 
 
 def missing_flags(df: DataFrame, names: Sequence[str]) -> Column:
     """Return an array that says for each column whether it is missing: null, or for floats NaN or infinite."""
     floats = {name for name, data_type in df.dtypes if data_type in ("double", "float")}
-    flags = (
-        f"(abs({quote(name)}) < double('inf')) is not true" if name in floats else f"{quote(name)} is null"
-        for name in names
-    )
+    flags = (f"({is_finite_sql(name)}) is not true" if name in floats else f"{quote(name)} is null" for name in names)
     return F.expr(f"array({', '.join(flags)})")
 
 
 def assemble(names: Iterable[str]) -> Column:
     """Return the columns as one feature array of doubles; missing values stay as they are."""
-    return F.expr(f"cast(array({', '.join(f'double({quote(name)})' for name in names)}) as array<double>)")
+    return array_of_doubles(f"double({quote(name)})" for name in names)
 
 
 def at_most(column: Column | str, threshold: float) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitframe.functions.arrays import argmax
-from fitframe.functions.columns import col
+from fitframe.functions.columns import all_finite, col
 from fitframe.operators.reshape import column_at
 from fitframe.runtime.arrow import batch_udf
 
@@ -41,3 +42,18 @@ def with_likeliest_class(df: DataFrame, probabilities: Column | str, classes: Se
     prediction = position if classes is None else column_at(classes, position)
     scored = df.withColumn("probabilities", col(probabilities))
     return scored.withColumns({"prediction": prediction, "probability": F.array_max("probabilities")})
+
+
+def grid_about(df: DataFrame, axes: Mapping[str, str], per_unit: int = 100, margin: float = 1.0) -> DataFrame:
+    """Return a regular grid that reaches ``margin`` beyond the rows' range, on which to show what a model predicts.
+
+    ``axes`` maps the name of each 0-based index column to the numeric column along which it counts.
+    """
+    names = list(axes.values())
+    ranges = df.where(all_finite(names)).agg(*[F.struct(F.min(col(name)), F.max(col(name))) for name in names]).first()
+    sizes = [0 if low is None else math.ceil(round(per_unit * (high - low + 2 * margin), 6)) for low, high in ranges]
+    indexes, values = {}, {}
+    for axis, (index, name) in enumerate(axes.items()):
+        indexes[index] = F.expr(f"int(id div {math.prod(sizes[axis + 1 :])} % {sizes[axis]})")
+        values[name] = F.lit(ranges[axis][0]).cast("double") - margin + indexes[index] / per_unit
+    return df.sparkSession.range(math.prod(sizes)).select(*[x.alias(name) for name, x in (indexes | values).items()])

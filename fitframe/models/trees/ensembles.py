@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 
@@ -24,6 +25,7 @@ from fitframe.runtime.training import Learner, fitting_rows, row_uniform, total
 UNPRUNED = TreeShape(depth=100)
 VALIDATION_SHARE = 0.1
 _TREES_PER_STAGE = 64
+_CELLS_PER_STAGE = 1 << 25
 _GRID_BITS = 24
 _VALIDATION_SALT = 1 << 41
 # The distribution function of Poisson(1): how often a bootstrap sample of a large table holds a given row.
@@ -62,11 +64,12 @@ class Forest:
         labels = yield from _Labels.summary(held_out)
         weights = None if self.class_weight == "none" else labels.class_weights(self.class_weight)
         draw = partial(_draw_features, np.random.default_rng(self.seed), np.arange(data.n_features), self.features)
-        stages = []
-        for first in range(0, self.trees, _TREES_PER_STAGE):
-            numbers = np.arange(first, min(first + _TREES_PER_STAGE, self.trees))
-            terms = partial(self._row_terms, labels, weights, numbers, held_out)
-            stage, _ = yield from grow(data, self.shape, len(numbers), lambda terms=terms: terms, draw)
+        shape, stages = self.shape.for_ensemble(self.trees), []
+        # As many trees grow side by side as a task can hold the histograms of.
+        cells = shape.max_leaves * _features_per_split(self.features, data.n_features) * data.bin_counts.mean()
+        for numbers in batched(range(self.trees), int(np.clip(_CELLS_PER_STAGE // cells, 1, _TREES_PER_STAGE))):
+            terms = partial(self._row_terms, labels, weights, np.array(numbers), held_out)
+            stage, _ = yield from grow(data, shape, len(numbers), lambda terms=terms: terms, draw)
             stages.append(stage.scaled(1 / self.trees))
         trees = data.in_raw_units(Trees.concatenate(stages))
         return TreeEnsemble(trees, labels.mean, low=labels.low, high=labels.high)
@@ -134,7 +137,7 @@ class Booster:
             pool = np.sort(random.choice(data.n_features, n_columns, replace=False))
             tree, _ = yield from grow(
                 data,
-                self.shape,
+                self.shape.for_ensemble(self.trees),
                 1,
                 lambda number=number: partial(objective.row_terms, margins.function(), number),
                 partial(_draw_features, random, pool, self.features),
@@ -168,7 +171,7 @@ class AdaBoost:
         for _ in range(self.trees):
             tree, sums = yield from grow(
                 data,
-                self.shape,
+                self.shape.for_ensemble(self.trees),
                 1,
                 lambda shift=log_mean_weight: partial(_vote_terms, votes.function(), shift, held_out),
                 lambda _: np.arange(data.n_features)[None],
@@ -285,12 +288,16 @@ def _on_grid(values: np.ndarray | float, span: float) -> np.ndarray:
     return np.rint(values / step) * step
 
 
-def _draw_features(random: np.random.Generator, pool: np.ndarray, rule: str | int, n_nodes: int) -> np.ndarray:
-    """Draw distinct features of the pool for each node by Floyd's method, or return the whole pool once."""
-    counts = {"all": len(pool), "sqrt": math.isqrt(len(pool)), "log2": max(int(math.log2(len(pool))), 1)}
+def _features_per_split(rule: str | int, n_features: int) -> int:
+    counts = {"all": n_features, "sqrt": math.isqrt(n_features), "log2": max(int(math.log2(n_features)), 1)}
     if isinstance(rule, str) and rule not in counts:
         raise ValueError(f"features per split must be a number or one of {list(counts)}, not {rule!r}")
-    count = counts.get(rule, rule)
+    return counts.get(rule, rule)
+
+
+def _draw_features(random: np.random.Generator, pool: np.ndarray, rule: str | int, n_nodes: int) -> np.ndarray:
+    """Draw distinct features of the pool for each node by Floyd's method, or return the whole pool once."""
+    count = _features_per_split(rule, len(pool))
     if count >= len(pool):
         return pool[None]
     drawn = np.empty((count, n_nodes), int)

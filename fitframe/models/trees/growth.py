@@ -26,6 +26,7 @@ from fitframe.runtime.training import Learner
 RowTerms = Callable[[Block], tuple[np.ndarray, np.ndarray | None, np.ndarray]]
 
 GRADIENT, HESSIAN, COUNT = range(3)
+MAX_MODEL_LEAVES = 1 << 22
 _CELLS_PER_SHARD = 1 << 17
 _BYTES_PER_CELL = 28
 _NOISE = 1e-12
@@ -46,7 +47,7 @@ class TreeShape:
         l1: soft threshold on a node's gradient sum.
         l2: added to a node's Hessian sum.
         max_leaves: bounds the model's size however many rows there are. Where it binds, larger gains go first.
-        symmetric: all nodes of a level share one split, chosen by its summed gain. The size limits do not apply.
+        symmetric: all nodes of a level share one split, chosen by its summed gain. The least sizes do not apply.
         thresholds: for symmetric trees, how many of a feature's bin edges are tried; ``None`` for all.
     """
 
@@ -61,6 +62,12 @@ class TreeShape:
     symmetric: bool = False
     thresholds: int | None = None
 
+    def for_ensemble(self, n_trees: int) -> TreeShape:
+        """Return the shape with the true bound on its leaves, such that all trees together can be sent to tasks."""
+        leaves = max(min(self.max_leaves, 2**self.depth, MAX_MODEL_LEAVES // n_trees), 2)
+        depth = min(self.depth, leaves.bit_length() - 1) if self.symmetric else self.depth
+        return replace(self, depth=depth, max_leaves=leaves)
+
     def value(self, sums: np.ndarray) -> np.ndarray:
         """Return the best constant for nodes with these sums; 0 for an empty node."""
         return -self._shrunk(sums[GRADIENT]) / self._weight(sums[HESSIAN])

@@ -31,9 +31,12 @@ class Metric:
 
     def between(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Return the distance from each row of ``a`` to each row of ``b``."""
-        sums, gaps = np.zeros((len(a), len(b))), np.empty((len(a), len(b)))
-        for own, other in zip(a.T, np.ascontiguousarray(b.T)):
-            sums += np.fmax(self.terms(np.subtract(own[:, None], other, out=gaps)), 0.0, out=gaps)
+        steady = (b == b[0]).all(axis=0)
+        sums = np.nansum(self.terms(a[:, steady] - b[0, steady]), axis=1, keepdims=True).repeat(len(b), axis=1)
+        gaps, has_missing = np.empty_like(sums), np.isnan(a.sum(axis=0) + b.sum(axis=0))
+        for axis in np.flatnonzero(~steady):
+            self.terms(np.subtract(a[:, axis, None], b[:, axis].copy(), out=gaps))
+            sums += np.fmax(gaps, 0.0, out=gaps) if has_missing[axis] else gaps
         shared = np.isfinite(a).astype(float) @ np.isfinite(b).astype(float).T
         return self._finish(sums, shared)
 

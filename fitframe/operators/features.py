@@ -9,14 +9,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitframe.functions.arrays import one_hot
-from fitframe.functions.columns import assemble, col, doubles, finite, strings
-from fitframe.operators.profile import category_counts
-from fitframe.operators.reshape import column_roles, melt_numbers
-from fitframe.runtime.frames import collect_at_most, small_frame
+from fitframe.functions.columns import (
+    array_of_doubles,
+    assemble,
+    col,
+    double_sql,
+    doubles,
+    finite,
+    is_finite_sql,
+    quote,
+    strings,
+)
+from fitframe.operators.profile import category_counts, feature_stats
+from fitframe.operators.reshape import column_roles
+from fitframe.runtime.frames import collect_at_most
 from fitframe.runtime.session import concurrently
 
 MAX_CATEGORIES = 100_000
@@ -38,14 +48,12 @@ class Scaler:
     def fit(cls, df: DataFrame, columns: Sequence[str], fill_first: bool = False) -> Scaler:
         """Learn from the finite values. With ``fill_first`` the deviation is that of the mean-filled column."""
         means, deviations = np.full(len(columns), np.nan), np.ones(len(columns))
-        measures = [F.count("value") / F.count("*"), *[f("value") for f in (F.avg, F.var_pop, F.min, F.max)]]
-        stats = melt_numbers(df, columns).groupBy("position").agg(*measures).collect() if columns else []
-        for position, share_present, mean, variance, low, high in stats:
-            if share_present and low < high:
-                means[position] = mean
-                deviations[position] = np.sqrt(variance * (share_present if fill_first else 1.0))
-            elif share_present:
-                means[position] = low
+        for row in feature_stats(df, columns).where("n_present > 0").collect() if columns else []:
+            position, varies = list(columns).index(row.feature), row.min_value < row.max_value
+            means[position] = row.mean_value if varies else row.min_value
+            if varies:
+                n_values = row.n_present + (row.n_missing if fill_first else 0)
+                deviations[position] = row.std_value * np.sqrt((row.n_present - 1) / n_values)
         return cls(list(columns), means, deviations)
 
     def filled(self, name: str) -> Column:
@@ -54,8 +62,7 @@ class Scaler:
 
     def scaled(self, name: str) -> Column:
         """Return a column standardized; a missing value gives exactly 0."""
-        mean, deviation = self._statistics(name)
-        return _standardized(col(name), F.lit(mean), F.lit(deviation))
+        return F.expr(self._scaled_sql(name))
 
     def unscaled(self, name: str, scaled: Column) -> Column:
         """Return standardized values in the units of the column ``name``."""
@@ -64,26 +71,18 @@ class Scaler:
 
     def vector(self, names: Sequence[str] | None = None) -> Column:
         """Return the named columns, by default all, standardized as one array."""
-        names = self.columns if names is None else names
-        positions = [self.columns.index(name) for name in names]
-        means, deviations = doubles(self.means[positions]), doubles(self.deviations[positions])
-        return F.transform(assemble(names), lambda x, index: _standardized(x, means[index], deviations[index]))
+        return array_of_doubles(map(self._scaled_sql, self.columns if names is None else names))
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """Return the fitted state, one row per column."""
-        means = [None if np.isnan(mean) else mean for mean in self.means]
-        schema = "column_name string, mean_value double, deviation double"
-        return small_frame(spark, zip(self.columns, means, self.deviations), schema)
+    def _scaled_sql(self, name: str) -> str:
+        mean, deviation = self._statistics(name)
+        scaled = f"(double({quote(name)}) - {double_sql(mean)}) / {double_sql(deviation)}"
+        return "0D" if np.isnan(mean) else f"if({is_finite_sql(name)}, {scaled}, 0D)"
 
     def _statistics(self, name: str) -> tuple[float, float]:
         position = self.columns.index(name)
         return float(self.means[position]), float(self.deviations[position])
 
 
-def _standardized(x: Column, mean: Column, deviation: Column) -> Column:
-    return F.coalesce(F.nanvl((finite(x) - mean) / deviation, F.lit(0.0)), F.lit(0.0))
-
-
 @dataclass(frozen=True)
 class Categories:
     """The sorted values of categorical columns, for ordinal and one-hot codes. Values are compared exactly."""

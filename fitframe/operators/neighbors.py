@@ -138,7 +138,7 @@ class _Cells:
         candidates = _sliced(self._candidates, "key", "candidate_slice", self._slices, "query_slice", query_slices)
         # The number of tasks is fixed, because adaptive coalescing goes by bytes and would serialize this heavy work.
         n_groups = sum(count * self._slices.get(cell, 1) for cell, count in query_slices.items())
-        sides = [side.repartition(max(n_groups, 1), *_TASK).groupBy(*_TASK) for side in (queries, candidates)]
+        sides = [side.repartition(2 * n_groups + 1, *_TASK).groupBy(*_TASK) for side in (queries, candidates)]
         within_cell = self._search.within_cell
         return sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: within_cell(left, right), self._schema)
 

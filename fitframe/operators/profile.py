@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitframe.functions.columns import col, doubles, missing_flags
+from fitframe.operators.joins import lookup
 from fitframe.operators.ordering import with_rank, with_running_totals
 from fitframe.operators.reshape import column_at, column_roles, melt_categories, melt_numbers, stack
-from fitframe.runtime.frames import broadcast_if_small
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # Wide tables are read in slices of this many columns: generated code handles 100 fields, and sketches are
@@ -57,10 +57,13 @@ def null_profile(df: DataFrame, names: Sequence[str] | None = None, by: Sequence
 
 
 def feature_stats(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Return count, mean, sample deviation, minimum and maximum of each numeric ``feature`` within each group."""
-    stats = _stats_by_position(melt_numbers(df, names, by), by)
-    measures = ["n_present", "mean_value", "std_value", "min_value", "max_value"]
-    return stats.select(*map(col, by), column_at(names).alias("feature"), *measures)
+    """Return counts, mean, sample deviation, minimum and maximum of each numeric ``feature`` within each group."""
+
+    def summarize(part: Sequence[str]) -> DataFrame:
+        stats = _stats_by_position(melt_numbers(df, part, by), by)
+        return stats.withColumn("position", column_at(part)).withColumnRenamed("position", "feature")
+
+    return stack(map(summarize, batched(names, _COLUMNS_PER_SCAN)))
 
 
 def describe(df: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ def class_outliers(df: DataFrame, key: str, names: Sequence[str], label: str, de
     stats = _stats_by_position(cells, [label]).where("min_value < max_value")
     offset = F.col("value") - F.col("mean_value")
     return (
-        cells.join(broadcast_if_small(stats), [label, "position"])
+        lookup(cells, stats, [label, "position"], spread_by=key)
         .where(F.abs(offset) > deviations * F.col("std_value"))
         .select(
             col(key),

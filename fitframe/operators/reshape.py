@@ -82,15 +82,3 @@ def is_complete(df: DataFrame, names: Sequence[str] | None = None) -> Column:
 def missing_names(df: DataFrame) -> Column:
     """Return the names of a row's missing columns, in table order."""
     return F.array_compact(F.zip_with(missing_flags(df, df.columns), strings(df.columns), F.when))
-
-
-def match_by_key(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Put the columns of several tables side by side by their unique key, never by position.
-
-    Computing the result fails, naming a key, if one of the tables lacks it.
-    """
-    marks = [f"_in_{number}" for number in range(1 + len(others))]
-    marked = [df.withColumn(mark, F.lit(True)) for df, mark in zip((first, *others), marks)]
-    joined = reduce(lambda left, right: left.join(right, key, "full"), marked)
-    message = F.concat(F.lit(f"a table has no row for {key} "), col(key).cast("string"))
-    return joined.where(F.assert_true(F.expr(" and ".join(marks)), message).isNull()).drop(*marks)

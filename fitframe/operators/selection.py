@@ -151,6 +151,7 @@ def search(
     score: Callable[[list[Fitted]], DataFrame],
     folds: int = 0,
     baselines: Sequence[Estimator] = (),
+    max_fits: int = FITS_PER_WAVE,
 ) -> SearchResult:
     """Find the first candidate with the greatest mean score.
 
@@ -160,10 +161,11 @@ def search(
     Args:
         score: gives ``(candidate, fold, score)`` for a wave, numbering its candidates from 0. Null scores are skipped.
         baselines: models that do not compete, but are fitted in the scans of the first wave.
+        max_fits: how many fitted models may be held at once; lower it for large ones.
     """
     scores: list[list[float]] = []
     best, best_mean, best_model, baseline_models = 0, -np.inf, None, []
-    for wave in batched(candidates, max(FITS_PER_WAVE // (folds + 1) - len(baselines), 1)):
+    for wave in batched(candidates, max(min(max_fits, FITS_PER_WAVE) // (folds + 1) - len(baselines), 1)):
         fitted = fit_with_folds(data, [*wave, *baselines[len(baseline_models) :]], folds)
         baseline_models += [baseline.model for baseline in fitted[len(wave) :]]
         rows = sorted(score(fitted[: len(wave)]).select("candidate", "fold", "score").dropna().collect())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fitframe.functions.columns import col, finite
 from fitframe.operators.distances import Metric
 from fitframe.operators.features import Scaler
+from fitframe.operators.joins import lookup
 from fitframe.operators.neighbors import nearest
 from fitframe.runtime.arrow import to_numpy
 from fitframe.runtime.session import concurrently, ship_library
@@ -48,7 +49,8 @@ def knn_impute(
     has_gap = F.exists(F.array(*map(finite, targets)), F.isnull)
     incomplete = df.where(has_gap)
     for target, by_point in zip(targets, found):
-        incomplete = incomplete.select("*", point_without(target)).join(by_point, "point", "left").drop("point")
+        placed = incomplete.select("*", point_without(target))
+        incomplete = lookup(placed, by_point, ["point"], spread_by=key, how="left").drop("point")
     filled = {name: F.coalesce(finite(name), col(f"_estimate_{name}"), means.filled(name)) for name in targets}
     return incomplete.withColumns(filled).select(*map(col, df.columns)).unionByName(df.where(~has_gap))
 
@@ -69,7 +71,7 @@ def gower_points(df: DataFrame, key: str, numeric: Sequence[str], categorical: S
 
 def nearest_others(points: DataFrame, k: int, metric: Metric = GOWER, slack: float = 0.0) -> DataFrame:
     """Return ``(key, neighbor_rank, neighbor_key, distance)``: the k nearest other rows of each ``(key, point)``."""
-    found = points.join(nearest(points, points, k + 1, metric, slack), "point")
+    found = lookup(points, nearest(points, points, k + 1, metric, slack), ["point"], spread_by="key")
     others = F.slice(F.filter("neighbors", lambda neighbor: neighbor["key"] != F.col("key")), 1, k)
     return found.select("key", F.posexplode(others).alias("position", "neighbor")).select(
         "key",

@@ -25,7 +25,8 @@ class Budget:
     forest_depth: float = math.inf
     boosted_trees: float = math.inf
     boosted_depth: float = math.inf
-    network_steps: float = math.inf
+    descent_steps: float = math.inf
+    epochs: float = math.inf
 
     def limit_trees[Settings: (Forest, Booster, AdaBoost)](self, settings: Settings) -> Settings:
         """Lower a model's number of trees and their depth."""
@@ -42,14 +43,15 @@ class Budget:
         raised = min(settings.rate * settings.trees / limited.trees, MAX_RAISED_RATE)
         return replace(limited, rate=max(settings.rate, raised))
 
-    def limit_network(self, settings: Perceptron, max_rate: float = 0.0) -> Perceptron:
-        """Lower a network's epochs, and raise its rate in proportion up to ``max_rate``."""
-        if settings.epochs * settings.batches <= self.network_steps:
-            return settings
-        epochs = max(int(self.network_steps) // settings.batches, 1)
-        raised = min(settings.rate * settings.epochs / epochs, max_rate)
-        return replace(settings, epochs=epochs, rate=max(settings.rate, raised))
+    def limit_epochs(self, settings: Perceptron) -> Perceptron:
+        """Lower the epochs of mini-batch training."""
+        return replace(settings, epochs=min(settings.epochs, self.epochs))
+
+    def condense_descent(self, settings: Perceptron) -> Perceptron:
+        """Lower the steps of a full-batch descent, and raise its rate so that they go about as far."""
+        steps = min(settings.epochs, self.descent_steps)
+        return replace(settings, epochs=steps, rate=settings.rate * (settings.epochs / steps))
 
 
 FULL = Budget()
-QUICK = Budget(trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, network_steps=60)
+QUICK = Budget(trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, descent_steps=50, epochs=8)

@@ -123,8 +123,8 @@ def out_of_fold_stack(spark: SparkSession, data_dir: str, output_dir: str | None
     return matrix.select("id", "split", *bases, second.prediction().alias("prediction"))
 
 
-def _predict_by_fold(models: list[LinearModel], columns: list[str], values: np.ndarray, folds: np.ndarray) -> np.ndarray:
-    x, forecasts = values[:, [columns.index(name) for name in models[0].features]], np.empty(len(values))
+def _predict_by_fold(models: list[LinearModel], columns: list[str], rows: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    x, forecasts = rows[:, [columns.index(name) for name in models[0].features]], np.empty(len(rows))
     for fold, model in enumerate(models):
         forecasts[folds == fold] = model.predict(x[folds == fold])
     return forecasts

@@ -24,7 +24,7 @@ class LoanFeatures:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
         self.store = Store.for_job(spark, "loans", data_dir, output_dir)
         self._applications = loans(spark, data_dir)
-        self.tag = input_fingerprint(self._applications)
+        self.tag = input_fingerprint(spark, data_dir, "loan_applications", "train", "test")
         self.table = self.store.read_or_build("features", self.tag, self._prepare, partition_by=["split"])
         self.featurizer: Featurizer = self.store.load("preparation", self.tag)
 

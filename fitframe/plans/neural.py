@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -13,7 +12,7 @@ from fitframe.catalog import job
 from fitframe.functions import arrays
 from fitframe.functions.columns import all_finite, assemble
 from fitframe.models.perceptron import OPTIMIZERS, Network, Perceptron
-from fitframe.models.scoring import class_probabilities, with_likeliest_class
+from fitframe.models.scoring import class_probabilities, grid_about, predicted_value, with_likeliest_class
 from fitframe.operators.features import Categories, Scaler
 from fitframe.operators.metrics import misclassified
 from fitframe.operators.reshape import column_at, is_complete
@@ -29,13 +28,10 @@ BASIC_CLASSIFIER = Perceptron(hidden=(5,), epochs=1000, rate=0.1)
 BASIC_REGRESSOR = Perceptron(hidden=(10,), epochs=2000, rate=0.005)
 BATCHED_CLASSIFIER = Perceptron((5,), epochs=200, initialization="xavier", batches=10, dropout=0.1, decay=0.05)
 BATCHED_REGRESSOR = Perceptron((10,), epochs=50, initialization="he", batches=10, dropout=0.05, decay=0.3)
-# A shortened full-batch descent raises its rate up to these values, below which it is still stable.
-MAX_CLASSIFIER_RATE, MAX_REGRESSOR_RATE = 1.0, 0.1
 
 PETALS, SEPALS = ["petal_length", "petal_width"], ["sepal_length", "sepal_width"]
 STORED_CLASSES = ["alborina", "meravel", "zanthera"]
 STORED_SHAPES = {"w1": (5, 2), "b1": (5,), "w2": (3, 5), "b2": (3,)}
-GRID_MARGIN, GRID_POINTS_PER_UNIT = 1, 100
 
 
 @job
@@ -47,8 +43,8 @@ def mlp_classifier_basic(
     Stores the network and the loss of every step.
     """
     store = Store.for_job(spark, "mlp_classifier_basic", data_dir, output_dir)
-    settings = budget.limit_network(BASIC_CLASSIFIER, MAX_CLASSIFIER_RATE)
-    return _classify_species(spark, data_dir, store, [settings]).drop("optimizer")
+    settings = budget.condense_descent(BASIC_CLASSIFIER)
+    return _classify_species(data_dir, store, [settings]).drop("optimizer")
 
 
 @job
@@ -60,7 +56,7 @@ def mlp_classifier_optimizers(
     Labels every flower with each network, and stores the networks and their loss per epoch.
     """
     store = Store.for_job(spark, "mlp_classifier_optimizers", data_dir, output_dir)
-    return _classify_species(spark, data_dir, store, _per_optimizer(budget.limit_network(BATCHED_CLASSIFIER)))
+    return _classify_species(data_dir, store, _per_optimizer(budget.limit_epochs(BATCHED_CLASSIFIER)))
 
 
 @job
@@ -72,8 +68,8 @@ def mlp_regressor_basic(
     Stores the network and the loss of every step.
     """
     store = Store.for_job(spark, "mlp_regressor_basic", data_dir, output_dir)
-    settings = budget.limit_network(BASIC_REGRESSOR, MAX_REGRESSOR_RATE)
-    return _regress_petal_length(spark, data_dir, store, [settings]).drop("optimizer")
+    settings = budget.condense_descent(BASIC_REGRESSOR)
+    return _regress_petal_length(data_dir, store, [settings]).drop("optimizer")
 
 
 @job
@@ -85,7 +81,18 @@ def mlp_regressor_optimizers(
     Predicts every flower with each network, and stores the networks and their loss per epoch.
     """
     store = Store.for_job(spark, "mlp_regressor_optimizers", data_dir, output_dir)
-    return _regress_petal_length(spark, data_dir, store, _per_optimizer(budget.limit_network(BATCHED_REGRESSOR)))
+    return _regress_petal_length(data_dir, store, _per_optimizer(budget.limit_epochs(BATCHED_REGRESSOR)))
+
+
+@job
+def mlp_regression_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+) -> DataFrame:
+    """Train the petal-length network with Adam, and give the curve it has learned over the range of petal widths."""
+    store = Store.for_job(spark, "mlp_regression_curve", data_dir, output_dir)
+    _regress_petal_length(data_dir, store, [replace(budget.limit_epochs(BATCHED_REGRESSOR), optimizer="adam")])
+    stored, points = store.load("networks"), grid_about(read_table(spark, data_dir, "flowers"), {"i": "petal_width"})
+    return points.withColumn("prediction", predicted_value(stored["networks"]["adam"], stored["scaler"].vector()))
 
 
 @job
@@ -109,16 +116,8 @@ def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored sepal network on a fine grid a little beyond the measured range, to show its decision regions."""
-    flowers = read_table(spark, data_dir, "flowers").where(all_finite(SEPALS))
-    ranges = flowers.agg(*[F.struct(F.min(name), F.max(name)) for name in SEPALS]).first()
-    n_i, n_j = (
-        0 if low is None else math.ceil(round(GRID_POINTS_PER_UNIT * (high - low + 2 * GRID_MARGIN), 6))
-        for low, high in ranges
-    )
-    points = spark.range(n_i * n_j).selectExpr(f"int(id div {n_j}) as i", f"int(id % {n_j}) as j")
-    for name, index, (low, _) in zip(SEPALS, "ij", ranges):
-        points = points.withColumn(name, F.lit(low) - GRID_MARGIN + F.col(index) / GRID_POINTS_PER_UNIT)
+    """Score the stored sepal network on a fine grid about the measured range, to show its decision regions."""
+    points = grid_about(read_table(spark, data_dir, "flowers"), {"i": "sepal_length", "j": "sepal_width"})
     return _apply_stored(spark, data_dir, points).drop("probabilities")
 
 
@@ -142,8 +141,8 @@ def _per_optimizer(settings: Perceptron) -> list[Perceptron]:
     return [replace(settings, optimizer=optimizer) for optimizer in OPTIMIZERS]
 
 
-def _classify_species(spark: SparkSession, data_dir: str, store: Store, variants: Sequence[Perceptron]) -> DataFrame:
-    flowers = read_table(spark, data_dir, "flowers").where(F.isnotnull("species") & all_finite(PETALS))
+def _classify_species(data_dir: str, store: Store, variants: Sequence[Perceptron]) -> DataFrame:
+    flowers = read_table(store.spark, data_dir, "flowers").where(F.isnotnull("species") & all_finite(PETALS))
     species = store.save("classes", Categories.fit(flowers, ["species"]))
     names = species.levels["species"]
     variants = [replace(settings, n_classes=len(names)) for settings in variants]
@@ -151,8 +150,8 @@ def _classify_species(spark: SparkSession, data_dir: str, store: Store, variants
     return with_likeliest_class(outputs, "output", names).drop("output", "probabilities")
 
 
-def _regress_petal_length(spark: SparkSession, data_dir: str, store: Store, variants: Sequence[Perceptron]) -> DataFrame:
-    flowers = read_table(spark, data_dir, "flowers").where(all_finite(PETALS))
+def _regress_petal_length(data_dir: str, store: Store, variants: Sequence[Perceptron]) -> DataFrame:
+    flowers = read_table(store.spark, data_dir, "flowers").where(all_finite(PETALS))
     outputs = _train_and_apply(store, flowers, ["petal_width"], "petal_length", F.col("petal_length"), variants)
     return outputs.withColumn("prediction", F.col("output")[0]).drop("output")
 

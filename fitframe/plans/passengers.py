@@ -113,7 +113,7 @@ def _prepared(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
         scaled = filled.withColumns({f"{name}_z": scaler.scaled(name) for name in FILLED})
         return scaled.withColumns({flag: at_most(*rule) for flag, rule in FLAGS.items()})
 
-    return store.read_or_build("features", input_fingerprint(raw), prepare, partition_by=["split"])
+    return store.read_or_build("features", input_fingerprint(spark, data_dir, "passengers"), prepare, ["split"])
 
 
 def _fit_grid(rows: DataFrame) -> tuple[list[LogisticModel], list[tuple[float, float]]]:
@@ -122,7 +122,7 @@ def _fit_grid(rows: DataFrame) -> tuple[list[LogisticModel], list[tuple[float, f
         models = [candidate.model for candidate in fit_with_folds(data, CANDIDATES)]
     outputs = predictions(rows.where("split in ('train', 'val')"), models, ["split", "survived"])
     loss = log_loss(F.col("output")[F.col("survived")])
-    means = outputs.groupBy("candidate").agg(*[F.avg(F.when(F.col("split") == name, loss)) for name in ("train", "val")])
+    means = outputs.groupBy("candidate").pivot("split", ["train", "val"]).agg(F.avg(loss))
     return models, [(train_loss, val_loss) for _, train_loss, val_loss in sorted(means.collect())]
 
 

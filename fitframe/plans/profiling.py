@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fitframe.catalog import job
 from fitframe.functions.columns import finite
 from fitframe.operators import profile
+from fitframe.operators.features import Scaler
 from fitframe.operators.metrics import binary_auc
 from fitframe.operators.ordering import with_rank
 from fitframe.operators.reshape import column_at, column_roles, is_complete, melt_numbers, missing_names
-from fitframe.plans.datasets import FLOWER_MEASURES, LOAN_NUMBERS, labelled_loans, loans
+from fitframe.plans.datasets import CARD_NUMBERS, FLOWER_MEASURES, LOAN_NUMBERS, labelled_loans, loans
 from fitframe.sources.store import Store
 from fitframe.sources.tables import read_table
 
@@ -60,11 +61,25 @@ def class_share_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.class_shares(read_table(spark, data_dir, "passengers"), features, "survived", [0, 1])
 
 
+@job
+def table_info(spark: SparkSession, data_dir: str, table: str = "passengers") -> DataFrame:
+    """Give the type of every column of any table and count its present and missing values."""
+    return profile.null_profile(read_table(spark, data_dir, table))
+
+
+@job
+def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the card accounts with every missing number replaced by the mean of its column."""
+    cards = read_table(spark, data_dir, "card_accounts")
+    means = Scaler.fit(cards, CARD_NUMBERS)
+    return cards.withColumns({name: means.filled(name) for name in CARD_NUMBERS})
+
+
 @job
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each flower measurement within each species."""
     flowers = read_table(spark, data_dir, "flowers").where("species is not null")
-    return profile.feature_stats(flowers, FLOWER_MEASURES, ["species"])
+    return profile.feature_stats(flowers, FLOWER_MEASURES, ["species"]).drop("n_missing")
 
 
 @job

@@ -74,6 +74,17 @@ def gradient_descent_regression(spark: SparkSession, data_dir: str) -> DataFrame
     return small_frame(spark, rows, "feature string, weight double, n_steps int, final_cost double")
 
 
+@job
+def penalized_descent_regression(spark: SparkSession, data_dir: str, strength: float = STRENGTH) -> DataFrame:
+    """Fit ridge and lasso regressions of loan amounts by (sub)gradient descent, next to their exact optima."""
+    _, problem = _amount_problem(spark, data_dir)
+    rows = []
+    for penalty, exact in {"ridge": problem.ridge(strength), "lasso": problem.lasso(strength)}.items():
+        model, n_steps, _ = problem.descent(penalty=penalty, strength=strength)
+        rows += [(penalty, *term, n_steps) for term in zip(model.features, model.weights, exact.weights)]
+    return small_frame(spark, rows, "penalty string, feature string, weight double, exact_weight double, n_steps int")
+
+
 @job
 def least_squares_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the ordinary and the ridge regression of card payments, standardized and in the original units.
@@ -81,14 +92,14 @@ def least_squares_coefficients(spark: SparkSession, data_dir: str, output_dir: s
     Stores both models; a rerun on unchanged input loads them.
     """
     store = Store.for_job(spark, "least_squares_coefficients", data_dir, output_dir)
-    cards = complete_cards(spark, data_dir)
+    tag = fingerprint(input_fingerprint(spark, data_dir, "card_accounts"), STRENGTH)
 
     def fit() -> dict:
-        problem = Regression.from_rows(cards, PAYMENT_FEATURES, "payments")
+        problem = Regression.from_rows(complete_cards(spark, data_dir), PAYMENT_FEATURES, "payments")
         return {"ols": problem.least_squares(), "ridge": problem.ridge(STRENGTH)}
 
     rows = []
-    for name, model in store.load_or_fit("models", fingerprint(input_fingerprint(cards), STRENGTH), fit).items():
+    for name, model in store.load_or_fit("models", tag, fit).items():
         rows += [(name, *term) for term in zip(model.features, model.weights, model.raw_weights)]
         rows.append((name, "intercept", 0.0, model.raw_intercept))
     return small_frame(spark, rows, "model string, term string, weight double, raw_weight double")

@@ -1,16 +1,26 @@
-"""Assigning rows to folds and mini-batches, and weighting them by class."""
+"""Assigning rows to splits, folds and mini-batches, and weighting them by class."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fitframe.catalog import job
 from fitframe.operators.features import with_class_weights
-from fitframe.operators.splits import epoch_batches, with_balanced_folds, with_consecutive_folds
-from fitframe.plans.datasets import FOLD_SEED, labelled_loans
+from fitframe.operators.splits import epoch_batches, random_split, with_balanced_folds, with_consecutive_folds
+from fitframe.plans.datasets import FOLD_SEED, SEED, labelled_loans
 from fitframe.sources.tables import read_table
 
 
+@job
+def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the flowers 60/20/20 by species, and show that each species has the same share of every split."""
+    flowers = read_table(spark, data_dir, "flowers").where("species is not null")
+    parted = random_split(flowers, "row_id", {"test": 0.2, "val": 0.25}, SEED, stratify="species")
+    counts = parted.groupBy("split", "species").agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("split")))
+
+
 @job
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every labelled loan application into one of 5 class-balanced folds and one of 10 consecutive folds."""

@@ -110,7 +110,7 @@ def card_power_mixture_submission(spark: SparkSession, data_dir: str, output_dir
     """
     store = Store.for_job(spark, "card_power_mixture_submission", data_dir, output_dir)
     cards = _cards_with_missing_report(spark, data_dir, store).where(all_finite(CARD_NUMBERS))
-    tag = fingerprint(input_fingerprint(cards), POWER_MIXTURE)
+    tag = fingerprint(input_fingerprint(spark, data_dir, "card_accounts"), POWER_MIXTURE)
     powers = store.load_or_fit("powers", tag, lambda: fit_power_transforms(cards, "cust_id", CARD_NUMBERS))
     transformed = F.array(*[power.apply(F.col(name)) for name, power in powers.items()])
     rows = checkpoint(cards.select("cust_id", transformed.alias("features")))
@@ -234,8 +234,8 @@ def _elbow_table(spark: SparkSession, data: TrainingSet, fits: dict[int, Cluster
 
 
 def _bic_table(spark: SparkSession, data: TrainingSet, fits: dict[int, ClusterFit]) -> DataFrame:
-    sizes = {k: mixture_parameters(k, data.n_features) for k in fits}
-    rows = [
-        (k, data.n_rows, sizes[k], -fit.loss, 2 * fit.loss + sizes[k] * math.log(data.n_rows)) for k, fit in fits.items()
-    ]
+    rows = []
+    for k, fit in fits.items():
+        n_parameters = mixture_parameters(k, data.n_features)
+        rows.append((k, data.n_rows, n_parameters, -fit.loss, 2 * fit.loss + n_parameters * math.log(data.n_rows)))
     return small_frame(spark, rows, "k int, n_rows bigint, n_parameters int, log_likelihood double, bic double")

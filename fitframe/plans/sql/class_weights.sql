@@ -4,4 +4,5 @@ weights AS (
            max(count(*)) OVER () / count(*) AS max_ratio
     FROM labelled GROUP BY loan_status
 )
-SELECT id, loan_status, balanced, max_ratio, sqrt(max_ratio) AS sqrt_ratio FROM labelled JOIN weights USING (loan_status)
+SELECT id, loan_status, balanced, max_ratio, sqrt(max_ratio) AS sqrt_ratio
+FROM labelled JOIN weights USING (loan_status)

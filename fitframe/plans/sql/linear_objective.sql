@@ -13,5 +13,6 @@ plain AS (
 penalties(penalty, added_cost, added_slope) AS (
     VALUES ('none', 0, 0), ('ridge', 0.01 * 10 * 0.1 * 0.1, 0.01 * 2 * 0.1), ('lasso', 0.01 * 10 * 0.1, 0.01)
 )
-SELECT penalty, name AS term, cost + added_cost AS total_cost, slope + if(name = 'intercept', 0, added_slope) AS gradient
+SELECT penalty, name AS term, cost + added_cost AS total_cost,
+       slope + if(name = 'intercept', 0, added_slope) AS gradient
 FROM plain, penalties

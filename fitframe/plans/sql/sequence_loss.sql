@@ -5,7 +5,8 @@ WITH logits AS (
 ),
 losses AS (SELECT a, b, ln(sum(exp(score)) OVER (PARTITION BY a)) - score AS loss FROM logits),
 pairs AS (
-    SELECT split, least(code_point, 255) AS a, lead(least(code_point, 255)) OVER (PARTITION BY doc_id, split ORDER BY place) AS b
+    SELECT split, least(code_point, 255) AS a,
+           lead(least(code_point, 255)) OVER (PARTITION BY doc_id, split ORDER BY place) AS b
     FROM ({{corpus_tokens}})
 )
 SELECT split, count(*) AS n_targets, avg(loss) AS loss FROM pairs JOIN losses USING (a, b) GROUP BY split

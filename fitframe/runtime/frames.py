@@ -1,4 +1,4 @@
-"""Checked ways to materialize, spread, collect and broadcast DataFrames."""
+"""Checked ways to materialize, spread and collect DataFrames."""
 
 from __future__ import annotations
 
@@ -7,14 +7,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitframe.runtime.session import shared_folder
 
-MAX_BROADCAST_BYTES = 32 << 20
-
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it survives the loss of any executor."""
@@ -36,13 +33,6 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Materialize a join side and mark it for broadcast if its measured size allows; else it is joined by shuffle."""
-    stored = checkpoint(df)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn model-sized results, such as coefficients or a curve, into a DataFrame with the given DDL schema."""
     fields = StructType.fromDDL(schema)

@@ -10,10 +10,10 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from fitframe.runtime.arrow import map_batches, to_numpy
 
 Block = dict[str, np.ndarray]
+BlockReader = Callable[[pa.RecordBatch], Iterable[Block]]
 
 MAX_COLLECTED_BYTES = 16 << 20
 MAX_FAN_IN = 64
@@ -55,6 +56,15 @@ class Request:
     finish: Callable[[int, Any], Any] | None = None
 
 
+class Record(NamedTuple):
+    """A partial on its way from the partition or lane ``source``."""
+
+    request: int
+    shard: int
+    source: int
+    value: Any
+
+
 def columns_as_blocks(batch: pa.RecordBatch) -> list[Block]:
     """Read an Arrow batch as one block with an array per column."""
     return [{name: to_numpy(batch[name]) for name in batch.schema.names}]
@@ -64,7 +74,7 @@ def aggregate(
     df: DataFrame,
     requests: Sequence[Request],
     partitions: int | None = None,
-    read_blocks: Callable[[pa.RecordBatch], Iterable[Block]] = columns_as_blocks,
+    read_blocks: BlockReader = columns_as_blocks,
 ) -> list[dict[int, Any]]:
     """Answer all requests in one scan of ``df``, and return each one's results by shard.
 
@@ -72,7 +82,8 @@ def aggregate(
     number of ``partitions`` and all sizes are known and small.
     """
     records = map_batches(df, partial(_scan_partition, requests, read_blocks), _SCHEMA)
-    mergers = [(request.merge, request.finish) for request in requests]
+    # The merging tasks need no models, so they get the requests without the functions that hold them.
+    mergers = [replace(request, partials=None) for request in requests]
     levels = _merge_levels(requests, partitions)
     cores = df.sparkSession.sparkContext.defaultParallelism
     for lanes in levels:
@@ -96,29 +107,37 @@ def _merge_levels(requests: Sequence[Request], partitions: int | None) -> list[i
     return [] if None not in sizes and partitions * sum(sizes) <= MAX_COLLECTED_BYTES else [1]
 
 
-def _scan_partition(requests, read_blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = defaultdict(list)
-    for batch in batches:
-        for block in read_blocks(batch):
-            for index, request in enumerate(requests):
-                for shard, value in request.partials(block):
-                    _append(pending[index, shard], value, request.merge)
-    source = TaskContext.get().partitionId()
-    return _encode((index, shard, source, requests[index].merge(values)) for (index, shard), values in pending.items())
+def _scan_partition(
+    requests: Sequence[Request], read_blocks: BlockReader, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Answer one request after the other, so that only one's partials are in memory. A single one streams the rows."""
+    blocks = (block for batch in batches for block in read_blocks(batch))
+    blocks, source = list(blocks) if len(requests) > 1 else blocks, TaskContext.get().partitionId()
+
+    def records(index: int, request: Request) -> Iterator[Record]:
+        pending = defaultdict(list)
+        for block in blocks:
+            for shard, value in request.partials(block):
+                _append(pending[shard], value, request.merge)
+        return (Record(index, shard, source, request.merge(values)) for shard, values in pending.items())
+
+    return _encode(record for index, request in enumerate(requests) for record in records(index, request))
 
 
-def _merge_partition(mergers, lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _encode(_merge_sorted(mergers, lanes, (record for batch in batches for record in _decode(batch))))
+def _merge_partition(
+    requests: Sequence[Request], lanes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return _encode(_merge_sorted(requests, lanes, (record for batch in batches for record in _decode(batch))))
 
 
-def _merge_sorted(mergers, lanes: int, records: Iterable[tuple]) -> Iterator[tuple]:
-    for (index, shard, lane), group in groupby(records, lambda record: (*record[:2], record[2] % lanes)):
-        merge, finish = mergers[index]
-        values: list = []
+def _merge_sorted(requests: Sequence[Request], lanes: int, records: Iterable[Record]) -> Iterator[Record]:
+    """Merge each shard's partials down to one per lane, and finish the shard if only one lane is left."""
+    for (index, shard, lane), group in groupby(records, lambda r: (r.request, r.shard, r.source % lanes)):
+        request, values = requests[index], []
         for record in group:
-            _append(values, record[3], merge)
-        total = merge(values)
-        yield index, shard, lane, finish(shard, total) if finish and lanes == 1 else total
+            _append(values, record.value, request.merge)
+        total = request.merge(values)
+        yield Record(index, shard, lane, request.finish(shard, total) if request.finish and lanes == 1 else total)
 
 
 def _append(values: list, value: Any, merge: Callable[[list], Any]) -> None:
@@ -128,7 +147,7 @@ def _append(values: list, value: Any, merge: Callable[[list], Any]) -> None:
         values[:] = [merge(values)]
 
 
-def _encode(records: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+def _encode(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for *key, value in records:
         rows.append((*key, pickle.dumps(value, pickle.HIGHEST_PROTOCOL)))
@@ -140,6 +159,6 @@ def _encode(records: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), _ARROW_SCHEMA)
 
 
-def _decode(records: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+def _decode(records: pa.RecordBatch | pa.Table) -> Iterator[Record]:
     values = (pickle.loads(payload.as_buffer()) for payload in records["payload"])
-    return zip(*(column.to_pylist() for column in records.columns[:3]), values)
+    return map(Record, *(column.to_pylist() for column in records.columns[:3]), values)

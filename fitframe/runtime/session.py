@@ -23,10 +23,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs many short Python stages; these two settings roughly halve the fixed cost of each.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
+# Training runs many short Python stages, and Unix sockets nearly halve the fixed cost of each. They need a short
+# temporary path, which not every cluster manager provides.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true", "spark.sql.shuffle.partitions": "8"}
 MAX_CONCURRENT_ACTIONS = 8
 _PACKAGE = Path(__file__).parents[1]
 _SETUP_LOCK = threading.RLock()
@@ -34,8 +38,10 @@ _SETUP_LOCK = threading.RLock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for this library. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("fitframe").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("fitframe").config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if configured is None and context.master.split("[")[0] != "local":
+            if configured is None and not _is_local(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fitframe-"))
     return context.getCheckpointDir()
@@ -72,3 +78,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

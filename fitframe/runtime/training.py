@@ -23,6 +23,7 @@ from fitframe.functions.columns import col
 from fitframe.runtime.arrow import map_batches
 from fitframe.runtime.frames import checkpoint
 from fitframe.runtime.partials import Block, Request, aggregate, columns_as_blocks
+from fitframe.runtime.session import concurrently
 
 Model = TypeVar("Model")
 Name = TypeVar("Name", bound=Hashable)
@@ -67,9 +68,10 @@ class TrainingSet:
     def __init__(self, df: DataFrame, key: str, features: Column | str = "features", **columns: Column | str):
         named = {"row_id": F.xxhash64(col(key)), "features": features, **columns}
         rows = df.select(*[col(column).alias(name) for name, column in named.items()])
-        self.n_rows, self.n_features = rows.agg(F.count("*"), F.max(F.size("features"))).first()
+        self.n_rows, first = concurrently(df.sparkSession, rows.count, rows.select(F.size("features")).first)
         if not self.n_rows:
             raise ValueError("there are no rows to train on")
+        self.n_features = first[0]
         cores = df.sparkSession.sparkContext.defaultParallelism
         self.partitions = cores * math.ceil(self.n_rows * (self.n_features + len(named)) / VALUES_PER_PARTITION / cores)
         ordered = rows.repartition(self.partitions, "row_id").sortWithinPartitions("row_id")

@@ -1,4 +1,4 @@
-"""Fitted models as JSON. Unlike a pickle, the file can be read by other tools and cannot run code when loaded."""
+"""Fitted models as JSON. Unlike a pickle, the file is readable and cannot run code when loaded."""
 
 from __future__ import annotations
 

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +37,13 @@ def fingerprint(*parts: Any) -> str:
     return hashlib.sha256(model_json.dumps([__version__, *parts]).encode()).hexdigest()[:16]
 
 
-def input_fingerprint(*scans: DataFrame) -> str:
-    """Return a digest of the names, sizes and times of the files behind the scans, without reading their content."""
-    paths = [files.escape_glob(unquote(uri)) for scan in scans for uri in scan.inputFiles()]
-    listing = scans[0].sparkSession.read.format("binaryFile").load(paths)
+def input_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Return a digest of the paths, sizes and times of all files of the inputs ``<name>.*`` that exist.
+
+    Spark lists the files and combines their hashes; no content is read.
+    """
+    pattern = f"{files.escape_glob(str(data_dir))}/{{{','.join(names)}}}.*"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
     return fingerprint(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 

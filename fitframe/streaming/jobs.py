@@ -11,7 +11,7 @@ from fitframe.models.scoring import class_probabilities, with_likeliest_class
 from fitframe.plans.digits import IMAGE_SCHEMA, image_defect, linear_classifier
 from fitframe.sources.store import Store
 from fitframe.sources.tables import stream_table
-from fitframe.streaming.upsert import AppendTable, UpsertTable, run_until_current
+from fitframe.streaming.sinks import AppendTable, UpsertTable, run_until_current
 
 WINDOW_SCHEMA = "id string, p_num string, bg_0_00 double, bg_plus_1_00 double"
 READING_SCHEMA = """

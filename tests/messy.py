@@ -27,12 +27,12 @@ FROM_TINY = {"glucose_windows", "digit_images", "documents"}
 WITH_REPEATED_ROWS = {"machine_readings", "employee_surveys"}
 GOOD_LINE = "61,Group A,Wed,T1,N1,2A,low,3,Near,13,pos,pos,12,1,46,living"
 ODD_CELLS = {
-    ("documents", "text"): ["", "a", "line\r\nbreak\n", "é \U0001f600\U00010348 ￿" * 40, "x" * 129],
+    ("documents", "text"): ["", "a", "line\r\nbreak\n", "e\u0301 \U0001f600\U00010348 \uffff" * 40, "x" * 129],
     ("embeddings", "embedding"): [[], [1.0], [700.0, -700.0, 700.0], [1.0, None], [float("nan")], [0.0, -0.0]],
     ("digit_images", "pixels"): [[0] * 784, [0] * 784, [], [1] * 783 + [None], [-1] + [0] * 783, [-1] + [None] * 783],
     ("digit_images", "digit"): [3, 4, 5, 6, 7, 8, -1, 10],
     ("loan_applications", "loan_status"): [2, -1],
-    ("loan_applications", "intent"): ["", "it's \\ `odd`", "\U0001f600", "～", "${x}"] * 3,
+    ("loan_applications", "intent"): ["", "it's \\ `odd`", "\U0001f600", "\uff5e", "${x}"] * 3,
     ("passengers", "survived"): [2],
     ("passengers", "embarked"): ["k", "k", "k", "k", ""],
     ("flowers", "species"): ["Meravel", "Meravel", "Meravel"],
@@ -46,7 +46,7 @@ ODD_CELLS = {
         GOOD_LINE.replace("Wed", '"Wed"x'),
         GOOD_LINE.replace("Wed", '"' + 'a,""' * 20_000 + '"'),
         GOOD_LINE.replace("61", '"61"'),
-        GOOD_LINE.replace("61", "٦١"),
+        GOOD_LINE.replace("61", "\u0666\u0661"),
         GOOD_LINE.replace("61", "1234567890"),
         GOOD_LINE.replace("living", ""),
         "," * 15,

@@ -82,15 +82,18 @@ def test_categorical_model_reaches_the_optimum(spark, data_dir):
 
 def test_grid_losses_are_those_of_each_optimum(spark, data_dir):
     people = load(data_dir, "passengers").dropna(subset=["age", "fare"]).query("survived in (0, 1)")
-    train, val = hold_out(people.assign(male=people.sex == "male").astype({"survived": int}), "passenger_id", 42, "0.25")
+    people = people.assign(male=people.sex == "male").astype({"survived": int})
+    train, val = hold_out(people, "passenger_id", 42, "0.25")
     x, x_val = (standardize(train, rows, ["pclass", "male", "age", "sibsp", "parch", "fare"]) for rows in (train, val))
     balanced = (len(train) / (2 * np.bincount(train.survived)))[train.survived]
     result = fetch(passengers.holdout_grid_search(spark, data_dir))
     assert len(result) == 36 and list(result.is_best) == list(result.val_loss == result.val_loss.min())
     for row in result.itertuples():
-        parameters = optimum(x, train.survived, row.penalty, row.c * (balanced if row.class_weight == "balanced" else 1))
+        row_weights = row.c * (balanced if row.class_weight == "balanced" else 1)
+        parameters = optimum(x, train.survived, row.penalty, row_weights)
         for loss, features, truth in [(row.train_loss, x, train.survived), (row.val_loss, x_val, val.survived)]:
-            assert_allclose(loss, -np.log(probabilities(features, parameters)[np.arange(len(truth)), truth]).mean(), 1e-7)
+            of_truth = probabilities(features, parameters)[np.arange(len(truth)), truth]
+            assert_allclose(loss, -np.log(of_truth).mean(), rtol=1e-7)
 
 
 def test_survival_is_predicted_well_and_exported(spark, small, tmp_path):

@@ -61,7 +61,8 @@ def test_convnet_equals_a_pass_over_single_images(spark, data_dir, tmp_path):
         scores = w["dense2_w"] @ normalized(w["dense1_w"] @ x.ravel() + w["dense1_b"], 2) + w["dense2_b"]
         return scores.argmax(), 1 / np.exp(scores - scores.max()).sum()
 
-    images, result = sound_images(data_dir), fetch(digits.digit_convnet_score(spark, data_dir, str(tmp_path)), "image_id")
+    images = sound_images(data_dir)
+    result = fetch(digits.digit_convnet_score(spark, data_dir, str(tmp_path)), "image_id")
     expected = [forward(pixels.astype(float).reshape(28, 28, 1) / 255) for pixels in images.pixels]
     assert_allclose(result[["prediction", "probability"]], expected, atol=1e-10)
     quarantined = Store(spark, f"{tmp_path}/digit_convnet_score").read("quarantine").count()
@@ -90,3 +91,9 @@ def test_sampled_recurrent_loss_is_near_the_loss_over_all_windows(spark, tiny, t
             scores = state @ w["wy"].T + w["by"]
             losses.append(np.log(np.exp(scores).sum(axis=1)) - scores[np.arange(len(tokens)), tokens[:, step + 1]])
         assert result.n_windows[split] == 12_800 and abs(result.loss[split] - np.mean(losses)) < 0.03
+
+
+def test_learned_curve_passes_through_the_flowers(spark, small):
+    curve, flowers = fetch(neural.mlp_regression_curve(spark, small), "i"), load(small, "flowers").dropna()
+    assert_allclose(np.diff(curve.petal_width), 0.01)
+    assert r_squared(flowers.petal_length, np.interp(flowers.petal_width, curve.petal_width, curve.prediction)) >= 0.8

@@ -143,7 +143,8 @@ def test_partial_least_squares_equals_deflation_and_least_norm_fit(spark, data_d
 
 
 def test_cross_validation_refits_the_scaling_per_fold(spark, data_dir):
-    employees = shuffled(load(data_dir, "employee_surveys").dropna().drop_duplicates().astype({"emp_id": int}), "emp_id", "fold")
+    employees = load(data_dir, "employee_surveys").dropna().drop_duplicates()
+    employees = shuffled(employees.astype({"emp_id": int}), "emp_id", "fold")
     result = fetch(regression.ridge_cross_validation(spark, data_dir), "metric", "fold")
     for fold, index in enumerate(np.array_split(employees.index, 10)):
         truth = employees.satisfaction_level[index]
@@ -186,3 +187,11 @@ def test_stack_uses_only_out_of_fold_predictions(spark, data_dir):
     result = fetch(glucose_linear.out_of_fold_stack(spark, data_dir), "id")
     assert set(result.index[result.split == "train"]) == set(train.index)
     assert_allclose(result[expected.columns], expected, atol=1e-8)
+
+
+def test_penalized_descent_ends_near_the_exact_optima(spark, data_dir):
+    (x, y), _ = amount_problem(data_dir)
+    result = fetch(regression.penalized_descent_regression(spark, data_dir), "penalty", "feature")
+    for penalty, weights in {"ridge": ridge(x, y, 0.01), "lasso": soft_thresholded_descent(x, y)}.items():
+        assert_allclose(result.exact_weight[penalty][AMOUNT_FEATURES], weights, atol=1e-9)
+        assert_allclose(result.weight[penalty][AMOUNT_FEATURES], weights, atol=0.03)

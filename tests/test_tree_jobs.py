@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
@@ -142,15 +143,18 @@ def test_loan_models_rank_val_rows_well_and_the_blend_loads_them(spark, small, t
 
 
 def test_loan_blend_is_the_same_from_csv_files(spark, messy, tmp_path):
-    applications = spark.read.parquet(f"{messy}/loan_applications.parquet").toArrow().to_pandas(integer_object_nulls=True)
+    applications = pq.read_table(f"{messy}/loan_applications.parquet").to_pandas(integer_object_nulls=True)
+    # A CSV file cannot tell an empty string from null.
     applications = applications.assign(intent=applications.intent.replace({"": None}))
-    labelled, (table, files) = applications.loan_status.notna(), [tmp_path / name for name in ("table", "files")]
-    table.mkdir(), files.mkdir()
-    applications.to_parquet(table / "loan_applications.parquet")
+    labelled, files = applications.loan_status.notna(), tmp_path / "files"
+    files.mkdir()
+    applications.to_parquet(tmp_path / "loan_applications.parquet")
     applications[labelled].to_csv(files / "train.csv", index=False)
     applications[~labelled].drop(columns="loan_status").to_csv(files / "test.csv", index=False)
-    results = [fetch(loan_models.loan_blend_submission(spark, str(path), budget=SLIGHT), "id") for path in (table, files)]
-    assert results[0].equals(results[1]) and results[0].probability.between(0, 1).all()
+    from_table, from_files = (
+        fetch(loan_models.loan_blend_submission(spark, str(path), budget=SLIGHT), "id") for path in (tmp_path, files)
+    )
+    assert from_table.equals(from_files) and from_table.probability.between(0, 1).all()
 
 
 def test_glucose_forecasts_explain_the_val_rows(spark, small, tmp_path):
