@@ -28,6 +28,8 @@ BASIC_CLASSIFIER = Perceptron(hidden=(5,), epochs=1000, rate=0.1)
 BASIC_REGRESSOR = Perceptron(hidden=(10,), epochs=2000, rate=0.005)
 BATCHED_CLASSIFIER = Perceptron((5,), epochs=200, initialization="xavier", batches=10, dropout=0.1, decay=0.05)
 BATCHED_REGRESSOR = Perceptron((10,), epochs=50, initialization="he", batches=10, dropout=0.05, decay=0.3)
+# These networks are so small that a task spends less time on this many rows than on starting.
+MIN_TASK_ROWS = 20_000
 
 PETALS, SEPALS = ["petal_length", "petal_width"], ["sepal_length", "sepal_width"]
 STORED_CLASSES = ["alborina", "meravel", "zanthera"]
@@ -162,7 +164,7 @@ def _train_and_apply(
     """Train the variants in shared scans and store them; return ``(optimizer, row_id, target, output)``."""
     scaler = Scaler.fit(flowers, features)
     rows = flowers.withColumn("features", scaler.vector())
-    with TrainingSet(rows, "row_id", label=label) as data:
+    with TrainingSet(rows, "row_id", min_task_rows=MIN_TASK_ROWS, label=label) as data:
         trained = [candidate.model for candidate in fit_with_folds(data, variants)]
     names = [settings.optimizer for settings in variants]
     store.save("networks", {"scaler": scaler, "settings": variants, "networks": dict(zip(names, trained))})

@@ -1,5 +1,7 @@
 WITH lines AS ({{split_lines}}),
-first_lines AS (SELECT * FROM lines WHERE line_no = 0 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_id) = 1),
+first_lines AS (
+    SELECT * FROM lines WHERE line_no = 0 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_id) = 1
+),
 names AS (
     SELECT file_name, line_text AS header, len(fields) AS width, generate_subscripts(fields, 1)::INT AS field_no,
            unnest(fields) AS column_name
@@ -7,7 +9,8 @@ names AS (
 ),
 cells AS (
     SELECT n.file_name, field_no, column_name, l.fields[field_no] AS cell
-    FROM names AS n LEFT JOIN lines AS l ON l.file_name = n.file_name AND len(l.fields) = width AND l.line_text <> header
+    FROM names AS n
+    LEFT JOIN lines AS l ON l.file_name = n.file_name AND len(l.fields) = width AND l.line_text <> header
 )
 SELECT file_name, field_no, column_name, count(*) FILTER (cell <> '') AS n_present,
        count(*) FILTER (regexp_full_match(cell, '-?[0-9]{1,18}(\.[0-9]+)?')) AS n_numeric,

@@ -12,7 +12,8 @@ fitted AS (
     FROM cells WHERE split = 'train' GROUP BY name
 ),
 scaled AS (
-    SELECT id, minutes_before, split, signal, coalesce((x - mean) / deviation, 0) AS z FROM cells JOIN fitted USING (name)
+    SELECT id, minutes_before, split, signal, coalesce((x - mean) / deviation, 0) AS z
+    FROM cells JOIN fitted USING (name)
 ),
 wide AS (SELECT * FROM scaled PIVOT (max(z) FOR signal IN ('bg', 'insulin', 'carbs', 'hr', 'steps', 'cals')))
 SELECT wide.*, CASE WHEN named.activity IS NULL THEN 0 ELSE coalesce(codes.code, -1) END AS activity

@@ -7,7 +7,8 @@ WITH points AS (
 ),
 spans AS (
     SELECT list(span ORDER BY place) AS spans
-    FROM (SELECT place, max(numbers[place]) - min(numbers[place]) AS span FROM points, range(1, 8) AS r(place) GROUP BY place)
+    FROM (SELECT place, max(numbers[place]) - min(numbers[place]) AS span
+          FROM points, range(1, 8) AS r(place) GROUP BY place)
 )
 SELECT a.id AS id_a, b.id AS id_b,
        list_avg(list_concat(

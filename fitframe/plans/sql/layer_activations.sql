@@ -1,4 +1,6 @@
-WITH cells AS (SELECT vec_id, generate_subscripts(embedding, 1)::INT - 1 AS unit, unnest(embedding)::DOUBLE AS x FROM embeddings),
+WITH cells AS (
+    SELECT vec_id, generate_subscripts(embedding, 1)::INT - 1 AS unit, unnest(embedding)::DOUBLE AS x FROM embeddings
+),
 sound AS (
     SELECT *, max(x) OVER own AS top FROM cells WINDOW own AS (PARTITION BY vec_id)
     QUALIFY bool_and(coalesce(isfinite(x), false)) OVER own

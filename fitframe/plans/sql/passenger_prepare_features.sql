@@ -1,6 +1,7 @@
 WITH kept AS (SELECT * FROM passengers WHERE NOT (coalesce(survived IN (0, 1), false) AND embarked IS NULL)),
 labelled AS (
-    SELECT passenger_id, survived, row_number() OVER (PARTITION BY survived ORDER BY md5('42:' || passenger_id)) AS place
+    SELECT passenger_id, survived,
+           row_number() OVER (PARTITION BY survived ORDER BY md5('42:' || passenger_id)) AS place
     FROM kept WHERE survived IN (0, 1)
 ),
 sizes AS (
@@ -27,13 +28,15 @@ ports AS (SELECT list_sort(list(DISTINCT embarked))[2:] AS ports FROM assigned W
 points AS (
     SELECT passenger_id, split, sibsp, parch,
            list_concat(
-               list_transform([pclass, (sex = 'male')::INT, age, sibsp, parch, fare], lambda x: if(isfinite(x), x, NULL)),
+               list_transform([pclass, (sex = 'male')::INT, age, sibsp, parch, fare],
+                          lambda x: if(isfinite(x), x, NULL)),
                list_transform(ports, lambda port: (embarked IS NOT DISTINCT FROM port)::DOUBLE)) AS point
     FROM assigned, ports
 ),
 donors AS (
     SELECT q.passenger_id, target, d.point[target] AS x,
-           round(sqrt(len(q.point) * list_avg(list_transform(list_zip(q.point, d.point), lambda p: (p[1] - p[2]) ** 2))), 9)
+           round(sqrt(len(q.point) * list_avg(list_transform(list_zip(q.point, d.point),
+                      lambda p: (p[1] - p[2]) ** 2))), 9)
                AS distance
     FROM (VALUES (3), (6)) AS targets(target), points AS q, points AS d
     WHERE q.point[target] IS NULL AND d.point[target] IS NOT NULL AND d.split = 'train'

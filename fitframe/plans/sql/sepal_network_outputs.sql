@@ -7,11 +7,13 @@ WITH network AS (
     FROM network_weights
 ),
 activated AS (
-    SELECT *, list_transform(range(5), lambda u: greatest(0, w1[2 * u + 1] * sepal_length + w1[2 * u + 2] * sepal_width + b1[u + 1])) AS hidden
+    SELECT *, list_transform(range(5),
+               lambda u: greatest(0, w1[2 * u + 1] * sepal_length + w1[2 * u + 2] * sepal_width + b1[u + 1])) AS hidden
     FROM inputs, network
 ),
 scored AS (
-    SELECT *, list_transform(range(3), lambda c: list_dot_product(w2[5 * c + 1 : 5 * c + 5], hidden) + b2[c + 1]) AS scores
+    SELECT *, list_transform(range(3),
+               lambda c: list_dot_product(w2[5 * c + 1 : 5 * c + 5], hidden) + b2[c + 1]) AS scores
     FROM activated
 ),
 weighed AS (SELECT *, list_transform(scores, lambda s: exp(s - list_max(scores))) AS masses FROM scored)

@@ -6,7 +6,8 @@ WITH cells AS (
 ),
 types AS (
     SELECT column_name,
-           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS data_type
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                ELSE lower(column_type) END AS data_type
     FROM (DESCRIBE passengers)
 )
 SELECT column_name, data_type, count(*) AS n_rows, count(*) FILTER (present) AS n_present,

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gc
+import importlib
 from collections.abc import Callable, Iterator
+from functools import cache, partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +40,7 @@ def to_arrow(values: np.ndarray) -> pa.Array:
 def arrow_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """Wrap a function of Arrow arrays, one argument per column, as a vectorized UDF."""
     ship_library(SparkSession.active())
-    return F.arrow_udf(lambda *columns: function(*columns), return_type)
+    return F.arrow_udf(lambda *columns: _in_worker(function, *columns), return_type)
 
 
 def batch_udf(function: Callable[..., np.ndarray], return_type: str) -> Callable[..., Column]:
@@ -49,4 +53,19 @@ def map_batches(
 ) -> DataFrame:
     """Map each partition's Arrow batches to batches of the given DDL schema."""
     ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(partial(_in_worker, function), schema)
+
+
+def _in_worker(function: Callable[..., Any], *arguments: Any) -> Any:
+    _freeze_loaded_modules()
+    return function(*arguments)
+
+
+@cache
+def _freeze_loaded_modules() -> None:
+    """Hide the loaded modules from the garbage collection that PySpark runs after each task, which saves it 40 ms.
+
+    PyArrow would import pandas only later, so that is done first.
+    """
+    importlib.import_module("pandas")
+    gc.freeze()

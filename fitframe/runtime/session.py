@@ -5,13 +5,15 @@ from __future__ import annotations
 import io
 import tempfile
 import threading
+import uuid
+import weakref
 import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from fitframe.runtime import files
@@ -34,6 +36,7 @@ LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true", "spark.sql.
 MAX_CONCURRENT_ACTIONS = 8
 _PACKAGE = Path(__file__).parents[1]
 _SETUP_LOCK = threading.RLock()
+_SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,16 +64,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in tasks, once per application, unless it came as an archive in ``--py-files``."""
-    name = f"{_PACKAGE.name}-tasks.zip"
     with _SETUP_LOCK:
-        if not _PACKAGE.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        if spark.sparkContext in _SUPPLIED or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
+        content, location = io.BytesIO(), f"{shared_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
         with zipfile.ZipFile(content, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        files.write(spark, f"{shared_folder(spark)}/{name}", content.getvalue())
-        spark.sparkContext.addPyFile(f"{shared_folder(spark)}/{name}")
+        files.write(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(location)
+        _SUPPLIED.add(spark.sparkContext)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -30,6 +30,7 @@ Name = TypeVar("Name", bound=Hashable)
 Learner = Generator[Request, dict[int, Any], Model]
 
 VALUES_PER_PARTITION = 16_000_000
+MIN_TASK_ROWS = 500
 _UPDATES_PER_CHECKPOINT = 8
 
 
@@ -63,9 +64,17 @@ class TrainingSet:
 
     A block holds ``row_id`` (a hash of the key), the matrix ``features`` and the further ``columns``, usually
     ``label`` and ``fold``. The blocks are checkpointed, so a lost executor only means reading its share again.
+    A small table gets a further task only per ``min_task_rows``; raise that where the work per row is light.
     """
 
-    def __init__(self, df: DataFrame, key: str, features: Column | str = "features", **columns: Column | str):
+    def __init__(
+        self,
+        df: DataFrame,
+        key: str,
+        features: Column | str = "features",
+        min_task_rows: int = MIN_TASK_ROWS,
+        **columns: Column | str,
+    ):
         named = {"row_id": F.xxhash64(col(key)), "features": features, **columns}
         rows = df.select(*[col(column).alias(name) for name, column in named.items()])
         self.n_rows, first = concurrently(df.sparkSession, rows.count, rows.select(F.size("features")).first)
@@ -73,7 +82,9 @@ class TrainingSet:
             raise ValueError("there are no rows to train on")
         self.n_features = first[0]
         cores = df.sparkSession.sparkContext.defaultParallelism
-        self.partitions = cores * math.ceil(self.n_rows * (self.n_features + len(named)) / VALUES_PER_PARTITION / cores)
+        side_by_side = min(self.n_rows // min_task_rows + 2, cores)
+        n_values = self.n_rows * (self.n_features + len(named))
+        self.partitions = side_by_side * math.ceil(n_values / VALUES_PER_PARTITION / side_by_side)
         ordered = rows.repartition(self.partitions, "row_id").sortWithinPartitions("row_id")
         self._blocks = checkpoint(map_batches(ordered, _pack_batches, "block binary")).persist()
         self._superseded: list[DataFrame] = []
