@@ -27,6 +27,11 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def string_sql(value: str) -> str:
+    """Return SQL for exactly this string. It is written as UTF-8 bytes, so no character needs escaping."""
+    return f"string(X'{value.encode().hex()}')"
+
+
 def is_finite_sql(name: str) -> str:
     """Return SQL for ``is_finite``."""
     return f"abs(double({quote(name)})) < double('inf')"
@@ -43,9 +48,8 @@ def doubles(values: Iterable[float]) -> Column:
 
 
 def strings(values: Iterable[str]) -> Column:
-    """Return a constant array of strings. They travel as UTF-8 bytes, so no character needs escaping."""
-    encoded = ", ".join(f"X'{value.encode().hex()}'" for value in values)
-    return F.expr(f"cast(array({encoded}) as array<string>)")
+    """Return a constant array of strings."""
+    return F.expr(f"cast(array({', '.join(map(string_sql, values))}) as array<string>)")
 
 
 def is_finite(column: Column | str) -> Column:

@@ -1,24 +1,28 @@
-"""k-means and Gaussian mixtures, for a whole sweep of cluster counts and restarts at once.
+"""k-means and Gaussian mixtures on standardized features, for a whole sweep of cluster counts and restarts at once.
 
 Each restart is seeded in its own task from its own small sample. All fits then iterate over all rows together, one
 scan per Lloyd or EM step, and each leaves the scans once it has converged.
+
+Both methods are linear in a few *terms* of a row: 1, its features and, for a mixture, their products. A task expands
+its rows once, after which scoring them and summing them per cluster are two matrix products for each fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 
 from fitframe.functions.arrays import affine_rows
-from fitframe.models.numerics import softmax_rows
-from fitframe.runtime.partials import Block, Request
-from fitframe.runtime.training import Learner, TrainingSet, row_uniform, total
+from fitframe.models.numerics import softmax
+from fitframe.runtime.partials import Block, Request, add_up
+from fitframe.runtime.training import Learner, Name, TrainingSet, row_uniform, total
 
 ADDED_VARIANCE = 1e-6
 _SEED_ROWS = 2048
+_PRODUCTS_PER_STEP = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -35,15 +39,24 @@ class Centres:
         """Return the same model with its clusters in this order."""
         return Centres(self.means[order])
 
-    def statistics(self, x: np.ndarray) -> tuple:
-        """Return the rows' summed squared distance to their nearest centre, and each cluster's size and sum."""
-        offsets = x @ (-2 * self.means.T) + (self.means**2).sum(axis=1)
-        membership = np.eye(len(self.means))[offsets.argmin(axis=1)]
-        return ((x - membership @ self.means) ** 2).sum(), membership.sum(axis=0), membership.T @ x
-
-    def refitted(self, sizes: np.ndarray, sums: np.ndarray) -> Centres:
+    @staticmethod
+    def terms(x: np.ndarray) -> np.ndarray:
+        """Return a column per row: 1, its features and its squared length."""
+        return np.vstack([np.ones(len(x)), x.T, np.vecdot(x, x)])
+
+    def statistics(self, terms: np.ndarray) -> tuple[float, np.ndarray]:
+        """Return the rows' summed squared distance to their nearest centre, and the sum of the terms per cluster."""
+        coefficients = np.column_stack([np.vecdot(self.means, self.means), -2 * self.means, np.ones(len(self.means))])
+        distances = coefficients @ terms
+        least = distances.min(axis=0)
+        members = distances == least
+        if np.count_nonzero(members) > len(least):
+            members &= members.cumsum(axis=0) == 1
+        return least.clip(0).sum(), members.astype(float) @ terms.T
+
+    def refitted(self, sums: np.ndarray) -> Centres:
         """Move each centre to the mean of its cluster; the centre of an empty cluster stays."""
-        return Centres(np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], self.means))
+        return Centres(np.where(sums[:, :1] > 0, sums[:, 1:-1] / np.maximum(sums[:, :1], 1), self.means))
 
 
 @dataclass(frozen=True)
@@ -54,36 +67,60 @@ class Mixture:
     means: np.ndarray
     covariances: np.ndarray
 
+    @classmethod
+    def from_sums(cls, sums: np.ndarray, n_features: int) -> Mixture:
+        """Return the likeliest mixture for each component's weighted sum of the terms."""
+        sizes = sums[:, 0] + np.finfo(float).eps
+        means, products = np.split(sums[:, 1:] / sizes[:, None], [n_features], axis=1)
+        first, second = np.triu_indices(n_features)
+        covariances = np.empty((len(sums), n_features, n_features))
+        covariances[:, first, second] = covariances[:, second, first] = products - means[:, first] * means[:, second]
+        return cls(sizes / sizes.sum(), means, covariances + ADDED_VARIANCE * np.eye(n_features))
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Return the most probable component of each row."""
-        return self._log_joint(x - self.means[:, None]).argmax(axis=1).astype(np.int32)
+        labels = [(self._log_density @ self.terms(rows)).argmax(axis=0) for rows in _steps(x)]
+        return np.concatenate(labels).astype(np.int32)
 
     def reordered(self, order: Sequence[int]) -> Mixture:
         """Return the same model with its components in this order."""
         return Mixture(self.weights[order], self.means[order], self.covariances[order])
 
-    def statistics(self, x: np.ndarray) -> tuple:
-        """Return the rows' negated log-likelihood, and each component's share of their moments about its mean."""
-        offsets = x - self.means[:, None]
-        shares, log_densities = softmax_rows(self._log_joint(offsets))
-        return -log_densities.sum(), *_weighted_moments(shares, offsets)
+    @staticmethod
+    def terms(x: np.ndarray) -> np.ndarray:
+        """Return a column per row: 1, its features and their pairwise products."""
+        features = np.ascontiguousarray(x.T)
+        return np.vstack([np.ones(len(x)), features, *[own * features[at:] for at, own in enumerate(features)]])
+
+    def statistics(self, terms: np.ndarray) -> tuple[float, np.ndarray]:
+        """Return the rows' negated log-likelihood, and each component's share of the sum of the terms."""
+        shares, log_densities = softmax(self._log_density @ terms, axis=0)
+        return -log_densities.sum(), shares @ terms.T
 
-    def refitted(self, sizes: np.ndarray, sums: np.ndarray, products: np.ndarray) -> Mixture:
+    def refitted(self, sums: np.ndarray) -> Mixture:
         """Take the maximization step of EM."""
-        return _mixture_from_moments(self.means, sizes, sums, products)
+        return self.from_sums(sums, self.means.shape[1])
 
-    def _log_joint(self, offsets: np.ndarray) -> np.ndarray:
-        roots = np.linalg.cholesky(self.covariances)
-        whitened = offsets @ np.linalg.inv(roots).mT
-        log_scales = np.log(roots.diagonal(axis1=1, axis2=2) * np.sqrt(2 * np.pi)).sum(axis=1)
-        return ((np.log(self.weights) - log_scales)[:, None] - np.einsum("krf,krf->kr", whitened, whitened) / 2).T
+    @cached_property
+    def _log_density(self) -> np.ndarray:
+        """The coefficients of the terms in each component's weighted log density."""
+        precisions = np.linalg.inv(self.covariances)
+        precisions = (precisions + precisions.mT) / 2
+        linear = np.vecdot(precisions, self.means[:, None])
+        log_volumes = np.linalg.slogdet(2 * np.pi * self.covariances)[1]
+        constant = np.log(self.weights) - (log_volumes + np.vecdot(linear, self.means)) / 2
+        first, second = np.triu_indices(self.means.shape[1])
+        return np.column_stack([constant, linear, precisions[:, first, second] * np.where(first == second, -0.5, -1.0)])
+
+
+Clusters = Centres | Mixture
 
 
 @dataclass(frozen=True)
 class ClusterFit:
     """A fitted model with its ``loss`` over all rows: the within-cluster sum of squares or negated log-likelihood."""
 
-    model: Centres | Mixture
+    model: Clusters
     loss: float
     iterations: int
 
@@ -126,35 +163,40 @@ class GaussianMixture:
 
     def initial(self, sample: np.ndarray, k: int, random: np.random.Generator) -> Mixture:
         """Start from the clusters of k-means."""
-        centres = _settle_on_sample(KMeans(), sample, k, random)
-        shares = np.eye(k)[centres.predict(sample)]
-        return _mixture_from_moments(centres.means, *_weighted_moments(shares, sample - centres.means[:, None]))
+        members = np.eye(k)[_settle_on_sample(KMeans(), sample, k, random).predict(sample)]
+        return Mixture.from_sums((Mixture.terms(sample) @ members).T, sample.shape[1])
 
     def settled(self, previous: float, loss: float, n_rows: int) -> bool:
         """Say whether the last step was small enough to stop."""
         return previous - loss < self.tolerance * n_rows
 
 
-def sweep(data: TrainingSet, method: KMeans | GaussianMixture, counts: Sequence[int]) -> dict[int, ClusterFit]:
+Method = KMeans | GaussianMixture
+
+
+def sweep(data: TrainingSet, method: Method, counts: Sequence[int]) -> dict[int, ClusterFit]:
     """Return the best fit of ``method.starts`` starts for each number of clusters."""
     samples = partial(_draw_samples, method, _SEED_ROWS / data.n_rows)
     (seeds,) = data.aggregate([Request(samples, merge=_concatenate, finish=partial(_seed_start, method, counts))])
-    fits = data.train(
-        {(k, start): refine(data, method, seeds[start][k]) for k in counts for start in seeds if k > 1 or not start}
-    )
-    return {k: min((fit for (count, _), fit in fits.items() if count == k), key=lambda fit: fit.loss) for k in counts}
+    fits = data.fit(refine(data, method, {(k, start): seeds[start][k] for k in counts for start in seeds}))
+    return {k: min((fits[k, start] for start in seeds), key=lambda fit: fit.loss) for k in counts}
 
 
-def refine(data: TrainingSet, method: KMeans | GaussianMixture, model: Centres | Mixture) -> Learner[ClusterFit]:
-    """Iterate from ``model`` over all rows until ``method`` is satisfied."""
-    previous = np.inf
-    size = sum(np.size(values) for values in vars(model).values())
+def refine(data: TrainingSet, method: Method, models: Mapping[Name, Clusters]) -> Learner[dict[Name, ClusterFit]]:
+    """Iterate each model over all rows until ``method`` is satisfied with it."""
+    fits = {name: ClusterFit(model, np.inf, 0) for name, model in models.items()}
+    n_terms = len(next(iter(models.values())).terms(np.zeros((1, data.n_features))))
     for iteration in range(method.max_iterations + 1):
-        loss, *moments = yield from total(partial(_block_statistics, model), size)
-        if iteration == method.max_iterations or method.settled(previous, loss, data.n_rows):
+        size = n_terms * sum(len(model.means) for model in models.values())
+        losses, *sums = yield from total(partial(_block_statistics, list(models.values())), size)
+        unsettled = {}
+        for (name, model), loss, own_sums in zip(models.items(), losses.tolist(), sums):
+            if not method.settled(fits[name].loss, loss, data.n_rows):
+                unsettled[name] = model.refitted(own_sums)
+            fits[name] = ClusterFit(model, loss, iteration)
+        if not (models := unsettled):
             break
-        model, previous = model.refitted(*moments), loss
-    return ClusterFit(model, float(loss), iteration)
+    return fits
 
 
 def mixture_parameters(k: int, n_features: int) -> int:
@@ -162,23 +204,23 @@ def mixture_parameters(k: int, n_features: int) -> int:
     return k * (n_features + n_features * (n_features + 1) // 2 + 1) - 1
 
 
-def _block_statistics(model: Centres | Mixture, block: Block) -> tuple:
-    return model.statistics(block["features"])
+def _steps(x: np.ndarray) -> list[np.ndarray]:
+    """Cut a block into pieces whose terms stay small."""
+    return np.array_split(x, min(x.size * x.shape[1] // _PRODUCTS_PER_STEP + 1, len(x)))
 
 
-def _weighted_moments(shares: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    weighted = offsets * shares.T[:, :, None]
-    return shares.sum(axis=0), (shares.T[:, None] @ offsets)[:, 0], weighted.mT @ offsets
+def _block_statistics(models: Sequence[Clusters], block: Block) -> tuple:
+    """Return the array of the models' losses, followed by each one's sums."""
 
+    def of_rows(x: np.ndarray) -> tuple:
+        terms = models[0].terms(x)
+        losses, sums = zip(*(model.statistics(terms) for model in models))
+        return np.array(losses), *sums
 
-def _mixture_from_moments(origins: np.ndarray, sizes: np.ndarray, sums: np.ndarray, products: np.ndarray) -> Mixture:
-    sizes = sizes + np.finfo(float).eps
-    shifts = sums / sizes[:, None]
-    covariances = products / sizes[:, None, None] - shifts[:, :, None] * shifts[:, None, :]
-    return Mixture(sizes / sizes.sum(), origins + shifts, covariances + ADDED_VARIANCE * np.eye(origins.shape[1]))
+    return add_up([of_rows(x) for x in _steps(block["features"])])
 
 
-def _draw_samples(method: KMeans | GaussianMixture, share: float, block: Block) -> Iterator[tuple[int, tuple]]:
+def _draw_samples(method: Method, share: float, block: Block) -> Iterator[tuple[int, tuple]]:
     for start in range(method.starts):
         drawn = row_uniform(block["row_id"], method.seed, start) < share
         yield start, (block["row_id"][drawn], block["features"][drawn])
@@ -188,20 +230,19 @@ def _concatenate(parts: list[tuple]) -> tuple:
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _seed_start(method: KMeans | GaussianMixture, counts: Sequence[int], start: int, drawn: tuple) -> dict:
+def _seed_start(method: Method, counts: Sequence[int], start: int, drawn: tuple) -> dict[int, Clusters]:
     row_ids, sample = drawn
     sample = sample[row_ids.argsort()]
     return {k: _settle_on_sample(method, sample, k, np.random.default_rng([method.seed, start, k])) for k in counts}
 
 
-def _settle_on_sample(
-    method: KMeans | GaussianMixture, sample: np.ndarray, k: int, random: np.random.Generator
-) -> Centres | Mixture:
-    """Iterate on the sample first (Bradley and Fayyad 1998); it saves most of the scans over all rows."""
+def _settle_on_sample(method: Method, sample: np.ndarray, k: int, random: np.random.Generator) -> Clusters:
+    """Iterate on the sample first (Bradley and Fayyad 1998); it saves many of the scans over all rows."""
     model, previous = method.initial(sample, k, random), np.inf
+    terms = model.terms(sample)
     for _ in range(method.max_iterations):
-        loss, *moments = model.statistics(sample)
+        loss, sums = model.statistics(terms)
         if method.settled(previous, loss, len(sample)):
             break
-        model, previous = model.refitted(*moments), loss
+        model, previous = model.refitted(sums), loss
     return model

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 
 from fitframe.functions.arrays import affine_rows
-from fitframe.models.numerics import softmax_rows
+from fitframe.models.numerics import softmax
 from fitframe.models.sparse_quadratic import minimize_sparse_quadratic
 from fitframe.operators.features import weights_of_classes
 from fitframe.runtime.partials import Block
@@ -34,7 +35,7 @@ class LogisticModel:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Return the class probabilities of a block of rows."""
-        return softmax_rows(affine_rows(self.weights, self.intercepts, x))[0]
+        return softmax(affine_rows(self.weights, self.intercepts, x))[0]
 
 
 @dataclass(frozen=True)
@@ -102,19 +103,21 @@ def _newton_sums(
     model: LogisticModel, n_free: int, row_weights: np.ndarray, held_out: int | None, block: Block
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Return a block's weighted log loss, with its gradient and Hessian by the last ``n_free`` classes' parameters."""
-    used = fitting_rows(block, held_out)
-    labels = block["label"][used].astype(int)
-    x = np.column_stack([block["features"][used], np.ones(len(labels))])
-    weights, truth = row_weights[labels], np.eye(len(model.intercepts))[labels]
-    scores = x @ np.column_stack([model.weights, model.intercepts]).T
-    probabilities, log_mass = softmax_rows(scores)
-    loss = weights @ (log_mass - scores[np.arange(len(labels)), labels])
-    gradient = (weights[:, None] * (probabilities - truth)[:, -n_free:]).T @ x
-
-    width = x.shape[1]
-    rooted = x * np.sqrt(weights)[:, None]
-    expected = (probabilities[:, -n_free:, None] * rooted[:, None, :]).reshape(len(x), n_free * width)
-    hessian = -(expected.T @ expected)
-    for own in (slice(start, start + width) for start in range(0, n_free * width, width)):
-        hessian[own, own] += expected[:, own].T @ rooted
-    return loss, gradient.ravel(), hessian
+    # Rows run along the last axis, where NumPy is fastest. Held-out rows stay in, with the weight 0.
+    labels = block["label"].astype(int)
+    x = np.vstack([block["features"].T, np.ones(len(labels))]).copy()
+    weights = row_weights[labels] * fitting_rows(block, held_out)
+    truth = labels == np.arange(len(model.intercepts))[:, None]
+    scores = np.column_stack([model.weights, model.intercepts]) @ x
+    probabilities, log_mass = softmax(scores, axis=0)
+    loss = weights @ (log_mass - (scores * truth).sum(axis=0))
+    gradient = (weights * (probabilities - truth)[-n_free:]) @ x.T
+
+    # Each pair of classes has one block, and every row of blocks sums to zero.
+    hessian = np.zeros((len(truth), len(x), len(truth), len(x)))
+    for first, second in combinations(range(len(truth)), 2):
+        overlap = (x * (weights * probabilities[first] * probabilities[second])) @ x.T
+        hessian[first, :, second] = hessian[second, :, first] = -overlap
+        hessian[first, :, first] += overlap
+        hessian[second, :, second] += overlap
+    return loss, gradient.ravel(), hessian[-n_free:, :, -n_free:].reshape(gradient.size, gradient.size)

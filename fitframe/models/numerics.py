@@ -10,12 +10,12 @@ def logistic(scores: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(scores, -700)))
 
 
-def softmax_rows(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the softmax along the last axis, and the logarithm of its denominator."""
-    top = scores.max(axis=-1, keepdims=True)
+def softmax(scores: np.ndarray, axis: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    """Return the softmax along an axis, and the logarithm of its denominator."""
+    top = scores.max(axis=axis, keepdims=True)
     masses = np.exp(scores - top)
-    mass = masses.sum(axis=-1, keepdims=True)
-    return masses / mass, (top + np.log(mass))[..., 0]
+    mass = masses.sum(axis=axis, keepdims=True)
+    return masses / mass, (top + np.log(mass)).squeeze(axis)
 
 
 def cross_entropy(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:

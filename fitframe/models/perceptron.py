@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 
 from fitframe.functions.arrays import affine_rows
-from fitframe.models.numerics import logistic, softmax_rows
+from fitframe.models.numerics import logistic, softmax
 from fitframe.runtime.partials import Block
 from fitframe.runtime.training import Learner, TrainingSet, fitting_rows, row_uniform, total
 
@@ -45,7 +45,7 @@ class Network:
         for weights, bias in zip(self.weights[:-1], self.biases):
             x = ACTIVATIONS[self.activation][0](affine_rows(weights, bias, x))
         scores = affine_rows(self.weights[-1], self.biases[-1], x)
-        return softmax_rows(scores)[0] if self.classifier else scores[:, 0]
+        return softmax(scores)[0] if self.classifier else scores[:, 0]
 
     def loss_and_gradient(self, x: np.ndarray, y: np.ndarray, masks: list) -> tuple[float, np.ndarray]:
         """Return the summed loss (cross-entropy, or half the squared error) and its gradient as one flat vector.
@@ -61,7 +61,7 @@ class Network:
         scores = inputs[-1] @ self.weights[-1].T + self.biases[-1]
         if self.classifier:
             truth = np.eye(scores.shape[1])[y.astype(int)]
-            probabilities, log_mass = softmax_rows(scores)
+            probabilities, log_mass = softmax(scores)
             loss, errors = log_mass.sum() - (scores * truth).sum(), [probabilities - truth]
         else:
             errors = [scores - y[:, None]]

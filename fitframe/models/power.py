@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fitframe.functions.columns import assemble
-from fitframe.runtime.partials import Block, Request
+from fitframe.operators.profile import feature_stats
+from fitframe.runtime.arrow import batch_udf
+from fitframe.runtime.partials import Block
 from fitframe.runtime.training import Learner, TrainingSet, total
 
-_GRID = np.linspace(-1.0, 1.0, 33)
+_GRID = np.linspace(-1.0, 1.0, 17)
 _FIRST_REACH = 4.0
 _PRECISION = 1e-4
 _MAX_SCANS = 40
@@ -24,73 +25,59 @@ _MAX_SCANS = 40
 class PowerTransform:
     """One column's power, and the standardization that follows it.
 
-    With a strong power, all transformed values can agree in their first sixteen digits. A column of one sign is
-    therefore transformed relative to a signed ``pivot`` on the scale ``ln(1 + |x|)``, which changes only the offset
-    and scale that the standardization removes anyway. ``centre`` and ``spread`` belong to those relative values.
+    With a strong power, all transformed values can agree in their first sixteen digits. They are therefore taken
+    relative to that of a ``pivot`` within the column's range, which changes only the offset and scale that the
+    standardization removes anyway. ``centre`` and ``spread`` belong to those relative values.
     """
 
     power: float
-    pivot: float
-    centre: float
-    spread: float
-
-    def apply(self, x: Column) -> Column:
-        """Return the transformed and standardized value."""
-
-        def branch(exponent: float, logarithm: Column) -> Column:
-            return F.expm1(exponent * logarithm) / exponent if exponent else logarithm
-
-        if self.power == 1:
-            return (x - self.mean) / self.deviation
-        positive, negative = branch(self.power, F.log1p(x)), -branch(2 - self.power, F.log1p(-x))
-        plain = (F.when(x >= 0, positive).otherwise(negative) - self.mean) / self.deviation
-        if not self.pivot:
-            return plain
-        sign = float(np.sign(self.pivot))
-        relative = sign * branch(self._exponent, F.log1p(sign * x) - abs(self.pivot))
-        return F.when(sign * x >= 0, (relative - self.centre) / self.spread).otherwise(plain)
+    pivot: float = 0.0
+    centre: float = 0.0
+    spread: float = 1.0
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Return the values transformed and standardized; NaN for missing ones."""
+        return (_relative(np.where(np.isfinite(x), x, np.nan), self.power, self.pivot) - self.centre) / self.spread
 
     @property
     def mean(self) -> float:
         """The mean of the plain Yeo-Johnson values."""
-        at_pivot = np.sign(self.pivot) * _branch(np.array(self._exponent), np.array(abs(self.pivot)))
-        return float(at_pivot + self._gain * self.centre)
+        return float(_relative(self.pivot, self.power, 0.0) + np.exp(_log_gain(self.power, self.pivot)) * self.centre)
 
     @property
     def deviation(self) -> float:
         """The population deviation of the plain Yeo-Johnson values; 1 for a constant column."""
-        return float(self._gain * self.spread)
-
-    @property
-    def _exponent(self) -> float:
-        return self.power if self.pivot >= 0 else 2 - self.power
-
-    @property
-    def _gain(self) -> float:
-        return np.exp(self._exponent * abs(self.pivot))
+        return float(np.exp(_log_gain(self.power, self.pivot)) * self.spread)
 
 
 def fit_power_transforms(df: DataFrame, key: str, columns: Sequence[str]) -> dict[str, PowerTransform]:
     """Fit each column on its own finite values. All columns are searched in the same few scans."""
+    ranges = {row.feature: (row.min_value or 0.0, row.max_value or 0.0) for row in feature_stats(df, columns).collect()}
     with TrainingSet(df, key, assemble(columns)) as data:
-        return data.train({name: _search_power(position) for position, name in enumerate(columns)})
+        return data.train({name: _search_power(position, *ranges[name]) for position, name in enumerate(columns)})
 
 
-def _search_power(position: int) -> Learner[PowerTransform]:
+def power_transformed(transforms: Mapping[str, PowerTransform]) -> Column:
+    """Return the fitted columns, transformed and standardized, as one array."""
+
+    def apply(x: np.ndarray) -> np.ndarray:
+        return np.column_stack([transform.predict(values) for transform, values in zip(transforms.values(), x.T)])
+
+    return batch_udf(apply, "array<double>")(assemble(transforms))
+
+
+def _search_power(position: int, low: float, high: float) -> Learner[PowerTransform]:
     """Score a grid of powers per scan; move and widen it while the best lies at an edge, then close in."""
-    extremes = yield Request(partial(_extremes, position), 16, _merge_extremes)
-    low, high = extremes[0]
-    if not low < high:
-        return PowerTransform(1.0, 0.0, float(low) if low == high else 0.0, 1.0)
-    pivot = 0.0 if low < 0 < high else float(np.sign(low + high) * (np.log1p(abs(low)) + np.log1p(abs(high))) / 2)
+    if low == high:
+        return PowerTransform(1.0, pivot=low, spread=1 / (1 + abs(low)))
+    pivot = 0.0 if low < 0 < high else float(np.sign(low + high) * np.expm1(np.log1p(np.abs([low, high])).mean()))
     middle, reach = 1.0, _FIRST_REACH
     for _ in range(_MAX_SCANS):
         powers = middle + reach * _GRID
         n, stretch, sums, squares = yield from total(partial(_power_sums, position, pivot, powers), 2 * len(powers))
         with np.errstate(all="ignore"):
             variances = squares / n - (sums / n) ** 2
-            log_gains = (powers if pivot >= 0 else 2 - powers) * abs(pivot)
-            likelihoods = (powers - 1) * stretch / n - np.log(variances) / 2 - log_gains
+            likelihoods = (powers - 1) * stretch / n - np.log(variances) / 2 - _log_gain(powers, pivot)
         best = int(np.where(np.isfinite(likelihoods), likelihoods, -np.inf).argmax())
         middle, spacing = powers[best], powers[1] - powers[0]
         if spacing <= _PRECISION:
@@ -99,31 +86,27 @@ def _search_power(position: int) -> Learner[PowerTransform]:
     raise RuntimeError(f"no power was found for column {position} within {_MAX_SCANS} scans")
 
 
-def _branch(exponents: np.ndarray, logarithms: np.ndarray) -> np.ndarray:
-    # At this stand-in for an exponent of 0, the quotient is the logarithm itself to full precision.
-    exponents = np.where(exponents == 0, 1e-100, exponents)
-    return np.expm1(exponents * logarithms) / exponents
-
-
-def _finite_values(position: int, block: Block) -> np.ndarray:
-    values = block["features"][:, position]
-    return values[np.isfinite(values)]
-
-
-def _extremes(position: int, block: Block) -> list[tuple[int, tuple[float, float]]]:
-    values = _finite_values(position, block)
-    return [(0, (values.min(initial=np.inf), values.max(initial=-np.inf)))]
-
-
-def _merge_extremes(parts: list[tuple[float, float]]) -> tuple[float, float]:
-    return min(low for low, _ in parts), max(high for _, high in parts)
-
-
 def _power_sums(position: int, pivot: float, powers: np.ndarray, block: Block) -> tuple:
-    x = _finite_values(position, block)
-    logarithms, negative = np.log1p(np.abs(x)), (x < 0) | (pivot < 0)
+    values = block["features"][:, position]
+    x, counts = np.unique(values[np.isfinite(values)], return_counts=True)
     with np.errstate(over="ignore", invalid="ignore"):
-        above = _branch(powers[:, None], logarithms[~negative] - abs(pivot))
-        below = _branch(2 - powers[:, None], logarithms[negative] - abs(pivot))
-        sums, squares = above.sum(axis=1) - below.sum(axis=1), (above**2).sum(axis=1) + (below**2).sum(axis=1)
-    return len(x), np.sign(x) @ logarithms, sums, squares
+        y = _relative(x, powers[:, None], pivot)
+        return counts.sum(), (np.sign(x) * np.log1p(np.abs(x))) @ counts, y @ counts, y**2 @ counts
+
+
+def _log_gain(power: np.ndarray | float, pivot: float) -> np.ndarray | float:
+    """Return the logarithm of the factor by which plain Yeo-Johnson values vary more than relative ones."""
+    return (power if pivot >= 0 else 2 - power) * np.log1p(abs(pivot))
+
+
+def _relative(x: np.ndarray | float, power: np.ndarray | float, pivot: float) -> np.ndarray:
+    """Return the transform of ``x`` minus that of the pivot, over the gain. With the pivot 0 it is the plain one."""
+    sign = np.where((x < 0) | ((x == 0) & (pivot < 0)), -1.0, 1.0)
+    # The tiny addend stands in for an exponent of 0, where the quotient is the logarithm itself.
+    exponent = np.where(sign > 0, power, 2 - power) + 1e-100
+    relative = sign * np.expm1(exponent * (np.log1p(np.abs(x)) - np.log1p(abs(pivot)))) / exponent
+    across_zero = sign * pivot < 0
+    if not across_zero.any():
+        return relative
+    offsets = _relative(x, power, 0.0) - _relative(pivot, power, 0.0)
+    return np.where(across_zero, offsets / np.exp(_log_gain(power, pivot)), relative)

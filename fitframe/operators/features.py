@@ -22,6 +22,7 @@ from fitframe.functions.columns import (
     finite,
     is_finite_sql,
     quote,
+    string_sql,
     strings,
 )
 from fitframe.operators.profile import category_counts, feature_stats
@@ -30,6 +31,7 @@ from fitframe.runtime.frames import collect_at_most
 from fitframe.runtime.session import concurrently
 
 MAX_CATEGORIES = 100_000
+_MAX_INLINED_LEVELS = 64
 CLASS_WEIGHTINGS = ("none", "balanced", "max_ratio", "sqrt_ratio")
 
 
@@ -116,8 +118,13 @@ class Categories:
 
     def vector(self) -> Column:
         """Return the one-hot codes of all columns as one array."""
-        blocks = [one_hot(self.code(name), len(levels)).cast("array<double>") for name, levels in self.levels.items()]
-        return F.concat(doubles([]), *blocks)
+
+        def block(name: str, levels: list[str]) -> Column:
+            if len(levels) > _MAX_INLINED_LEVELS:
+                return one_hot(self.code(name), len(levels)).cast("array<double>")
+            return array_of_doubles(f"double({quote(name)} <=> {string_sql(level)})" for level in levels)
+
+        return F.concat(doubles([]), *[block(name, levels) for name, levels in self.levels.items()])
 
     def unseen(self, df: DataFrame) -> DataFrame:
         """Return ``(column_name, category, n_rows)`` for the values of ``df`` that have no code."""

@@ -112,7 +112,7 @@ def one_vs_rest_auc(df: DataFrame, truth: str, probabilities: str, by: Sequence[
 
     ``truth`` is a 0-based position in the array ``probabilities``.
     """
-    scores = df.select(*by, col(truth).alias("truth"), F.posexplode(probabilities).alias("class", "probability"))
+    scores = df.select(*by, col(truth).alias("truth"), F.posexplode_outer(probabilities).alias("class", "probability"))
     per_class = binary_auc(scores, F.col("truth") == F.col("class"), "probability", [*by, "class"])
     return per_class.where("n_positive > 0").withColumn("macro_auc", F.avg("auc").over(Window.partitionBy(*by)))
 

@@ -43,7 +43,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, metric: Metric, s
         slack: 0 is exact. Otherwise a region is skipped unless it could be ``1 + slack`` times nearer than the k-th
             neighbour so far, so no neighbour is more than that factor farther away than the true one of its rank.
     """
-    copy = F.row_number().over(Window.partitionBy("point").orderBy("key"))
+    # The hash only spares the sort most comparisons of whole arrays.
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("key"))
     useful = checkpoint(candidates.withColumn("_copy", copy).where(F.col("_copy") <= k).drop("_copy"))
     search, boxes = _Search(k, metric, slack), _partition_space(useful, metric)
     home = batch_udf(partial(cell_of, boxes.tree), "long")(F.col("point"))

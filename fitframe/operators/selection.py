@@ -10,12 +10,13 @@ from itertools import batched, product
 from typing import Any, Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitframe.functions.columns import col
 from fitframe.models.scoring import Predictor
 from fitframe.runtime.arrow import batch_udf
+from fitframe.runtime.frames import spread
 from fitframe.runtime.training import Learner, TrainingSet
 
 FITS_PER_WAVE = 96
@@ -135,14 +136,14 @@ def predictions(df: DataFrame, models: Sequence[Predictor], keep: Sequence[str])
     ``output`` is an array: the class probabilities, or the single predicted number.
     """
     outputs = batch_udf(partial(_outputs, models), "array<array<double>>")(F.col("features"))
-    return _one_row_per_candidate(df.withColumn("_outputs", outputs), keep)
+    return _one_row_per_candidate(df, outputs, keep)
 
 
 def held_out_predictions(df: DataFrame, fitted: Sequence[Fitted], keep: Sequence[str]) -> DataFrame:
     """Like ``predictions``, but each row is predicted by the models that were fitted without its ``fold``."""
     by_fold = list(zip(*(candidate.by_fold for candidate in fitted)))
     outputs = batch_udf(partial(_held_out_outputs, by_fold), "array<array<double>>")(F.col("features"), F.col("fold"))
-    return _one_row_per_candidate(df.withColumn("_outputs", outputs), keep)
+    return _one_row_per_candidate(df, outputs, keep)
 
 
 def search(
@@ -187,5 +188,7 @@ def _held_out_outputs(by_fold: Sequence[Sequence[Predictor]], x: np.ndarray, fol
     return in_fold_order[order.argsort()]
 
 
-def _one_row_per_candidate(df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return df.select(*map(col, keep), F.posexplode("_outputs").alias("candidate", "output"))
+def _one_row_per_candidate(df: DataFrame, outputs: Column, keep: Sequence[str]) -> DataFrame:
+    scored = spread(df).withColumn("_outputs", outputs)
+    # From a plain explode Spark would infer a filter on the array, and run the models a second time for it.
+    return scored.select(*map(col, keep), F.posexplode_outer("_outputs").alias("candidate", "output"))

@@ -61,24 +61,27 @@ def digit_tensor_prep(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     store = Store.for_job(spark, "digit_tensor_prep", data_dir, output_dir)
     status = F.coalesce(image_defect(), F.when(_has_label(), "ok"), F.lit("bad_label"))
-    images = spread(read_table(spark, data_dir, "digit_images")).withColumn("status", status)
-    sound, rejected = images.where("status = 'ok'"), images.where("status != 'ok'")
-    tensors = sound.select(
+    images = read_table(spark, data_dir, "digit_images")
+    sound = spread(images.where(status == "ok")).withColumn("one_hot", one_hot("digit", N_DIGITS))
+    # The write needs the rows in order of their image set, and the raw pixels are half as much to sort.
+    tensors = sound.sortWithinPartitions("image_set").select(
         "image_id",
         "image_set",
-        F.transform("pixels", lambda pixel: pixel / WHITE).alias("tensor"),
+        F.transform("pixels", lambda pixel: (pixel / WHITE).cast("float")).alias("tensor"),
         F.lit(list(IMAGE_SHAPE)).alias("shape"),
-        one_hot("digit", N_DIGITS).alias("one_hot"),
+        "one_hot",
     )
-    tensors, rejected = concurrently(
-        spark, lambda: store.write("tensors", tensors, ["image_set"]), lambda: store.write("quarantine", rejected)
+    _, rejected = concurrently(
+        spark,
+        lambda: store.write("tensors", tensors, ["image_set"]),
+        lambda: store.write("quarantine", images.withColumn("status", status).where("status != 'ok'")),
     )
     rows, columns, _ = np.indices(IMAGE_SHAPE).reshape(3, N_PIXELS)
-    sums = affine("tensor", np.array([np.full(N_PIXELS, 1 / N_PIXELS), rows, columns]), np.zeros(3))
+    sums = affine("pixels", np.array([np.full(N_PIXELS, 1 / N_PIXELS), rows, columns]) / WHITE, np.zeros(3))
     checksums = [sums[index].alias(name) for index, name in enumerate(["mean_value", "row_moment", "column_moment"])]
     label = F.array_join(F.col("one_hot").cast("array<string>"), "").alias("one_hot")
-    stored = tensors.select("image_id", "image_set", F.lit("ok").alias("status"), *checksums, label)
-    return stored.unionByName(rejected.select("image_id", "image_set", "status"), allowMissingColumns=True)
+    accepted = sound.select("image_id", "image_set", F.lit("ok").alias("status"), *checksums, label)
+    return accepted.unionByName(rejected.select("image_id", "image_set", "status"), allowMissingColumns=True)
 
 
 @job

@@ -11,6 +11,7 @@ from fitframe.operators.reshape import column_at
 from fitframe.operators.similarity import distance_matrix, gower_points, nearest_others
 from fitframe.operators.splits import random_split, sample_rows
 from fitframe.plans.datasets import LOAN_CATEGORIES, LOAN_NUMBERS, SEED, has_binary_label, labelled_loans, loans
+from fitframe.runtime.frames import spread
 from fitframe.sources.store import Store, input_fingerprint
 
 VAL_SHARE = 0.3
@@ -34,7 +35,7 @@ class LoanFeatures:
         featurizer = Featurizer.fit_by_role(applications.where("split = 'train'"), ["id", "loan_status", "split"])
         self.store.save("preparation", featurizer, self.tag)
         self.store.write("unseen_categories", featurizer.categories.unseen(self._applications))
-        return featurizer.transform(applications).select("id", "split", "loan_status", "features")
+        return featurizer.transform(spread(applications)).select("id", "split", "loan_status", "features")
 
 
 @job

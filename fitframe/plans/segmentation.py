@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitframe.catalog import job
-from fitframe.functions.columns import all_finite, doubles
+from fitframe.functions.columns import all_finite, assemble, doubles, is_finite
 from fitframe.models.clustering import ClusterFit, GaussianMixture, KMeans, mixture_parameters, refine, sweep
 from fitframe.models.pca import PrincipalAxes
-from fitframe.models.power import fit_power_transforms
+from fitframe.models.power import fit_power_transforms, power_transformed
 from fitframe.operators.features import Categories, Scaler
 from fitframe.operators.metrics import with_gradient
 from fitframe.operators.profile import null_profile
-from fitframe.operators.reshape import column_at, melt_numbers
+from fitframe.operators.reshape import column_at
 from fitframe.plans.datasets import CARD_NUMBERS, FLOWER_MEASURES, complete_cards
 from fitframe.runtime.arrow import batch_udf
 from fitframe.runtime.frames import checkpoint, small_frame
@@ -112,8 +112,7 @@ def card_power_mixture_submission(spark: SparkSession, data_dir: str, output_dir
     cards = _cards_with_missing_report(spark, data_dir, store).where(all_finite(CARD_NUMBERS))
     tag = fingerprint(input_fingerprint(spark, data_dir, "card_accounts"), POWER_MIXTURE)
     powers = store.load_or_fit("powers", tag, lambda: fit_power_transforms(cards, "cust_id", CARD_NUMBERS))
-    transformed = F.array(*[power.apply(F.col(name)) for name, power in powers.items()])
-    rows = checkpoint(cards.select("cust_id", transformed.alias("features")))
+    rows = checkpoint(cards.select("cust_id", power_transformed(powers).alias("features")))
 
     def run_sweep() -> dict:
         with TrainingSet(rows, "cust_id") as data:
@@ -165,14 +164,14 @@ def power_transform(spark: SparkSession, data_dir: str, output_dir: str | None =
     fitted = [(name, power.power, power.mean, power.deviation) for name, power in powers.items()]
     schema = "feature string, fitted_power double, mean_value double, deviation double"
     store.write("parameters", small_frame(spark, fitted, schema))
-    position, value = F.col("position"), F.col("value")
-    transformed = F.coalesce(*[F.when(position == at, power.apply(value)) for at, power in enumerate(powers.values())])
-    return melt_numbers(cards, CARD_NUMBERS, ["cust_id"]).where(value.isNotNull()).select(
+    both = cards.select("cust_id", assemble(CARD_NUMBERS).alias("raw_value"), power_transformed(powers).alias("new"))
+    cells = both.select("cust_id", F.posexplode(F.arrays_zip("raw_value", "new")).alias("position", "cell"))
+    return cells.where(is_finite(F.col("cell.raw_value"))).select(
         "cust_id",
         column_at(CARD_NUMBERS).alias("feature"),
-        value.alias("raw_value"),
-        doubles(power.power for power in powers.values())[position].alias("fitted_power"),
-        transformed.alias("transformed"),
+        "cell.raw_value",
+        doubles(power.power for power in powers.values())[F.col("position")].alias("fitted_power"),
+        F.col("cell.new").alias("transformed"),
     )
 
 

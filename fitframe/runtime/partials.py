@@ -88,7 +88,7 @@ def aggregate(
     cores = df.sparkSession.sparkContext.defaultParallelism
     for lanes in levels:
         keys = ["request", "shard", F.col("source") % lanes]
-        shuffled = records.repartition(cores, *keys).sortWithinPartitions(*keys, "source")
+        shuffled = records.repartition(min(cores, partitions or cores), *keys).sortWithinPartitions(*keys, "source")
         records = map_batches(shuffled, partial(_merge_partition, mergers, lanes), _SCHEMA)
     collected = _decode(records.toArrow().sort_by([(name, "ascending") for name in _ARROW_SCHEMA.names[:3]]))
     answers: list[dict[int, Any]] = [{} for _ in requests]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitframe.functions import arrays
 from fitframe.functions.columns import at_most, doubles, strings
 from fitframe.functions.csv_fields import split_fields
-from fitframe.models.power import fit_power_transforms
+from fitframe.models.power import fit_power_transforms, power_transformed
 from fitframe.operators import csv_lines, profile
 from fitframe.operators.features import Categories, Dictionary, Featurizer, Scaler, with_class_weights
 from fitframe.operators.reshape import lagged_columns
@@ -55,6 +55,11 @@ def test_categories_sort_strings_by_code_point_and_numbers_by_value(table):
     assert categories.unseen(table).collect() == [(STAGE, "", 1)]
 
 
+def test_a_column_with_many_levels_is_one_hot_too(spark):
+    vectors = column(spark.range(71), Categories.fit(spark.range(70), ["id"]).vector())
+    assert_allclose(vectors, np.eye(71, 70))
+
+
 def test_featurizer_routes_column_groups_in_order(table):
     featurizer = Featurizer.fit(table, [INCOME], ["code"], ["constant"])
     assert featurizer.names == [INCOME, "code=9", "code=10", "constant"]
@@ -141,12 +146,14 @@ def test_powers_for_mixed_negative_constant_and_extreme_columns(spark):
     frame = pd.DataFrame({"mixed": draws - 1, "negative": -9 * draws, "constant": 0.3, "narrow": 1000 + draws})
     table = spark.createDataFrame(frame.assign(id=range(400)))
     powers = fit_power_transforms(table, "id", list(frame))
-    result = {name: np.array(column(table, power.apply(F.col(name)))) for name, power in powers.items()}
+    result = dict(zip(powers, np.transpose(column(table, power_transformed(powers)))))
     for name in ("mixed", "negative"):
         plain = yeo_johnson(frame[name], powers[name].power)
         assert abs(powers[name].power - best_power(frame[name])) < 2e-4
         assert_allclose([powers[name].mean, powers[name].deviation], [plain.mean(), plain.std()])
         assert_allclose(result[name], (plain - plain.mean()) / plain.std(), atol=1e-9)
+        beyond = (yeo_johnson([-50, 50], powers[name].power) - plain.mean()) / plain.std()
+        assert_allclose(powers[name].predict(np.array([-50.0, 50.0])), beyond)
     assert powers["constant"].power == 1 and not result["constant"].any()
     assert powers["narrow"].power < -100 and list(result["narrow"].argsort()) == list(draws.argsort())
     assert_allclose([result["narrow"].mean(), result["narrow"].std()], [0, 1], atol=1e-9)
