@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -17,6 +18,8 @@ from fitframe.models.scoring import class_probabilities, predicted_value, with_l
 from fitframe.models.trees.binned import BinnedSet
 from fitframe.models.trees.ensembles import AdaBoost, Booster, Forest
 from fitframe.operators.features import Featurizer
+from fitframe.operators.reshape import stack
+from fitframe.runtime.session import concurrently
 from fitframe.runtime.training import TrainingSet
 from fitframe.sources import model_json
 
@@ -83,3 +86,16 @@ class Learned(Model, _JsonState):
         if has_classes:
             return with_likeliest_class(dataset, class_probabilities(model, features))
         return dataset.withColumn("prediction", predicted_value(model, features))
+
+
+def out_of_fold(estimator: Estimator, df: DataFrame, folds: int) -> DataFrame:
+    """Transform the rows of each ``fold`` with any MLlib estimator, or chain of stages, fitted on the other folds.
+
+    The preparation is refitted too, so nothing leaks from a fold into its own predictions. Group a metric by ``fold``
+    to cross-validate, or fit a second model on the result to stack.
+    """
+
+    def predict(fold: int) -> DataFrame:
+        return estimator.fit(df.where(df["fold"] != fold)).transform(df.where(df["fold"] == fold))
+
+    return stack(concurrently(df.sparkSession, *[partial(predict, fold) for fold in range(folds)]))

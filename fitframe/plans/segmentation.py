@@ -193,7 +193,7 @@ def _principal_axes(data: TrainingSet) -> PrincipalAxes:
 def _kmeans_segments(store: Store, rows: DataFrame, key: str, k: int) -> DataFrame:
     with TrainingSet(rows, key) as data:
         fits = _kmeans_sweep(data)
-        final, axes = data.fit(refine(data, FINAL_KMEANS, fits[k].model)), _principal_axes(data)
+        final, axes = data.fit(refine(data, FINAL_KMEANS, {k: fits[k].model}))[k], _principal_axes(data)
     store.write("elbow_curve", _elbow_table(store.spark, data, fits))
     return _assign(store, rows, key, final, axes)
 

@@ -8,13 +8,16 @@ from pyspark.sql.types import StructType
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Read CSV files. A wrong header or an unreadable value is an error.
 
-    Without ``schema`` the types are inferred, which costs a further scan.
+    Without ``schema`` the types are inferred, which costs a further scan. Allowing ``line_breaks`` within quoted
+    fields means that each file is read by a single task.
     """
     options = {"mode": "FAILFAST", "enforceSchema": False, "positiveInf": "inf", "negativeInf": "-inf", **_DIALECT}
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, **options)
+    return spark.read.csv(path, schema=schema, inferSchema=schema is None, multiLine=line_breaks, **options)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -109,12 +109,12 @@ class Store:
         version = self._new_version(name, tag)
         write_csv(df, version)
         self._finish(version, df.schema)
-        return read_csv(self.spark, version, df.schema)
+        return read_csv(self.spark, version, df.schema, line_breaks=True)
 
     def read_export(self, name: str, tag: str = "*") -> DataFrame:
         """Read the latest finished CSV export with the schema it was written from."""
         version = self.latest(name, tag)
-        return read_csv(self.spark, version, self._schema(version))
+        return read_csv(self.spark, version, self._schema(version), line_breaks=True)
 
     def save(self, name: str, model: Any, tag: str | None = None) -> Any:
         """Store a model or settings as JSON and return them."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from fitframe.catalog import job
 from fitframe.functions.columns import all_finite
 from fitframe.models.scoring import class_probabilities, with_likeliest_class
 from fitframe.plans.digits import IMAGE_SCHEMA, image_defect, linear_classifier
+from fitframe.runtime.session import shared_folder
 from fitframe.sources.store import Store
 from fitframe.sources.tables import stream_table
 from fitframe.streaming.sinks import AppendTable, UpsertTable, run_until_current
@@ -26,7 +29,7 @@ def stream_digit_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Label arriving digit images with the stored linear classifier, each exactly once, and quarantine unsound ones."""
-    store = Store.for_job(spark, "stream_digit_scoring", data_dir, output_dir)
+    store = _open_store(spark, "stream_digit_scoring", output_dir)
     images = stream_table(spark, data_dir, "digit_images", IMAGE_SCHEMA, files_per_batch)
     images = images.withColumn("status", image_defect())
     probabilities = class_probabilities(linear_classifier(spark, data_dir), "pixels")
@@ -45,7 +48,7 @@ def stream_forecast_refit(
 
     The state is a handful of running moments per participant, so no window is ever read again.
     """
-    store = Store.for_job(spark, "stream_forecast_refit", data_dir, output_dir)
+    store = _open_store(spark, "stream_forecast_refit", output_dir)
     x, y = "bg_0_00", "bg_plus_1_00"
     windows = stream_table(spark, data_dir, "glucose_windows", WINDOW_SCHEMA, files_per_batch).where(all_finite([x, y]))
     is_determined = (F.count("*") >= MIN_WINDOWS) & (F.min(x) < F.max(x))
@@ -71,7 +74,7 @@ def stream_sensor_stats(
     A reading counts once however late or often it arrives. That rules out a watermark, so the state keeps every
     ``reading_id``, spread by id over the executors' state stores.
     """
-    store = Store.for_job(spark, "stream_sensor_stats", data_dir, output_dir)
+    store = _open_store(spark, "stream_sensor_stats", output_dir)
     readings = stream_table(spark, data_dir, "machine_readings", READING_SCHEMA, files_per_batch)
     timed = readings.where("read_at is not null").select("reading_id", "machine_id", "read_at", "temperature", "failed")
     days = timed.dropDuplicates(["reading_id"]).groupBy("machine_id", F.to_date("read_at").alias("reading_date")).agg(
@@ -85,3 +88,9 @@ def stream_sensor_stats(
     quarantine = AppendTable(store, "quarantine", readings.where("read_at is null"))
     run_until_current(store, statistics=statistics.writer(), quarantine=quarantine.writer())
     return statistics.read()
+
+
+def _open_store(spark: SparkSession, name: str, output_dir: str | None) -> Store:
+    """Without ``output_dir`` there is nothing to resume, so the job starts afresh in the shared folder."""
+    root = output_dir or f"{shared_folder(spark)}/streams/{uuid.uuid4().hex}"
+    return Store(spark, f"{root}/{name}")

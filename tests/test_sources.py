@@ -48,10 +48,10 @@ def test_fingerprint_follows_the_named_inputs_only(spark, tmp_path):
 
 
 def test_exports_keep_awkward_text_and_every_bit_of_a_double(spark, tmp_path):
-    rows = [(' a, "b" \\ ', 0.1 + 0.2), ("é", None), (None, 1e-300)]
+    rows = [(' a, "b" \\ ', 0.1 + 0.2), ("two\nlines", None), (None, 1e-300)]
     store = Store(spark, str(tmp_path))
     assert store.export("rows", small_frame(spark, rows, "`bg+1:00` string, x double")).collect() == rows
-    assert read_csv(spark, store.latest("rows")).dtypes == [("bg+1:00", "string"), ("x", "double")]
+    assert read_csv(spark, store.latest("rows"), line_breaks=True).dtypes == [("bg+1:00", "string"), ("x", "double")]
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         read_csv(spark, store.latest("rows"), "other string, x double").collect()
 

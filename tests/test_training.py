@@ -17,7 +17,7 @@ from fitframe.models.linear import CollinearityError, Regression
 from fitframe.models.logistic import Logistic
 from fitframe.models.moments import Moments
 from fitframe.models.perceptron import Perceptron
-from fitframe.models.stages import Learn, Prepare
+from fitframe.models.stages import Learn, Prepare, out_of_fold
 from fitframe.models.trees.binned import BinnedSet
 from fitframe.models.trees.ensembles import AdaBoost, Booster, Forest
 from fitframe.models.trees.growth import MAX_MODEL_LEAVES, TreeShape
@@ -223,3 +223,10 @@ def test_stages_mix_with_mllib_and_reload(table, tmp_path):
     theirs = Pipeline(stages=[prepare, builtin]).fit(rows).transform(rows)
     theirs = fetch(theirs.select("id", vector_to_array("probability").alias("probabilities")), "id")
     assert_allclose(np.stack(ours.probabilities), np.stack(theirs.probabilities), atol=1e-5)
+
+
+def test_out_of_fold_rows_are_prepared_by_the_other_folds_alone(table):
+    prepared = out_of_fold(Prepare(scaled=["amount"]), table, folds=3)
+    result = fetch(prepared.select("id", "fold", vector_to_array("features")[0].alias("scaled")), "id")
+    for own in (result.fold == fold for fold in range(3)):
+        assert_allclose(result.scaled[own], (AMOUNT[own] - AMOUNT[~own].mean()) / AMOUNT[~own].std())
