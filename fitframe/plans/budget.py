@@ -47,11 +47,12 @@ class Budget:
         """Lower the epochs of mini-batch training."""
         return replace(settings, epochs=min(settings.epochs, self.epochs))
 
-    def condense_descent(self, settings: Perceptron) -> Perceptron:
-        """Lower the steps of a full-batch descent, and raise its rate so that they go about as far."""
-        steps = min(settings.epochs, self.descent_steps)
-        return replace(settings, epochs=steps, rate=settings.rate * (settings.epochs / steps))
+    def shorten_descent(self, settings: Perceptron, rate: float) -> Perceptron:
+        """Lower the steps of a full-batch descent, which then runs at the higher ``rate``."""
+        if settings.epochs <= self.descent_steps:
+            return settings
+        return replace(settings, epochs=self.descent_steps, rate=rate)
 
 
 FULL = Budget()
-QUICK = Budget(trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, descent_steps=50, epochs=8)
+QUICK = Budget(trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, descent_steps=50, epochs=10)
