@@ -92,7 +92,7 @@ def _at_leaf(tree: Tree, leaf_sql: Callable[[int, Node], str]) -> Column:
             return leaf_sql(number, node)
         return f"if(x[{node.feature}] <= {double_sql(node.threshold)}, {sql(2 * number)}, {sql(2 * number + 1)})"
 
-    return F.expr(sql(1) if tree else "1")
+    return F.expr(sql(1) if tree else "null")
 
 
 def _leaf_number(tree: Tree) -> Column:
@@ -116,14 +116,19 @@ class _Rows:
 
     def grow(self, gradient: Column, hessian: Column, merit: Column, depth: int) -> Tree:
         """Grow one tree whose thresholds are, for now, the largest value that goes left."""
-        tree: Tree = {}
+        terms = self._rows.select("x", gradient.alias("g"), hessian.alias("h"))
+        root = Node(*terms.agg(F.sum("g"), F.sum("h"), F.count("*")).first())
+        tree: Tree = {1: root} if root.n else {}
         for level in range(depth):
-            terms = self._rows.select("x", _leaf_number(tree).alias("node"), gradient.alias("g"), hessian.alias("h"))
-            for number, g, h, n, best in self._best_cuts(terms.where(F.col("node") >= 2**level), merit).collect():
-                tree[number] = Node(g, h, n, *((best.feature, best.value) if best else ()))
-                if best:
-                    tree[2 * number] = Node(best.left_g, best.left_h, best.left_n)
-                    tree[2 * number + 1] = Node(g - best.left_g, h - best.left_h, n - best.left_n)
+            newest = {number: node for number, node in tree.items() if number >= 2**level}
+            if not newest:
+                break
+            routed = terms.withColumn("node", _leaf_number(tree)).where(F.col("node") >= 2**level)
+            for number, cut in self._best_cuts(routed, newest, merit).collect():
+                node = tree[number]
+                node.feature, node.threshold = cut.feature, cut.value
+                tree[2 * number] = Node(cut.left_g, cut.left_h, cut.left_n)
+                tree[2 * number + 1] = Node(node.g - cut.left_g, node.h - cut.left_h, node.n - cut.left_n)
         return tree
 
     def centre_thresholds(self, trees: Sequence[Tree]) -> None:
@@ -141,21 +146,20 @@ class _Rows:
             for node, next_value in zip(inner, routed.agg(*next_values).first()):
                 node.threshold = (node.threshold + next_value) / 2
 
-    def _best_cuts(self, terms: DataFrame, merit: Column) -> DataFrame:
-        """Return each node's sums and the cut of greatest merit, which is null if no cut has any."""
-        cells = terms.select("node", "g", "h", F.posexplode("x").alias("feature", "value"))
+    def _best_cuts(self, routed: DataFrame, nodes: Tree, merit: Column) -> DataFrame:
+        """Return the cut of greatest merit for each of the nodes in which some cut has any."""
+        cells = routed.select("node", "g", "h", F.posexplode("x").alias("feature", "value"))
         per_value = cells.groupBy("node", "feature", "value").agg(
             F.sum("g").alias("own_g"), F.sum("h").alias("own_h"), F.count("*").alias("own_n")
         )
         below = {f"below_{name}": f"own_{name}" for name in _SUMS}
-        running = with_running_totals(per_value, below, ["value"], ["node", "feature"], self._most_values)
-        per_node = terms.groupBy("node").agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.count("*").alias("n"))
-        # The broadcast side has one row per node of the level.
+        sums = ", ".join(f"{n}, struct({double_sql(s.g)} g, {double_sql(s.h)} h, {s.n}L n)" for n, s in nodes.items())
         cuts = (
-            running.join(F.broadcast(per_node), "node")
+            with_running_totals(per_value, below, ["value"], ["node", "feature"], self._most_values)
+            .withColumns({name: F.expr(f"map({sums})[node].{name}") for name in _SUMS})
             .withColumns({f"left_{name}": F.col(f"below_{name}") + F.col(f"own_{name}") for name in _SUMS})
             .withColumns({f"right_{name}": F.col(name) - F.col(f"left_{name}") for name in _SUMS})
-            .withColumn("rank", -F.when(F.col("right_n") > 0, merit))
+            .withColumn("rank", -merit)
+            .where("right_n > 0 and rank is not null")
         )
-        candidate = F.when(F.isnotnull("rank"), F.struct("rank", "feature", "value", "left_g", "left_h", "left_n"))
-        return cuts.groupBy("node", *_SUMS).agg(F.min(candidate))
+        return cuts.groupBy("node").agg(F.min(F.struct("rank", "feature", "value", "left_g", "left_h", "left_n")))

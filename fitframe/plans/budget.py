@@ -55,4 +55,6 @@ class Budget:
 
 
 FULL = Budget()
-QUICK = Budget(trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, descent_steps=50, epochs=10)
+QUICK = Budget(
+    trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, descent_steps=50, epochs=10
+)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
+from fitframe.operators import ordering
 from fitframe.plans import glucose_forecast, loan_models, tree_studies
 from fitframe.plans.budget import Budget
 from fitframe.plans.datasets import MACHINE_FEATURES
@@ -47,7 +48,8 @@ def assert_same_rules(result, nodes):
     assert_allclose(result[["threshold", "n_readings"]], [(threshold, len(rows)) for _, _, threshold, rows in nodes])
 
 
-def test_gini_tree_equals_brute_force(spark, data_dir):
+def test_gini_tree_equals_brute_force_also_with_more_values_than_fit_a_window(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 100)
     readings = complete_readings(data_dir)
     x, y = readings[MACHINE_FEATURES].to_numpy(float), readings.failed.to_numpy()
 
