@@ -110,6 +110,8 @@ def grow(
         # A node whose own draw of features offered no split at all draws again.
         redrawing = splits["node"][np.isinf(splits["gain"]) & (len(features) > 1)]
         splits = _within_leaf_limit(shape, splits[splits["gain"] > shape.min_gain], open_nodes, owners)
+        if not splits.size:
+            break
 
         parents = open_nodes[splits["node"]]
         child_sums = np.stack([splits["left"], splits["total"] - splits["left"]], axis=1).reshape(-1, 3)

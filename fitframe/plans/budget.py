@@ -36,7 +36,7 @@ class Budget:
         return replace(settings, trees=min(settings.trees, trees), shape=shape)
 
     def condense_trees[Settings: (Forest, Booster, AdaBoost)](self, settings: Settings) -> Settings:
-        """Like ``limit_trees``, but raise a booster's rate so that its fewer trees go about as far."""
+        """Like ``limit_trees``, but raise a booster's rate, up to ``MAX_RAISED_RATE``, to make up for fewer trees."""
         limited = self.limit_trees(settings)
         if not isinstance(settings, Booster):
             return limited

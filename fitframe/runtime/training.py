@@ -29,8 +29,9 @@ Model = TypeVar("Model")
 Name = TypeVar("Name", bound=Hashable)
 Learner = Generator[Request, dict[int, Any], Model]
 
-VALUES_PER_PARTITION = 16_000_000
+VALUES_PER_PARTITION = 8_000_000
 MIN_TASK_ROWS = 500
+_BLOCK_ROWS, _BLOCK_BYTES = 10_000, 4 << 20
 _UPDATES_PER_CHECKPOINT = 8
 
 
@@ -86,7 +87,7 @@ class TrainingSet:
         n_values = self.n_rows * (self.n_features + len(named))
         self.partitions = side_by_side * math.ceil(n_values / VALUES_PER_PARTITION / side_by_side)
         ordered = rows.repartition(self.partitions, "row_id").sortWithinPartitions("row_id")
-        self._blocks = checkpoint(map_batches(ordered, _pack_batches, "block binary")).persist()
+        self._blocks = checkpoint(map_batches(ordered, _pack_batches, "block binary"))
         self._superseded: list[DataFrame] = []
         self._updates = 0
 
@@ -112,6 +113,8 @@ class TrainingSet:
 
     def train(self, learners: Mapping[Name, Learner[Model]]) -> dict[Name, Model]:
         """Run the learners to their end and return their models."""
+        if not self._blocks.is_cached:
+            self._blocks.persist()
         models: dict[Name, Model] = {}
         answers = dict.fromkeys(learners)
         while True:
@@ -139,10 +142,23 @@ class TrainingSet:
 
 
 def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-    for block in blocks:
+    for block in _evenly_sized(blocks):
         yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
+def _evenly_sized(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Cut and join blocks so that they are long enough to vectorize, but never a large object for the JVM."""
+    rest: Block = {}
+    for block in blocks:
+        rest = {name: np.concatenate([rest[name], values]) for name, values in block.items()} if rest else block
+        size = min(_BLOCK_BYTES // sum(values[:1].nbytes for values in block.values()) + 1, _BLOCK_ROWS)
+        while len(rest["row_id"]) > size:
+            yield {name: values[:size] for name, values in rest.items()}
+            rest = {name: values[size:] for name, values in rest.items()}
+    if rest:
+        yield rest
+
+
 def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
     return (pickle.loads(packed.as_buffer()) for packed in batch["block"])
 

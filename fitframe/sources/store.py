@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -79,10 +79,17 @@ class Store:
             raise FileNotFoundError(f"no finished version of {self.folder}/{name}")
         return versions[-1]
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> DataFrame:
-        """Write a Parquet table and return it as stored."""
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        tag: str | None = None,
+        options: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
+        """Write a Parquet table, with any further writer ``options``, and return it as stored."""
         version = self._new_version(name, tag)
-        df.write.partitionBy(*partition_by).parquet(version)
+        df.write.options(**options or {}).partitionBy(*partition_by).parquet(version)
         self._finish(version, df.schema)
         return self._read_parquet(version, df.schema)
 

@@ -72,7 +72,7 @@ def stream_sensor_stats(
     """Keep daily temperature statistics and failure shares per machine current, and quarantine untimed readings.
 
     A reading counts once however late or often it arrives. That rules out a watermark, so the state keeps every
-    ``reading_id``, spread by id over the executors' state stores.
+    ``reading_id``, spread by id over the executors' state stores; ``build_session`` keeps those on disk, in RocksDB.
     """
     store = _open_store(spark, "stream_sensor_stats", output_dir)
     readings = stream_table(spark, data_dir, "machine_readings", READING_SCHEMA, files_per_batch)
