@@ -6,6 +6,7 @@ candidates and folds of a search take their steps in the same scans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -67,31 +68,44 @@ class Logistic:
         (sizes,) = yield from total(partial(_class_sizes, self.n_classes, held_out), self.n_classes)
         row_weights = self.c * weights_of_classes(sizes, self.class_weight)
         is_weight = np.tile(np.arange(shape[1]) < data.n_features, shape[0]).astype(float)
-        l1, l2 = is_weight * (self.penalty == "l1"), is_weight * (self.penalty == "l2")
-
-        point, step, best, promised = np.zeros(size), np.zeros(size), np.inf, 0.0
-        for _ in range(_MAX_SCANS):
-            trial = point + step
-            sums = partial(_newton_sums, self._model(trial.reshape(shape)), shape[0], row_weights, held_out)
-            loss, gradient, hessian = yield from total(sums, size**2)
-            objective = loss + l1 @ np.abs(trial) + l2 @ trial**2 / 2
-            if objective > best - _SUFFICIENT_DECREASE * promised:
-                step, promised = step / 2, promised / 2
-            else:
-                point, best, gradient = trial, objective, gradient + l2 * trial
-                # Adding the same number to every class changes nothing, so the Hessian needs a trace of damping.
-                curvature = hessian + np.diag(l2 + _DAMPING * max(hessian.diagonal().max(), 1.0))
-                step = minimize_sparse_quadratic(curvature, curvature @ point - gradient, l1, point) - point
-                promised = l1 @ (np.abs(point) - np.abs(point + step)) - gradient @ step
-            if promised <= _RELATIVE_TOLERANCE * (1 + best):
-                return self._model((point + step).reshape(shape))
-        raise RuntimeError(f"{self} did not converge within {_MAX_SCANS} scans")
+
+        def loss_at(point: np.ndarray) -> Learner[tuple]:
+            model = self._model(point.reshape(shape))
+            return total(partial(_newton_sums, model, shape[0], row_weights, held_out), size**2)
+
+        optimum = yield from _minimize(loss_at, is_weight * (self.penalty == "l1"), is_weight * (self.penalty == "l2"))
+        return self._model(optimum.reshape(shape))
 
     def _model(self, parameters: np.ndarray) -> LogisticModel:
         padded = np.vstack([np.zeros((self.n_classes - len(parameters), parameters.shape[1])), parameters])
         return LogisticModel(padded[:, :-1], padded[:, -1])
 
 
+def _minimize(loss_at: Callable[[np.ndarray], Learner[tuple]], l1: np.ndarray, l2: np.ndarray) -> Learner[np.ndarray]:
+    """Minimize a loss, given with its gradient and Hessian, plus a penalty per parameter.
+
+    Each step goes to the minimum of the quadratic model, and is halved until it delivers some of what that promised.
+    """
+    point, step = np.zeros(len(l1)), np.zeros(len(l1))
+    least, promised = np.inf, 0.0
+    for _ in range(_MAX_SCANS):
+        trial = point + step
+        loss, gradient, hessian = yield from loss_at(trial)
+        objective = loss + l1 @ np.abs(trial) + l2 @ trial**2 / 2
+        if objective > least - _SUFFICIENT_DECREASE * promised:
+            step, promised = step / 2, promised / 2
+        else:
+            point, least = trial, objective
+            slope = gradient + l2 * point
+            # Adding the same number to every class changes nothing, so the Hessian needs a trace of damping.
+            curvature = hessian + np.diag(l2 + _DAMPING * max(hessian.diagonal().max(), 1.0))
+            step = minimize_sparse_quadratic(curvature, curvature @ point - slope, l1, point) - point
+            promised = l1 @ (np.abs(point) - np.abs(point + step)) - slope @ step
+        if promised <= _RELATIVE_TOLERANCE * (1 + least):
+            return point + step
+    raise RuntimeError(f"Newton's method did not converge within {_MAX_SCANS} scans")
+
+
 def _class_sizes(n_classes: int, held_out: int | None, block: Block) -> tuple[np.ndarray]:
     labels = block["label"][fitting_rows(block, held_out)]
     if not np.isin(labels, np.arange(n_classes)).all():

@@ -1,7 +1,8 @@
 """Single trees, bagging, random forests, AdaBoost and gradient boosting, for regression and for 0/1 labels.
 
-Every draw is a hash of the row's key, and gradients lie on a binary grid on which their sums are exact. The fitted
-trees therefore do not depend on the number of executors, the partitioning or retried tasks.
+Every draw is a hash of the row's key, and gradients lie on a binary grid on which sums over up to half a billion rows
+are exact. The fitted trees then do not depend on the number of executors or on the partitioning. Beyond that the sums
+are still taken in a fixed order, so a rerun gives the same trees.
 """
 
 from __future__ import annotations
@@ -275,7 +276,9 @@ class _Objective:
         return row_uniform(block["row_id"], self.booster.seed, _VALIDATION_SALT) < VALIDATION_SHARE
 
 
-def _vote_terms(votes: Callable[[Block], np.ndarray], log_mean_weight: float, held_out: int | None, block: Block):
+def _vote_terms(
+    votes: Callable[[Block], np.ndarray], log_mean_weight: float, held_out: int | None, block: Block
+) -> tuple:
     """Weight each row by how badly the vote so far misses it, scaled so that the weights average 1."""
     signs = 2.0 * block["label"] - 1
     weights = _on_grid(np.exp(np.minimum(-signs * votes(block) / 2 - log_mean_weight, 100)), 1.0)

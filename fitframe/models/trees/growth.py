@@ -97,11 +97,12 @@ def grow(
         draw_features: gives the features to try for so many nodes: a row per node, or one row for them all.
     """
     trees, sums = Trees.leaves(np.zeros(n_trees)), np.zeros((n_trees, 3))
-    owners, open_nodes = np.arange(n_trees), trees.roots
+    tree_of_node, open_nodes = np.arange(n_trees), trees.roots
     while trees.depth < shape.depth and open_nodes.size:
         features = draw_features(len(open_nodes))
         layout = _Layout(shape, len(open_nodes), features.shape[1], data.bin_counts[features].max(axis=0))
         histograms = partial(_histograms, layout, trees, open_nodes, features, row_terms())
+        # Per slot, a partition touches no more cells than there are, nor more than it has rows.
         touched = min(layout.n_nodes * data.bin_counts[features].mean(), n_trees * data.n_rows / data.partitions)
         choose = layout.best_shared_split if shape.symmetric else layout.best_splits
         by_shard = yield Request(histograms, int(_BYTES_PER_CELL * touched * layout.n_slots), merge_tallies, choose)
@@ -109,7 +110,7 @@ def grow(
         sums[open_nodes[splits["node"]]] = splits["total"]
         # A node whose own draw of features offered no split at all draws again.
         redrawing = splits["node"][np.isinf(splits["gain"]) & (len(features) > 1)]
-        splits = _within_leaf_limit(shape, splits[splits["gain"] > shape.min_gain], open_nodes, owners)
+        splits = _within_leaf_limit(shape, splits[splits["gain"] > shape.min_gain], open_nodes, tree_of_node)
         if not splits.size:
             break
 
@@ -117,7 +118,8 @@ def grow(
         child_sums = np.stack([splits["left"], splits["total"] - splits["left"]], axis=1).reshape(-1, 3)
         children = len(sums) + np.arange(len(child_sums))
         trees = trees.split(parents, features[splits["node"] % len(features), splits["slot"]], splits["bin"])
-        sums, owners = np.concatenate([sums, child_sums]), np.append(owners, owners[parents].repeat(2))
+        sums = np.concatenate([sums, child_sums])
+        tree_of_node = np.append(tree_of_node, tree_of_node[parents].repeat(2))
         divisible = shape.symmetric | (child_sums[:, COUNT] >= max(shape.min_split, 2 * shape.min_leaf))
         open_nodes = np.concatenate([open_nodes[redrawing], children[divisible]])
     return replace(trees, value=shape.value(sums.T)), sums
@@ -224,6 +226,7 @@ def _histograms(
         counts = copies[owners, rows].astype(float)
         terms = [*(values * counts for values in terms), counts]
 
+    # A level is sharded either by node or by slot, so one of the two shard numbers is always 0.
     for node_shard, members in _groups(nodes // layout.shard_nodes):
         for slot_shard, first_slot in enumerate(range(0, layout.n_slots, layout.shard_slots)):
             tried = features[:, first_slot : first_slot + layout.shard_slots]

@@ -6,6 +6,7 @@ models that are not finished.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,37 +104,40 @@ def loan_blend_submission(
 ) -> DataFrame:
     """Run all stages, from raw applications to a CSV export of the mean probability of the three tuned boosters."""
     features = LoanFeatures(spark, data_dir, output_dir)
-    models = concurrently(spark, *[partial(_stored_model, name, features, budget) for name in BLENDED])
+    models = _stored_models(BLENDED, features, budget)
     members = {f"p_{name}": predicted_value(model) for name, model in zip(BLENDED, models)}
     blended = features.table.withColumns(members).withColumn("probability", sum(map(F.col, members)) / len(members))
     return _publish("blend", blended, features.store.child("blend"))
 
 
 def _submission(name: str, features: LoanFeatures, budget: Budget) -> DataFrame:
-    scored = features.table.withColumn("probability", predicted_value(_stored_model(name, features, budget)))
-    return _publish(name, scored, features.store.child(name))
+    (model,) = _stored_models([name], features, budget)
+    return _publish(name, features.table.withColumn("probability", predicted_value(model)), features.store.child(name))
 
 
-def _stored_model(name: str, features: LoanFeatures, budget: Budget) -> TreeEnsemble:
-    """Load a family's model, or tune it by the mean ROC AUC over class-balanced train folds and store it."""
-    family, store = FAMILIES[name], features.store.child(name)
+def _stored_models(names: Sequence[str], features: LoanFeatures, budget: Budget) -> list[TreeEnsemble]:
+    """Load the families' models. Those not stored yet are first tuned side by side, on the same train folds."""
+    stores = {name: features.store.child(name) for name in names}
+    tags = {name: fingerprint(features.tag, FAMILIES[name], budget) for name in names}
 
-    def tune() -> dict:
+    def tune_and_store(name: str, train: DataFrame) -> None:
+        with BinnedSet(train, "id", label="loan_status", fold="fold") as data:
+            tuned = FAMILIES[name].tune(data, budget, partial(_fold_auc, train), FOLDS)
+        stores[name].write("trials", tuned.trial_table(train.sparkSession))
+        settings = {"budget": budget, "best_trial": tuned.trials[tuned.best]}
+        stores[name].save("model", settings | {"preparation": features.featurizer, "model": tuned.model}, tags[name])
+
+    if unfinished := [name for name in names if not stores[name].versions("model", tags[name])]:
         train = features.table.where("split = 'train'")
         train = checkpoint(with_balanced_folds(train, "id", FOLDS, FOLD_SEED, ["loan_status"]))
+        concurrently(train.sparkSession, *[partial(tune_and_store, name, train) for name in unfinished])
+    return [stores[name].load("model", tags[name])["model"] for name in names]
 
-        def fold_auc(fitted: list[Fitted]) -> DataFrame:
-            outputs = held_out_predictions(train, fitted, ["fold", "loan_status"])
-            scores = binary_auc(outputs, F.col("loan_status") == 1, F.col("output")[0], ["candidate", "fold"])
-            return scores.withColumnRenamed("auc", "score")
-
-        with BinnedSet(train, "id", label="loan_status", fold="fold") as data:
-            tuned = family.tune(data, budget, fold_auc, FOLDS)
-        store.write("trials", tuned.trial_table(store.spark))
-        best = tuned.trials[tuned.best]
-        return {"budget": budget, "best_trial": best, "preparation": features.featurizer, "model": tuned.model}
 
-    return store.load_or_fit("model", fingerprint(features.tag, family, budget), tune)["model"]
+def _fold_auc(train: DataFrame, fitted: list[Fitted]) -> DataFrame:
+    outputs = held_out_predictions(train, fitted, ["fold", "loan_status"])
+    scores = binary_auc(outputs, F.col("loan_status") == 1, F.col("output")[0], ["candidate", "fold"])
+    return scores.withColumnRenamed("auc", "score")
 
 
 def _publish(name: str, scored: DataFrame, store: Store) -> DataFrame:

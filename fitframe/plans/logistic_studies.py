@@ -164,15 +164,16 @@ def _fold_accuracy(train: DataFrame, fitted: list[Fitted], label: str) -> DataFr
 
 def _macro_f1_by_side(train: DataFrame, fitted: list[Fitted]) -> DataFrame:
     """Summarize each flower candidate's macro F1 on the rows its fold models were fitted on, and on the others."""
-    models = [model for candidate in fitted for model in candidate.by_fold]
-    number, left_out = F.col("candidate"), F.col("candidate") % FOLDS
-    outputs = predictions(train, models, ["fold", "label"]).select(
-        F.floor(number / FOLDS).cast("int").alias("candidate"),
+    fold_models = [model for candidate in fitted for model in candidate.by_fold]
+    outputs = predictions(train, fold_models, ["fold", "label"]).withColumnRenamed("candidate", "model")
+    left_out = F.col("model") % FOLDS
+    predicted = outputs.select(
+        F.floor(F.col("model") / FOLDS).cast("int").alias("candidate"),
+        left_out.alias("left_out"),
         F.when(F.col("fold") == left_out, "held_out").otherwise("train").alias("side"),
-        left_out.alias("fold"),
         "label",
         argmax("output").alias("prediction"),
     )
-    by_fold = metrics.classification_scores(outputs, "label", "prediction", ["candidate", "side", "fold"])
-    parameters = {name: F.lit([p[name] for p in FLOWER_GRID])[number] for name in FLOWER_GRID[0]}
+    by_fold = metrics.classification_scores(predicted, "label", "prediction", ["candidate", "side", "left_out"])
+    parameters = {name: F.lit([point[name] for point in FLOWER_GRID])[F.col("candidate")] for name in FLOWER_GRID[0]}
     return metrics.summarize_folds(by_fold, ["macro_f1"], ["candidate", "side"]).withColumns(parameters)
