@@ -44,6 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
     results = Store(spark, f"{options['output_dir']}/results")
     results.write(options["job"], function(spark, **arguments)).show(10)
+    if "budget" in arguments:
+        print(f"ran within {arguments['budget']}")
     print(f"stored in {results.latest(options['job'])}")
 
 

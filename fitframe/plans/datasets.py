@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fitframe.functions.columns import all_finite
 from fitframe.operators.reshape import is_complete
@@ -14,10 +13,21 @@ from fitframe.sources.tables import has_table, read_table
 SEED = 42
 FOLD_SEED = "fold"
 
-LOAN_SCHEMA = """
-    id bigint, age int, income bigint, home string, years_employed double, intent string, grade string, amount int,
-    interest_rate double, income_share double, prior_default string, history_years int, loan_status int
-"""
+LOAN_TYPES = {
+    "id": "bigint",
+    "age": "int",
+    "income": "bigint",
+    "home": "string",
+    "years_employed": "double",
+    "intent": "string",
+    "grade": "string",
+    "amount": "int",
+    "interest_rate": "double",
+    "income_share": "double",
+    "prior_default": "string",
+    "history_years": "int",
+    "loan_status": "int",
+}
 LOAN_NUMBERS = ["age", "income", "years_employed", "amount", "interest_rate", "income_share", "history_years"]
 LOAN_CATEGORIES = ["home", "intent", "grade", "prior_default"]
 FLOWER_MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -48,7 +58,7 @@ def loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return all loan applications: the table, or else ``train.csv`` and ``test.csv``."""
     if has_table(spark, data_dir, "loan_applications"):
         return read_table(spark, data_dir, "loan_applications")
-    return read_train_and_test(spark, data_dir, StructType.fromDDL(LOAN_SCHEMA), "loan_status")
+    return read_train_and_test(spark, data_dir, LOAN_TYPES, "loan_status")
 
 
 def labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:

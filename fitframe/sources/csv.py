@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fitframe.functions.columns import quote
+from fitframe.sources.tables import require_columns
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -25,8 +30,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(path, **_DIALECT)
 
 
-def read_train_and_test(spark: SparkSession, folder: str, schema: StructType, target: str) -> DataFrame:
-    """Read ``train.csv`` and ``test.csv`` as one table. The test file lacks ``target``, which is null for its rows."""
-    unlabelled = StructType([field for field in schema if field.name != target])
-    train = read_csv(spark, f"{folder}/train.csv", schema)
-    return train.unionByName(read_csv(spark, f"{folder}/test.csv", unlabelled), allowMissingColumns=True)
+def read_train_and_test(
+    spark: SparkSession, folder: str, types: Mapping[str, str], target: str, spellings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read ``train.csv`` and ``test.csv`` as one table with the declared columns, in whatever order they have them.
+
+    The test file need not have ``target``, which is null for its rows. ``spellings`` maps header names to the
+    declared names where they differ.
+    """
+
+    def read(name: str, wanted: Mapping[str, str]) -> DataFrame:
+        header = spark.read.csv(f"{folder}/{name}", **_DIALECT).columns
+        names = [(spellings or {}).get(field, field) for field in header]
+        schema = ", ".join(f"{quote(field)} {wanted.get(column, 'string')}" for field, column in zip(header, names))
+        rows = read_csv(spark, f"{folder}/{name}", schema).toDF(*names)
+        require_columns(rows, wanted)
+        return rows.selectExpr(*map(quote, wanted))
+
+    features = {name: data_type for name, data_type in types.items() if name != target}
+    return read("train.csv", types).unionByName(read("test.csv", features), allowMissingColumns=True)

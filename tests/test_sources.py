@@ -15,7 +15,7 @@ from fitframe.operators.corpus import Corpus, Vocabulary
 from fitframe.plans import glucose_features, text
 from fitframe.runtime.frames import small_frame
 from fitframe.sources import model_json
-from fitframe.sources.csv import read_csv
+from fitframe.sources.csv import read_csv, read_train_and_test
 from fitframe.sources.store import Store, input_fingerprint
 from fitframe.sources.tensors import load_tensors
 from tests.support import fetch, load
@@ -56,6 +56,15 @@ def test_exports_keep_awkward_text_and_every_bit_of_a_double(spark, tmp_path):
         read_csv(spark, store.latest("rows"), "other string, x double").collect()
 
 
+def test_train_and_test_files_are_matched_by_header_name(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("y,note,x-1\n1,a,2.5\n")
+    (tmp_path / "test.csv").write_text("x-1\n4\n")
+    rows = read_train_and_test(spark, str(tmp_path), {"x": "double", "y": "int"}, "y", {"x-1": "x"})
+    assert rows.collect() == [(2.5, 1), (4.0, None)]
+    with pytest.raises(ValueError, match="note is absent"):
+        read_train_and_test(spark, str(tmp_path), {"note": "string", "y": "int"}, "y")
+
+
 def test_only_this_librarys_models_can_be_loaded():
     with pytest.raises(ValueError, match="not a model"):
         model_json.loads('{"$class": "pathlib.Path"}')
