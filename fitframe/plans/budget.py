@@ -1,7 +1,7 @@
 """How much of a study's stated effort a run spends.
 
 The jobs state their full settings: hundreds of trials, thousands of trees, hundreds of epochs. Every tree level and
-every gradient step is a scan of the training rows, so a full run takes hours on any data. A budget lowers the
+every gradient step is a scan of the training rows, so a full search is long even on little data. A budget lowers the
 effort, never the rows, and each job stores the settings it actually used.
 """
 

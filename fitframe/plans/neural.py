@@ -28,7 +28,7 @@ BASIC_CLASSIFIER = Perceptron(hidden=(5,), epochs=1000, rate=0.1)
 BASIC_REGRESSOR = Perceptron(hidden=(10,), epochs=2000, rate=0.005)
 BATCHED_CLASSIFIER = Perceptron((5,), epochs=200, initialization="xavier", batches=10, dropout=0.1, decay=0.05)
 BATCHED_REGRESSOR = Perceptron((10,), epochs=50, initialization="he", batches=10, dropout=0.05, decay=0.3)
-# The rates of a shortened descent: about half of those at which it starts to oscillate.
+# The rates of a shortened descent: well below those at which it starts to oscillate.
 SHORT_CLASSIFIER_RATE, SHORT_REGRESSOR_RATE = 1.5, 0.3
 # These networks are so small that a task spends less time on this many rows than on starting.
 MIN_TASK_ROWS = 20_000
