@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from fitframe.runtime.session import ship_library
 
+SLICE_BYTES = 3 << 20
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Return a numeric column as a vector, or a column of equally long arrays as a matrix. Nulls become NaN."""
@@ -48,6 +50,32 @@ def batch_udf(function: Callable[..., np.ndarray], return_type: str) -> Callable
     return arrow_udf(lambda *columns: to_arrow(function(*map(to_numpy, columns))), return_type)
 
 
+def sliced_udf(
+    start: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
+    """Return a vectorized UDF of one column whose values may be large.
+
+    Each task calls ``start`` once, and applies the function that it returns to slices of about ``slice_bytes``.
+    """
+    ship_library(SparkSession.active())
+
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = _in_worker(start)
+        for batch in batches:
+            yield from map(function, slices(batch, slice_bytes))
+
+    return F.arrow_udf(by_slice, return_type)
+
+
+def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
+    """Cut rows, in order and without copying, into slices of at most ``max_bytes`` or of a single row."""
+    if len(rows) > 1 and rows.nbytes > max_bytes:
+        yield from slices(rows[: len(rows) // 2], max_bytes)
+        yield from slices(rows[len(rows) // 2 :], max_bytes)
+    elif len(rows):
+        yield rows
+
+
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

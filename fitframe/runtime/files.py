@@ -17,6 +17,12 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """Return the absolute location, with the scheme of the file system that Spark finds it on."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Say whether a file or folder exists."""
     system, path = _resolve(spark, location)
