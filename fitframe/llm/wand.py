@@ -13,6 +13,7 @@ and equal documents tie in whatever shards they lie.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -77,9 +78,20 @@ class PostingLists:
         start, end = 0, _FIRST_WINDOW
         while start < len(self._ids):
             pivots = start + np.flatnonzero(from_short[start:end] >= best.threshold - list_bound)
-            pivots = pivots[from_short[pivots] + block_bounds[pivots // BLOCK] >= best.threshold]
-            if len(pivots):
-                from_long = self._by_document.take(pivots[:, None] * len(self._list_max) + rows).sum(axis=1)
-                best.offer(from_short[pivots] + from_long, self._ids[pivots])
-                self.scored += len(pivots)
+            bounds = from_short[pivots] + block_bounds[pivots // BLOCK]
+            for survivors in _promising_first(pivots, bounds, best):
+                from_long = self._by_document.take(survivors[:, None] * len(self._list_max) + rows).sum(axis=1)
+                best.offer(from_short[survivors] + from_long, self._ids[survivors])
+                self.scored += len(survivors)
             start, end = end, end * _WINDOW_GROWTH
+
+
+def _promising_first(pivots: np.ndarray, bounds: np.ndarray, best: Best) -> Iterator[np.ndarray]:
+    """Yield the pivots whose bound reaches the threshold. Of many, the highest go first, to raise it for the rest."""
+    reaching = np.flatnonzero(bounds >= best.threshold)
+    if len(reaching) > _FIRST_WINDOW:
+        leaders, reaching = np.split(reaching[np.argpartition(-bounds[reaching], _FIRST_WINDOW)], [_FIRST_WINDOW])
+        yield pivots[leaders]
+        reaching = reaching[bounds[reaching] >= best.threshold]
+    if len(reaching):
+        yield pivots[reaching]
