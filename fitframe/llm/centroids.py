@@ -24,7 +24,7 @@ def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
     """Return ``count`` centroids, at most one per point, that are each nearest to about equally many points.
 
     The points are halved again and again along their main direction. K-means then refines the result, with a
-    surcharge on clusters that have grown too large.
+    surcharge that builds up on clusters for as long as they are too large.
     """
     centroids, surcharge = np.array(list(_bisect(points, min(count, len(points))))), 0.0
     for _ in range(_REFINEMENTS):
@@ -34,7 +34,8 @@ def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
         sizes, sums = np.bincount(nearest, minlength=len(centroids)), np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
         centroids = np.divide(sums, sizes[:, None], out=centroids, where=sizes[:, None] > 0)
-        surcharge = _SIZE_PENALTY * _lengths(points - centroids[nearest]).mean() * sizes / sizes.mean()
+        spreads = np.bincount(nearest, _lengths(points - centroids[nearest]), len(sizes)) / sizes.clip(1)
+        surcharge += _SIZE_PENALTY * spreads * (sizes / sizes.mean() - 1)
     return centroids
 
 
@@ -69,15 +70,21 @@ class CentroidGraph:
             found += [row[keep][:replicas] for row, keep in zip(nodes, chosen)]
         return found
 
-    def within_ratio(self, points: np.ndarray, ratio: float, beam: int = 2 * _BEAM) -> list[np.ndarray]:
-        """Return the centroids within ``ratio`` times each point's least distance, however many they are."""
-        found = []
+    def within_ratio(
+        self, points: np.ndarray, ratio: float, shares: np.ndarray | None = None, beam: int = 2 * _BEAM
+    ) -> list[np.ndarray]:
+        """Return the centroids within ``ratio`` times each point's least distance, however many they are.
+
+        With ``shares``, one per centroid, the next nearest follow until the shares add up to 1.
+        """
+        found, shares = [], np.ones(len(self.centroids)) if shares is None else shares
         for chunk in _chunks(points, self._cells_per_point(beam)):
             nodes, distances = self._beam_search(chunk, beam)
-            found += [row[keep] for row, keep in zip(nodes, distances / ratio <= distances[:, :1])]
+            wanted = (distances / ratio <= distances[:, :1]) | (shares[nodes].cumsum(axis=1) - shares[nodes] < 1)
+            found += [row[keep] for row, keep in zip(nodes, wanted)]
         crowded = [number for number, nodes in enumerate(found) if len(nodes) == beam < len(self.centroids)]
         if crowded:
-            for number, nodes in zip(crowded, self.within_ratio(points[crowded], ratio, 4 * beam)):
+            for number, nodes in zip(crowded, self.within_ratio(points[crowded], ratio, shares, 4 * beam)):
                 found[number] = nodes
         return found
 

@@ -25,7 +25,7 @@ from fitframe.functions.columns import col, is_finite
 from fitframe.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from fitframe.llm.ragged import offsets_of, owners, pack, unpack
 from fitframe.runtime.arrow import map_batches, sliced_udf, slices
-from fitframe.runtime.frames import checkpoint
+from fitframe.runtime.frames import checkpoint, collect_at_most
 
 _HITS = "query_id long, id long, score double"
 _ROUNDING = 1e-12
@@ -77,12 +77,13 @@ class Sphere:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The centroid graph, and all rows as ``(id, vector, lists)``."""
+    """The centroid graph, all rows as ``(id, vector, lists)``, and for how many keys each list is the nearest."""
 
     settings: IndexSettings
     sphere: Sphere
     graph: CentroidGraph
     rows: DataFrame
+    own_rows: np.ndarray
 
     @classmethod
     def build(
@@ -100,7 +101,9 @@ class VectorIndex:
         sample = np.unique(sample, axis=0) if count else np.zeros((1, sphere.dimensions + 1))
         graph = CentroidGraph.build(_unit(balanced_centroids(sample, lists)))
         stored_in = _lists_udf(lambda v: graph.closure(sphere.rows(v), settings.boundary_ratio, settings.replicas))
-        return cls(settings, sphere, graph, checkpoint(rows.withColumn("lists", stored_in)))
+        rows = checkpoint(rows.withColumn("lists", stored_in))
+        own = dict(collect_at_most(rows.groupBy(F.col("lists")[0]).agg(F.count_distinct("id")), lists, "lists"))
+        return cls(settings, sphere, graph, rows, np.array([own.get(n, 0) for n in range(len(graph.centroids))]))
 
     def calibrate(
         self,
@@ -140,10 +143,11 @@ class VectorIndex:
         """Return ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest rows found per query.
 
         A query never finds a row of its own key. The score is the inner product of the original vectors in double
-        precision, and ties go to the smaller key. Repeated rows count once, as queries and as results.
+        precision, and ties go to the smaller key. Repeated rows count once, as queries and as results. A query whose
+        lists are too short for ``k`` results visits further ones.
         """
-        graph, sphere = self.graph, self.sphere
-        visits = _lists_udf(lambda vectors: graph.within_ratio(sphere.queries(vectors), ratio))
+        graph, sphere, shares = self.graph, self.sphere, self.own_rows / (k + 1)
+        visits = _lists_udf(lambda vectors: graph.within_ratio(sphere.queries(vectors), ratio, shares))
         asking = checkpoint(_usable(queries, key, vector).withColumn("lists", visits))
         hits = map_batches(self._page_pairs(asking), partial(_search_pages, sphere.dimensions, k), _HITS)
         return _best(hits, k).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
