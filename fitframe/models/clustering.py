@@ -1,27 +1,33 @@
 """k-means and Gaussian mixtures on standardized features, for a whole sweep of cluster counts and restarts at once.
 
-Each restart is seeded in its own task from its own small sample. All fits then iterate over all rows together, one
-scan per Lloyd or EM step, and each leaves the scans once it has converged.
+Seeding follows k-means|| (Bahmani and others 2012). A few scans draw landmarks from all rows, preferring rows far from
+the landmarks so far, so that even a single distant row gets one. All rows are then summed into the cell of their
+nearest landmark, and each restart settles on those sums in its own task. Finally all fits iterate over all rows
+together, one scan per Lloyd or EM step, and each leaves the scans once it has converged.
 
 Both methods are linear in a few *terms* of a row: 1, its features and, for a mixture, their products. A task expands
-its rows once, after which scoring them and summing them per cluster are two matrix products for each fit.
+its rows once, after which scoring them and summing them per cluster are two matrix products for each fit. The
+summed terms of a cell act as one row of that weight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
+from pyspark.sql import Column
 
-from fitframe.functions.arrays import affine_rows
+from fitframe.functions.arrays import affine, affine_rows, argmax
+from fitframe.functions.columns import col
 from fitframe.models.numerics import softmax
+from fitframe.runtime.arrow import batch_udf
 from fitframe.runtime.partials import Block, Request, add_up
 from fitframe.runtime.training import Learner, Name, TrainingSet, row_uniform, total
 
 ADDED_VARIANCE = 1e-6
-_SEED_ROWS = 2048
+_LANDMARK_ROUNDS, _LANDMARKS_PER_ROUND = 5, 128
 _PRODUCTS_PER_STEP = 1 << 19
 
 
@@ -35,6 +41,10 @@ class Centres:
         """Return the nearest centre of each row."""
         return affine_rows(-2 * self.means, (self.means**2).sum(axis=1), x).argmin(axis=1).astype(np.int32)
 
+    def label(self, features: Column | str = "features") -> Column:
+        """Return ``predict`` as an expression. A small model stays in the JVM."""
+        return argmax(affine(features, 2 * self.means, -(self.means**2).sum(axis=1)))
+
     def reordered(self, order: Sequence[int]) -> Centres:
         """Return the same model with its clusters in this order."""
         return Centres(self.means[order])
@@ -82,6 +92,10 @@ class Mixture:
         labels = [(self._log_density @ self.terms(rows)).argmax(axis=0) for rows in _steps(x)]
         return np.concatenate(labels).astype(np.int32)
 
+    def label(self, features: Column | str = "features") -> Column:
+        """Return ``predict`` as a column."""
+        return batch_udf(self.predict, "int")(col(features))
+
     def reordered(self, order: Sequence[int]) -> Mixture:
         """Return the same model with its components in this order."""
         return Mixture(self.weights[order], self.means[order], self.covariances[order])
@@ -94,8 +108,8 @@ class Mixture:
 
     def statistics(self, terms: np.ndarray) -> tuple[float, np.ndarray]:
         """Return the rows' negated log-likelihood, and each component's share of the sum of the terms."""
-        shares, log_densities = softmax(self._log_density @ terms, axis=0)
-        return -log_densities.sum(), shares @ terms.T
+        shares, log_densities = softmax(self._log_density @ terms / terms[0], axis=0)
+        return -log_densities @ terms[0], shares @ terms.T
 
     def refitted(self, sums: np.ndarray) -> Mixture:
         """Take the maximization step of EM."""
@@ -134,17 +148,21 @@ class KMeans:
     tolerance: float = 1e-4
     seed: int = 42
 
-    def initial(self, sample: np.ndarray, k: int, random: np.random.Generator) -> Centres:
-        """Choose centres by greedy k-means++ (Arthur and Vassilvitskii 2007)."""
-        centres = [sample[random.integers(len(sample))]]
-        distances = ((sample - centres[0]) ** 2).sum(axis=1)
-        for _ in range(1, k):
-            draws = random.random(2 + int(np.log(k))) * distances.sum()
-            candidates = sample[np.searchsorted(distances.cumsum(), draws).clip(max=len(sample) - 1)]
-            outcomes = np.minimum(distances, ((sample - candidates[:, None]) ** 2).sum(axis=2))
+    terms = staticmethod(Centres.terms)
+
+    def initial(self, cells: _Cells, k: int, random: np.random.Generator) -> Centres:
+        """Choose among the means of the cells by greedy k-means++ (Arthur and Vassilvitskii 2007)."""
+
+        def draw(odds: np.ndarray, count: int) -> np.ndarray:
+            return cells.means[np.searchsorted(odds.cumsum(), random.random(count) * odds.sum()).clip(0, len(odds) - 1)]
+
+        centres, costs = [], np.inf
+        for _ in range(k):
+            candidates = draw(costs, 2 + int(np.log(k))) if centres else draw(cells.sizes, 1)
+            outcomes = np.minimum(costs, cells.sizes * ((cells.means - candidates[:, None]) ** 2).sum(axis=2))
             best = outcomes.sum(axis=1).argmin()
             centres.append(candidates[best])
-            distances = outcomes[best]
+            costs = outcomes[best]
         return Centres(np.array(centres))
 
     def settled(self, previous: float, loss: float, n_rows: int) -> bool:
@@ -161,10 +179,13 @@ class GaussianMixture:
     tolerance: float = 1e-3
     seed: int = 42
 
-    def initial(self, sample: np.ndarray, k: int, random: np.random.Generator) -> Mixture:
+    terms = staticmethod(Mixture.terms)
+
+    def initial(self, cells: _Cells, k: int, random: np.random.Generator) -> Mixture:
         """Start from the clusters of k-means."""
-        members = np.eye(k)[_settle_on_sample(KMeans(), sample, k, random).predict(sample)]
-        return Mixture.from_sums((Mixture.terms(sample) @ members).T, sample.shape[1])
+        as_points = replace(cells, terms=Centres.terms(cells.means) * cells.sizes)
+        members = np.eye(k)[_settle_on_cells(KMeans(), as_points, k, random).predict(cells.means)]
+        return Mixture.from_sums((cells.terms @ members).T, cells.means.shape[1])
 
     def settled(self, previous: float, loss: float, n_rows: int) -> bool:
         """Say whether the last step was small enough to stop."""
@@ -176,8 +197,11 @@ Method = KMeans | GaussianMixture
 
 def sweep(data: TrainingSet, method: Method, counts: Sequence[int]) -> dict[int, ClusterFit]:
     """Return the best fit of ``method.starts`` starts for each number of clusters."""
-    samples = partial(_draw_samples, method, _SEED_ROWS / data.n_rows)
-    (seeds,) = data.aggregate([Request(samples, merge=_concatenate, finish=partial(_seed_start, method, counts))])
+    landmarks = np.zeros((0, data.n_features))
+    for _ in range(_LANDMARK_ROUNDS):
+        landmarks = data.fit(with_distant_rows(landmarks, max(_LANDMARKS_PER_ROUND, 2 * max(counts)), method.seed))
+    seed_start = partial(_seed_start, method, counts, data.n_features)
+    (seeds,) = data.aggregate([Request(partial(_cell_sums, method, landmarks), finish=seed_start)])
     fits = data.fit(refine(data, method, {(k, start): seeds[start][k] for k in counts for start in seeds}))
     return {k: min((fits[k, start] for start in seeds), key=lambda fit: fit.loss) for k in counts}
 
@@ -199,6 +223,23 @@ def refine(data: TrainingSet, method: Method, models: Mapping[Name, Clusters]) -
     return fits
 
 
+def with_distant_rows(points: np.ndarray, count: int, seed: int) -> Learner[np.ndarray]:
+    """Add up to ``count`` rows to the points, drawn with odds in proportion to their squared distance from them."""
+
+    def first(parts: list[tuple]) -> tuple:
+        waits, rows = map(np.concatenate, zip(*parts))
+        earliest = np.argsort(waits, kind="stable")[:count]
+        return waits[earliest], rows[earliest]
+
+    def race(block: Block) -> list[tuple]:
+        x = block["features"]
+        odds = (_offsets_to(points, x).min(axis=1) + np.vecdot(x, x)).clip(1e-30) if len(points) else 1.0
+        return [(0, first([(-np.log1p(-row_uniform(block["row_id"], seed, len(points))) / odds, x)]))]
+
+    drawn = yield Request(race, 8 * count * (points.shape[1] + 1), first)
+    return np.vstack([points, drawn[0][1]])
+
+
 def mixture_parameters(k: int, n_features: int) -> int:
     """Return the number of free parameters of ``k`` full-covariance Gaussians."""
     return k * (n_features + n_features * (n_features + 1) // 2 + 1) - 1
@@ -220,29 +261,42 @@ def _block_statistics(models: Sequence[Clusters], block: Block) -> tuple:
     return add_up([of_rows(x) for x in _steps(block["features"])])
 
 
-def _draw_samples(method: Method, share: float, block: Block) -> Iterator[tuple[int, tuple]]:
-    for start in range(method.starts):
-        drawn = row_uniform(block["row_id"], method.seed, start) < share
-        yield start, (block["row_id"][drawn], block["features"][drawn])
+@dataclass(frozen=True)
+class _Cells:
+    """All rows, summed by their nearest landmark: a column of terms, the number of rows and the mean of each cell."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+
 
+def _offsets_to(points: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Return each row's squared distance to each point, less the row's own squared length."""
+    return np.vecdot(points, points) - x @ (2 * points.T)
+
+
+def _cell_sums(method: Method, landmarks: np.ndarray, block: Block) -> list[tuple[int, tuple]]:
+    """Return the sums of the terms by nearest landmark, once for the task of each start."""
+
+    def of_rows(x: np.ndarray) -> tuple:
+        nearest = _offsets_to(landmarks, x).argmin(axis=1)
+        return (np.array([np.bincount(nearest, term, len(landmarks)) for term in method.terms(x)]),)
 
-def _concatenate(parts: list[tuple]) -> tuple:
-    return tuple(map(np.concatenate, zip(*parts)))
+    return list(enumerate([add_up([of_rows(x) for x in _steps(block["features"])])] * method.starts))
 
 
-def _seed_start(method: Method, counts: Sequence[int], start: int, drawn: tuple) -> dict[int, Clusters]:
-    row_ids, sample = drawn
-    sample = sample[row_ids.argsort()]
-    return {k: _settle_on_sample(method, sample, k, np.random.default_rng([method.seed, start, k])) for k in counts}
+def _seed_start(method: Method, counts: Sequence[int], n_features: int, start: int, sums: tuple) -> dict[int, Clusters]:
+    terms = sums[0][:, sums[0][0] > 0]
+    cells = _Cells(terms, terms[0], (terms[1 : 1 + n_features] / terms[0]).T)
+    return {k: _settle_on_cells(method, cells, k, np.random.default_rng([method.seed, start, k])) for k in counts}
 
 
-def _settle_on_sample(method: Method, sample: np.ndarray, k: int, random: np.random.Generator) -> Clusters:
-    """Iterate on the sample first (Bradley and Fayyad 1998); it saves many of the scans over all rows."""
-    model, previous = method.initial(sample, k, random), np.inf
-    terms = model.terms(sample)
+def _settle_on_cells(method: Method, cells: _Cells, k: int, random: np.random.Generator) -> Clusters:
+    """Iterate on the cells first; it saves many of the scans over all rows."""
+    model, previous = method.initial(cells, k, random), np.inf
     for _ in range(method.max_iterations):
-        loss, sums = model.statistics(terms)
-        if method.settled(previous, loss, len(sample)):
+        loss, sums = model.statistics(cells.terms)
+        if method.settled(previous, loss, cells.sizes.sum()):
             break
         model, previous = model.refitted(sums), loss
     return model

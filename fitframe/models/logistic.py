@@ -12,8 +12,9 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import Column
 
-from fitframe.functions.arrays import affine_rows
+from fitframe.functions.arrays import affine, affine_rows, sigmoid
 from fitframe.models.numerics import softmax
 from fitframe.models.sparse_quadratic import minimize_sparse_quadratic
 from fitframe.operators.features import weights_of_classes
@@ -38,6 +39,10 @@ class LogisticModel:
         """Return the class probabilities of a block of rows."""
         return softmax(affine_rows(self.weights, self.intercepts, x))[0]
 
+    def positive_probability(self, features: Column | str = "features") -> Column:
+        """Return a binary model's probability of class 1 as an expression. A small model stays in the JVM."""
+        return sigmoid(affine(features, np.diff(self.weights, axis=0), np.diff(self.intercepts))[0])
+
 
 @dataclass(frozen=True)
 class Logistic:

@@ -7,8 +7,9 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
 
-from fitframe.functions.arrays import affine_rows
+from fitframe.functions.arrays import activate, affine, affine_rows
 from fitframe.models.numerics import logistic, softmax
 from fitframe.runtime.partials import Block
 from fitframe.runtime.training import Learner, TrainingSet, fitting_rows, row_uniform, total
@@ -47,6 +48,12 @@ class Network:
         scores = affine_rows(self.weights[-1], self.biases[-1], x)
         return softmax(scores)[0] if self.classifier else scores[:, 0]
 
+    def with_scores(self, df: DataFrame, features: Column | str) -> DataFrame:
+        """Add the outputs of the last layer, before any softmax, as ``scores``. Small layers stay in the JVM."""
+        for weights, bias in zip(self.weights[:-1], self.biases):
+            df, features = df.withColumn("scores", activate(affine(features, weights, bias), self.activation)), "scores"
+        return df.withColumn("scores", affine(features, self.weights[-1], self.biases[-1]))
+
     def loss_and_gradient(self, x: np.ndarray, y: np.ndarray, masks: list) -> tuple[float, np.ndarray]:
         """Return the summed loss (cross-entropy, or half the squared error) and its gradient as one flat vector.
 

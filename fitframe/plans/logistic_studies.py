@@ -129,7 +129,7 @@ def machine_code_logistic(spark: SparkSession, data_dir: str, output_dir: str |
     train, fitted = _cross_validate(_train(rows), "reading_id", "failed", [Logistic()], FOLDS)
     store.save("model", {"preparation": featurizer, "model": fitted[0].model})
 
-    scored = rows.withColumn("probability", class_probabilities(fitted[0].model)[1]).drop("features")
+    scored = rows.withColumn("probability", fitted[0].model.positive_probability()).drop("features")
     scored = checkpoint(scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
     test = scored.where("split = 'test'")
     store.write_all(

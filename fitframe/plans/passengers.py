@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fitframe.catalog import job
 from fitframe.functions.columns import all_finite, assemble, at_most
 from fitframe.models.logistic import Logistic, LogisticModel
-from fitframe.models.scoring import class_probabilities
 from fitframe.operators.features import Categories, Scaler
 from fitframe.operators.metrics import classification_scores, log_loss
 from fitframe.operators.profile import null_profile
@@ -57,7 +56,7 @@ def passenger_survival_submission(spark: SparkSession, data_dir: str, output_dir
     winner = min((index for index, c in enumerate(CANDIDATES) if c.penalty == "l2"), key=lambda index: losses[index][1])
     store.save("model", {"settings": CANDIDATES[winner], "features": features, "model": models[winner]})
 
-    scored = rows.withColumn("probability", class_probabilities(models[winner])[1]).select(
+    scored = rows.withColumn("probability", models[winner].positive_probability()).select(
         "passenger_id", "split", "survived", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction")
     )
     scored = store.write("predictions", scored)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,16 @@ from pyspark.sql import functions as F
 
 from fitframe.catalog import job
 from fitframe.functions.columns import all_finite, assemble, doubles, is_finite
-from fitframe.models.clustering import ClusterFit, GaussianMixture, KMeans, mixture_parameters, refine, sweep
+from fitframe.models.clustering import (
+    Centres,
+    ClusterFit,
+    GaussianMixture,
+    KMeans,
+    mixture_parameters,
+    refine,
+    sweep,
+    with_distant_rows,
+)
 from fitframe.models.pca import PrincipalAxes
 from fitframe.models.power import fit_power_transforms, power_transformed
 from fitframe.operators.features import Categories, Scaler
@@ -24,7 +32,6 @@ from fitframe.operators.metrics import with_gradient
 from fitframe.operators.profile import null_profile
 from fitframe.operators.reshape import column_at
 from fitframe.plans.datasets import CARD_NUMBERS, FLOWER_MEASURES, complete_cards
-from fitframe.runtime.arrow import batch_udf
 from fitframe.runtime.frames import checkpoint, small_frame
 from fitframe.runtime.training import TrainingSet
 from fitframe.sources.store import Store, fingerprint, input_fingerprint
@@ -206,17 +213,19 @@ def _mixture_segments(store: Store, rows: DataFrame, key: str, k: int, counts: S
 
 
 def _kmeans_sweep(data: TrainingSet) -> dict[int, ClusterFit]:
-    """Sweep k-means. Should all starts for some k lose to the fit for k - 1, that fit with a spare centre stands in."""
-    fits = sweep(data, KMeans(), SWEEP)
+    """Sweep k-means. Should all starts for some k lose to the fit for k - 1, that fit grows by a distant row."""
+    method = KMeans()
+    fits = sweep(data, method, SWEEP)
     for k in SWEEP[1:]:
         if fits[k].loss > fits[k - 1].loss:
-            fits[k] = replace(fits[k - 1], model=fits[k - 1].model.reordered([*range(k - 1), 0]))
+            grown = Centres(data.fit(with_distant_rows(fits[k - 1].model.means, 1, method.seed)))
+            fits |= data.fit(refine(data, method, {k: grown}))
     return fits
 
 
 def _assign(store: Store, rows: DataFrame, key: str, fit: ClusterFit, axes: PrincipalAxes) -> DataFrame:
     """Number the clusters by descending size, ties by lowest key, store the model so numbered, and label the rows."""
-    labelled = rows.withColumn("cluster", batch_udf(fit.model.predict, "int")(F.col("features")))
+    labelled = rows.withColumn("cluster", fit.model.label())
     counted = labelled.groupBy("cluster").agg(F.count("*").alias("size"), F.min(key).alias("first_key")).collect()
     sizes = {row.cluster: row.size for row in sorted(counted, key=lambda row: (-row.size, row.first_key))}
     order = [*sizes, *[cluster for cluster in range(len(fit.model.means)) if cluster not in sizes]]

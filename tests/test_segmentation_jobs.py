@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
@@ -17,9 +18,9 @@ def squared_distances(x, centres):
     return (x**2).sum(axis=1, keepdims=True) - 2 * x @ centres.T + (centres**2).sum(axis=1)
 
 
-def least_sum_of_squares(x, k):
+def least_sum_of_squares(x, k, starts=20):
     random, least = np.random.default_rng(0), np.inf
-    for _ in range(20):
+    for _ in range(starts):
         centres = x[random.integers(len(x), size=1)]
         while len(centres) < k:
             gaps = squared_distances(x, centres).min(axis=1).clip(0)
@@ -127,3 +128,24 @@ def test_each_column_gets_its_likeliest_power(spark, data_dir):
         assert abs(power - best_power(values)) < 2e-4
         expected = yeo_johnson(values, power)
         assert_allclose(result.transformed[name], (expected - expected.mean()) / expected.std(), atol=1e-8)
+
+
+def test_a_few_distant_rows_of_a_large_table_get_their_centres(spark, small, tmp_path):
+    cards = pd.concat([load(small, "card_accounts")] * 20, ignore_index=True)
+    cards["cust_id"] = cards.index.astype(str)
+    for row, name in enumerate(["balance", "cash_advance", "credit_limit", "payments", "minimum_payments"]):
+        cards.loc[1000 * row, name] = 1e8
+    cards.to_parquet(tmp_path / "card_accounts.parquet")
+    x, result = standardize(cards, cards, CARD_NUMBERS), fetch(segmentation.elbow_curve(spark, str(tmp_path)), "k")
+    assert all(result.wcss[k] <= 1.2 * least_sum_of_squares(x, k, starts=3) for k in result.index)
+
+
+def test_one_mismeasured_flower_among_many_is_not_overlooked(spark, small, tmp_path):
+    flowers = pd.concat([load(small, "flowers").dropna()] * 20, ignore_index=True)
+    flowers["row_id"] = flowers.index
+    flowers.loc[77, FLOWER_MEASURES[:2]] = 1e6
+    flowers.to_parquet(tmp_path / "flowers.parquet")
+    x = standardize(flowers, flowers, FLOWER_MEASURES)
+    labels = fetch(segmentation.flower_kmeans_restarts(spark, str(tmp_path)), "row_id").cluster
+    within = sum(x[labels == cluster].var(axis=0).sum() * (labels == cluster).sum() for cluster in range(3))
+    assert within <= 1.02 * least_sum_of_squares(x, 3, starts=5)
