@@ -108,6 +108,20 @@ class BoxTree:
             highs[inner] = np.maximum(highs[tree.left[inner]], highs[tree.left[inner] + 1])
         return cls(tree, lows, highs)
 
+    def inside(self, node: int, tree: Trees) -> BoxTree:
+        """Return the boxes into which another tree cuts the box of one node.
+
+        A point that lacks a coordinate goes left, so a left box is narrowed only where no point can lack it.
+        """
+        lows, highs = (np.tile(bounds[node], (len(tree.left), 1)) for bounds in (self.lows, self.highs))
+        for parent in np.flatnonzero(tree.left != np.arange(len(tree.left))):
+            left, axis, cut = tree.left[parent], tree.feature[parent], tree.threshold[parent]
+            lows[left : left + 2], highs[left : left + 2] = lows[parent], highs[parent]
+            lows[left + 1, axis] = np.nextafter(cut, np.inf)
+            if np.isfinite(lows[parent, axis]):
+                highs[left, axis] = cut
+        return BoxTree(tree, lows, highs)
+
     def other_cells_within(
         self, points: np.ndarray, reach: np.ndarray, metric: Metric
     ) -> Iterator[tuple[int, np.ndarray]]:

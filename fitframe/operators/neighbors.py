@@ -2,14 +2,15 @@
 
 Space is cut into cells. Each query is first searched in its own cell, which tells how far away its k-th neighbour
 can be at most, and then only in the other cells that lie within that reach. Copies never pile up: equal queries are
-searched once, equal candidates beyond the k lowest keys could never be chosen, and crowded cells are searched in
-slices.
+searched once, equal candidates beyond the k lowest keys could never be chosen, and many queries of one cell are
+searched in slices. The tree of cells that all tasks hold is bounded; cells that it leaves crowded are cut again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +30,7 @@ QUERIES_PER_TASK = 50_000
 _MIN_CELL_ROWS = 500
 _MIN_SAMPLE_ROWS = 2048
 _SAMPLE_ROWS_PER_CELL = 32
+_SUBCELLS_PER_SLICE = 2
 _LEAF_ROWS = 96
 _TASK = ("cell", "query_slice", "candidate_slice")
 
@@ -48,13 +50,20 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, metric: Metric, s
     useful = checkpoint(candidates.withColumn("_copy", copy).where(F.col("_copy") <= k).drop("_copy"))
     search, boxes = _Search(k, metric, slack), _partition_space(useful, metric)
     home = batch_udf(partial(cell_of, boxes.tree), "long")(F.col("point"))
-    cells = _Cells(useful.withColumn("cell", home), search)
-
-    points = queries.select("point").distinct()
-    at_home = checkpoint(search.best(cells.search(points.withColumns({"cell": home, "reach": F.lit(math.inf)}))))
+    placed = checkpoint(useful.withColumn("cell", home))
+    slices = _slices_per_cell(placed, CANDIDATES_PER_TASK)
+    finer = _SubCells(placed, slices, boxes, search)
+    if slices:
+        placed = checkpoint(finer.at_home(placed))
+        slices = _slices_per_cell(placed, CANDIDATES_PER_TASK)
+    cells = _Cells(placed, slices, boxes.tree.n_leaves + finer.count, search)
+
+    points = queries.select("point").distinct().withColumns({"cell": home, "reach": F.lit(math.inf)})
+    at_home = checkpoint(search.best(cells.search(finer.at_home(points))))
     reach = F.coalesce(F.get("neighbors", k - 1)["distance"], F.lit(math.inf))
     reaches = at_home.select("point", reach.alias("reach"))
     probes = map_batches(reaches, partial(search.probe, boxes), "point array<double>, reach double, cell long")
+    probes = finer.within_reach(probes, reaches.withColumn("cell", home))
     return search.best(cells.search(probes).unionByName(at_home))
 
 
@@ -121,13 +130,69 @@ class _Search:
         return rows[kept], columns[kept], distances[kept]
 
 
+class _SubCells:
+    """A tree of its own for each crowded cell. Tasks build these trees, and they travel as rows of a table."""
+
+    def __init__(self, candidates: DataFrame, slices: dict[int, int], boxes: BoxTree, search: _Search):
+        self.count, self._top, self._search = _SUBCELLS_PER_SLICE * sum(slices.values()), boxes.tree, search
+        if not slices:
+            return
+
+        def subdivide(sample: pa.Table) -> pa.Table:
+            cell, points = sample["cell"][0].as_py(), to_numpy(sample.sort_by("key")["point"])
+            tree = split_space(points, search.metric, math.ceil(len(points) / (_SUBCELLS_PER_SLICE * slices[cell])))
+            return pa.table({"cell": [cell], "boxes": [pickle.dumps(boxes.inside(cell, tree))]})
+
+        self._is_crowded = F.expr(f"cell in ({', '.join(map(str, slices))})")
+        drawn = F.pmod(F.xxhash64("key"), F.lit(CANDIDATES_PER_TASK)) < _SUBCELLS_PER_SLICE * _SAMPLE_ROWS_PER_CELL
+        samples = candidates.where(self._is_crowded & drawn).groupBy("cell")
+        self._trees = checkpoint(samples.applyInArrow(subdivide, "cell long, boxes binary"))
+
+    def at_home(self, df: DataFrame) -> DataFrame:
+        """Move each row of a crowded ``cell`` to the sub-cell of its ``point``."""
+
+        def own(rows: pa.Table, boxes: BoxTree) -> list[tuple[int, np.ndarray]]:
+            return list(_positions_by_value(cell_of(boxes.tree, to_numpy(rows["point"]))).items())
+
+        return self._route(df, own) if self.count else df
+
+    def within_reach(self, probes: DataFrame, homes: DataFrame) -> DataFrame:
+        """Send the probes of crowded cells, and the queries at home there, to the unsearched sub-cells in reach."""
+        top, search = self._top, self._search
+
+        def reached(rows: pa.Table, boxes: BoxTree) -> list[tuple[int, np.ndarray]]:
+            points, reach = to_numpy(rows["point"]), to_numpy(rows["reach"]) / (1 + search.slack)
+            visitors = np.flatnonzero(cell_of(top, points) != rows["cell"][0].as_py())
+            entered = _positions_by_value(cell_of(boxes.tree, points[visitors]))
+            others = boxes.other_cells_within(points, reach, search.metric)
+            return [*((leaf, visitors[positions]) for leaf, positions in entered.items()), *others]
+
+        return self._route(probes.unionByName(homes.where(self._is_crowded)), reached) if self.count else probes
+
+    def _route(self, df: DataFrame, visits: Callable[[pa.Table, BoxTree], list[tuple[int, np.ndarray]]]) -> DataFrame:
+        df, columns = checkpoint(df), df.columns
+
+        def send(rows: pa.Table, trees: pa.Table) -> pa.Table:
+            rows = rows.select(columns)
+            if not len(rows) or not len(trees):
+                return rows
+            found = [(0, np.zeros(0, int)), *visits(rows, pickle.loads(trees["boxes"][0].as_buffer()))]
+            leaves = np.concatenate([np.full(len(positions), leaf) for leaf, positions in found])
+            sent = rows.take(np.concatenate([positions for _, positions in found]))
+            return sent.set_column(columns.index("cell"), "cell", [leaves << 32 | rows["cell"][0].as_py()])
+
+        crowded = df.where(self._is_crowded)
+        salts = _slices_per_cell(crowded, CANDIDATES_PER_TASK)
+        rows = _sliced(crowded, "point", "_salt", salts, "_copy", {}).groupBy("cell", "_salt")
+        trees = _sliced(self._trees, "cell", "_copy", {}, "_salt", salts).groupBy("cell", "_salt")
+        return rows.cogroup(trees).applyInArrow(send, df.schema.simpleString()).union(df.where(~self._is_crowded))
+
+
 class _Cells:
     """The candidates by cell, ready to meet the queries that are sent to each cell."""
 
-    def __init__(self, candidates: DataFrame, search: _Search):
-        self._search = search
-        self._candidates = checkpoint(candidates)
-        self._slices = _slices_per_cell(self._candidates, CANDIDATES_PER_TASK)
+    def __init__(self, candidates: DataFrame, slices: dict[int, int], n_cells: int, search: _Search):
+        self._candidates, self._slices, self._n_cells, self._search = candidates, slices, n_cells, search
         neighbor = F.struct(F.lit(0.0).alias("distance"), *_neighbor_fields(candidates.columns))
         self._schema = candidates.select("point", F.array(neighbor).alias("neighbors")).schema.simpleString()
 
@@ -138,7 +203,7 @@ class _Cells:
         queries = _sliced(probes, "point", "query_slice", query_slices, "candidate_slice", self._slices)
         candidates = _sliced(self._candidates, "key", "candidate_slice", self._slices, "query_slice", query_slices)
         # The number of tasks is fixed, because adaptive coalescing goes by bytes and would serialize this heavy work.
-        n_groups = sum(count * self._slices.get(cell, 1) for cell, count in query_slices.items())
+        n_groups = self._n_cells + sum(query_slices.values()) + sum(self._slices.values())
         sides = [side.repartition(2 * n_groups + 1, *_TASK).groupBy(*_TASK) for side in (queries, candidates)]
         within_cell = self._search.within_cell
         return sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: within_cell(left, right), self._schema)
@@ -165,8 +230,9 @@ def _neighbor_fields(columns: list[str]) -> list[str]:
 
 
 def _slices_per_cell(df: DataFrame, rows_per_slice: int) -> dict[int, int]:
-    """Return into how many slices each cell must be cut. One count per cell is collected."""
-    return {cell: math.ceil(count / rows_per_slice) for cell, count in df.groupBy("cell").count().collect()}
+    """Return into how many slices each crowded cell must be cut. One count per such cell is collected."""
+    crowded = df.groupBy("cell").count().where(F.col("count") > rows_per_slice)
+    return {cell: math.ceil(count / rows_per_slice) for cell, count in crowded.collect()}
 
 
 def _sliced(
@@ -175,7 +241,7 @@ def _sliced(
     """Put each row into one slice of its own side, and repeat it for every slice of the other side."""
 
     def count(slices: dict[int, int]) -> Column:
-        crowded = ", ".join(f"{cell}L, {n_slices}" for cell, n_slices in slices.items() if n_slices > 1)
+        crowded = ", ".join(f"{cell}L, {n_slices}" for cell, n_slices in slices.items())
         return F.expr(f"coalesce(try_element_at(map({crowded}), cell), 1)") if crowded else F.lit(1)
 
     assigned = df.withColumn(own, F.pmod(F.xxhash64(identity, F.lit(own)), count(own_slices)).cast("int"))

@@ -43,6 +43,18 @@ def test_join_is_exact_even_when_cells_are_sliced(spark, points, monkeypatch, eu
     assert_allclose(result.distance, np.sort(distances, axis=1)[:, :4].ravel())
 
 
+def test_shuffled_rows_grow_about_linearly_beyond_the_limit_on_cells(spark, monkeypatch):
+    for name, limit in {"MAX_CELLS": 2, "CANDIDATES_PER_TASK": 400, "QUERIES_PER_TASK": 400}.items():
+        monkeypatch.setattr(neighbors, name, limit)
+    sliced, sides, shuffled = neighbors._sliced, [], []
+    monkeypatch.setattr(neighbors, "_sliced", lambda *arguments: sides.append(sliced(*arguments)) or sides[-1])
+    for n_rows in (2000, 8000):
+        table = as_table(spark, np.random.default_rng(4).random((n_rows, 2)))
+        neighbors.nearest(table, table, 3, Metric(2))
+        shuffled.append(sum(sides.pop().count() for _ in range(len(sides))))
+    assert shuffled[1] < 4.5 * shuffled[0]
+
+
 def test_slack_bounds_how_much_farther_a_neighbour_may_be(spark, points):
     result = fetch(similarity.nearest_others(as_table(spark, points), 4, slack=1.0), "key", "neighbor_rank")
     true = np.sort(np.delete(all_distances(points, False), 1, axis=0), axis=1)[:, :4].ravel()
