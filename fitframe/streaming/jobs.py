@@ -11,6 +11,7 @@ from fitframe.catalog import job
 from fitframe.functions.columns import all_finite
 from fitframe.models.scoring import class_probabilities, with_likeliest_class
 from fitframe.plans.digits import IMAGE_SCHEMA, image_defect, linear_classifier
+from fitframe.runtime.frames import checkpoint, collect_at_most
 from fitframe.runtime.session import shared_folder
 from fitframe.sources.store import Store
 from fitframe.sources.tables import stream_table
@@ -22,6 +23,7 @@ READING_SCHEMA = """
     voc int, rp int, ip int, temperature int, failed int
 """
 MIN_WINDOWS = 3
+MAX_DAYS_PER_BATCH = 100_000
 
 
 @job
@@ -71,22 +73,33 @@ def stream_sensor_stats(
 ) -> DataFrame:
     """Keep daily temperature statistics and failure shares per machine current, and quarantine untimed readings.
 
-    A reading counts once however late or often it arrives. That rules out a watermark, so the state keeps every
-    ``reading_id``, spread by id over the executors' state stores; ``build_session`` keeps those on disk, in RocksDB.
+    A reading counts once however late or often it arrives, which rules out a watermark. So the stream keeps no state.
+    Readings are appended to a table by day, and each batch recounts the distinct ones of the days and machines that
+    it touches. A batch that is replayed after a crash only adds more copies.
     """
-    store = _open_store(spark, "stream_sensor_stats", output_dir)
+    store, keys = _open_store(spark, "stream_sensor_stats", output_dir), ["machine_id", "reading_date"]
     readings = stream_table(spark, data_dir, "machine_readings", READING_SCHEMA, files_per_batch)
-    timed = readings.where("read_at is not null").select("reading_id", "machine_id", "read_at", "temperature", "failed")
-    days = timed.dropDuplicates(["reading_id"]).groupBy("machine_id", F.to_date("read_at").alias("reading_date")).agg(
+    timed = readings.where("read_at is not null").withColumn("reading_date", F.to_date("read_at"))
+    timed, by_day = timed.select("reading_id", *keys, "temperature", "failed"), f"{store.folder}/readings"
+    figures = [
         F.count("*").alias("n_readings"),
         F.count_if(F.isnull("temperature")).alias("n_missing"),
         F.avg("temperature").alias("mean_temperature"),
         F.stddev_samp("temperature").alias("std_temperature"),
         F.avg(F.when(F.col("failed").isin(0, 1), F.col("failed"))).alias("failure_share"),
-    )
-    statistics = UpsertTable(store, "statistics", days, ["machine_id", "reading_date"])
+    ]
+    statistics = UpsertTable(store, "statistics", timed.groupBy(*keys).agg(*figures), keys)
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch.withColumn("day", F.unix_date("reading_date")))
+        batch.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(by_day)
+        if days := collect_at_most(batch.select("day").distinct(), MAX_DAYS_PER_BATCH, "days in one batch"):
+            stored = spark.read.schema(timed.schema).parquet(*[f"{by_day}/day={day}" for (day,) in days])
+            touched = stored.join(batch.select(*keys).distinct(), keys, "semi").distinct()
+            statistics.upsert(touched.groupBy(*keys).agg(*figures), batch_id)
+
     quarantine = AppendTable(store, "quarantine", readings.where("read_at is null"))
-    run_until_current(store, statistics=statistics.writer(), quarantine=quarantine.writer())
+    run_until_current(store, statistics=timed.writeStream.foreachBatch(recount), quarantine=quarantine.writer())
     return statistics.read()
 
 
