@@ -15,6 +15,8 @@ from fitframe.functions.columns import all_finite, col
 from fitframe.operators.reshape import column_at
 from fitframe.runtime.arrow import batch_udf
 
+MAX_GRID_POINTS = 10**9
+
 
 class Predictor(Protocol):
     """A fitted model."""
@@ -44,14 +46,20 @@ def with_likeliest_class(df: DataFrame, probabilities: Column | str, classes: Se
     return scored.withColumns({"prediction": prediction, "probability": F.array_max("probabilities")})
 
 
-def grid_about(df: DataFrame, axes: Mapping[str, str], per_unit: int = 100, margin: float = 1.0) -> DataFrame:
+def grid_about(
+    df: DataFrame, axes: Mapping[str, str], per_unit: int = 100, margin: float = 1.0, max_points: int = MAX_GRID_POINTS
+) -> DataFrame:
     """Return a regular grid that reaches ``margin`` beyond the rows' range, on which to show what a model predicts.
 
-    ``axes`` maps the name of each 0-based index column to the numeric column along which it counts.
+    ``axes`` maps the name of each 0-based index column to the numeric column along which it counts. A grid of more
+    than ``max_points``, which a single mistyped value can cause, is an error; it is never trimmed.
     """
     names = list(axes.values())
     ranges = df.where(all_finite(names)).agg(*[F.struct(F.min(col(name)), F.max(col(name))) for name in names]).first()
     sizes = [0 if low is None else math.ceil(round(per_unit * (high - low + 2 * margin), 6)) for low, high in ranges]
+    if math.prod(sizes) > max_points:
+        extents = ", ".join(f"{name} from {low} to {high}" for name, (low, high) in zip(names, ranges))
+        raise ValueError(f"a grid over {extents} would have {math.prod(sizes)} points, more than {max_points}")
     indexes, values = {}, {}
     for axis, (index, name) in enumerate(axes.items()):
         indexes[index] = F.expr(f"int(id div {math.prod(sizes[axis + 1 :])} % {sizes[axis]})")

@@ -17,6 +17,8 @@ def minimize_sparse_quadratic(
     coordinate descent it is not slowed by correlated features, and unused variables are exactly 0.
     """
     x = start.astype(float)
+    if not len(x):
+        return x
     tolerance = 1e-9 * penalties.max(initial=0.0)
     optimal_on_face = False
     for _ in range(_MOVES_PER_VARIABLE * len(x)):
@@ -26,7 +28,7 @@ def minimize_sparse_quadratic(
             excess = np.where(active, -np.inf, np.abs(slope) - penalties)
             entering = excess.argmax()
             if excess[entering] <= tolerance:
-                break
+                return x
             active[entering], signs[entering] = True, -np.sign(slope[entering])
         goal = np.zeros_like(x)
         goal[active] = np.linalg.solve(curvature[np.ix_(active, active)], (pull - penalties * signs)[active])
@@ -38,4 +40,4 @@ def minimize_sparse_quadratic(
             reach = x[flipping] / (x[flipping] - goal[flipping])
             x += reach.min() * (goal - x)
             x[flipping[reach.argmin()]] = 0.0
-    return x
+    raise RuntimeError(f"no minimum was found within {_MOVES_PER_VARIABLE} moves per variable")

@@ -48,9 +48,14 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact ROC AUC of each numeric loan feature taken as a score, to show which separate the classes."""
+    """Give the exact ROC AUC of each numeric loan feature taken as a score, to show which separate the classes.
+
+    A feature without values in both classes still has its row, with a null ``auc``.
+    """
     cells = melt_numbers(labelled_loans(spark, data_dir), LOAN_NUMBERS, ["loan_status"]).where("value is not null")
-    scores = binary_auc(cells, F.col("loan_status") == 1, "value", ["position"])
+    features = spark.range(len(LOAN_NUMBERS), numPartitions=1).select(F.col("id").cast("int").alias("position"))
+    scores = features.join(binary_auc(cells, F.col("loan_status") == 1, "value", ["position"]), "position", "left")
+    scores = scores.fillna(0, ["n_positive", "n_negative"])
     return scores.select(column_at(LOAN_NUMBERS).alias("score_name"), "n_positive", "n_negative", "auc")
 
 
