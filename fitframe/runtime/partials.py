@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ MAX_COLLECTED_BYTES = 16 << 20
 MAX_FAN_IN = 64
 _MAX_PENDING = 8
 _BATCH_BYTES = 8 << 20
+_CLOSURE_BYTES = 1 << 20
 _SCHEMA = "request int, shard long, source int, payload binary"
 _ARROW_SCHEMA = pa.schema({"request": pa.int32(), "shard": pa.int64(), "source": pa.int32(), "payload": pa.binary()})
 
@@ -81,7 +82,10 @@ def aggregate(
     Partials are merged in partition order, so a rerun gives the same bits. They skip the shuffles only when the
     number of ``partitions`` and all sizes are known and small.
     """
-    records = map_batches(df, partial(_scan_partition, requests, read_blocks), _SCHEMA)
+    # Spark would broadcast a large closure too, but keep its file until the application ends.
+    pickled = cloudpickle.dumps(requests)
+    shipped = df.sparkSession.sparkContext.broadcast(pickled) if len(pickled) > _CLOSURE_BYTES else pickled
+    records = map_batches(df, partial(_scan_partition, shipped, read_blocks), _SCHEMA)
     # The merging tasks need no models, so they get the requests without the functions that hold them.
     mergers = [replace(request, partials=None) for request in requests]
     levels = _merge_levels(requests, partitions)
@@ -91,6 +95,8 @@ def aggregate(
         shuffled = records.repartition(min(cores, partitions or cores), *keys).sortWithinPartitions(*keys, "source")
         records = map_batches(shuffled, partial(_merge_partition, mergers, lanes), _SCHEMA)
     collected = _decode(records.toArrow().sort_by([(name, "ascending") for name in _ARROW_SCHEMA.names[:3]]))
+    if shipped is not pickled:
+        shipped.destroy()
     answers: list[dict[int, Any]] = [{} for _ in requests]
     for index, shard, _, value in collected if levels else _merge_sorted(mergers, 1, collected):
         answers[index][shard] = value
@@ -108,9 +114,10 @@ def _merge_levels(requests: Sequence[Request], partitions: int | None) -> list[i
 
 
 def _scan_partition(
-    requests: Sequence[Request], read_blocks: BlockReader, batches: Iterator[pa.RecordBatch]
+    shipped: bytes | Broadcast, read_blocks: BlockReader, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Answer one request after the other, so that only one's partials are in memory. A single one streams the rows."""
+    requests = pickle.loads(shipped if isinstance(shipped, bytes) else shipped.value)
     blocks = (block for batch in batches for block in read_blocks(batch))
     blocks, source = list(blocks) if len(requests) > 1 else blocks, TaskContext.get().partitionId()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import tempfile
 import threading
 import uuid
 import weakref
@@ -13,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from fitframe.runtime import files
@@ -50,7 +49,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then uses its own folder under ``spark.local.dir``, which Spark
+    removes when the session ends.
     """
     context = spark.sparkContext
     with _SETUP_LOCK:
@@ -58,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             if configured is None and not _is_local(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fitframe-"))
+            context.setCheckpointDir(configured or f"{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
