@@ -1,3 +1,3 @@
 """Learning from large tables on Apache Spark: profile, split, prepare, fit, tune, evaluate and export."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,23 +9,21 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
+from fitframe.models.trees.edges import ValueCounts
 from fitframe.models.trees.nodes import Trees
-from fitframe.models.trees.tally import Tally, merge_tallies, tally
 from fitframe.runtime.partials import Block, Request
-from fitframe.runtime.training import Learner, Model, Name, TrainingSet, row_uniform
+from fitframe.runtime.training import Learner, Model, Name, TrainingSet
 
 MAX_BINS = 256
-_QUANTILE_ROWS = 100_000
-_QUANTILE_SALT = 1 << 40
 _SCANS_PER_MARGIN_UPDATE = 16
 
 
 class BinnedSet(TrainingSet):
     """A ``TrainingSet`` whose blocks hold ``bins`` instead of ``features``.
 
-    A feature with at most ``max_bins`` distinct values gets a bin for each. The quantiles of the others come from
-    rows picked by a hash of their key, so the bins do not depend on partitioning or on the order of merging, as
-    those of a sketch would. Missing values share the lowest bin.
+    A feature with at most ``max_bins`` distinct values gets a bin for each. The bins of the others come from counts
+    over all rows, and do not depend on partitioning or on the order of merging, as those of a sketch would. Missing
+    values share the lowest bin.
     """
 
     def __init__(
@@ -34,8 +32,8 @@ class BinnedSet(TrainingSet):
         if not 2 <= max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}, not {max_bins}")
         super().__init__(df, key, features, **columns)
-        values = partial(_count_values, _QUANTILE_ROWS / self.n_rows)
-        (edges,) = self.aggregate([Request(values, merge=merge_tallies, finish=partial(_quantile_edges, max_bins))])
+        request = Request(_count_values, merge=ValueCounts.merge, finish=lambda _, counts: counts.edges(max_bins))
+        (edges,) = self.aggregate([request])
         self.bin_counts = np.array([len(edges[feature]) + 1 for feature in range(self.n_features)])
         self.edges = np.full((self.n_features, self.bin_counts.max()), np.inf)
         for feature, own in edges.items():
@@ -90,12 +88,13 @@ class Margins:
         pairs = zip(self.trees, self.weights if weights is None else weights)
         return Trees.concatenate([tree.scaled(weight) for tree, weight in pairs if weight])
 
-    def function(self) -> Callable[[Block], np.ndarray]:
-        """Return what a task calls to get the current sum for a block."""
+    def function(self, weights: np.ndarray | None = None) -> Callable[[Block], np.ndarray]:
+        """Return what a task calls to get a block's current sum, or the sum under some earlier ``weights``."""
+        weights = self.weights if weights is None else weights
         if self._stored_weights is None:
-            return partial(_add_trees, None, self.weighted_trees())
-        stored = np.pad(self._stored_weights, (0, len(self.weights) - len(self._stored_weights)))
-        return partial(_add_trees, self.column, self.weighted_trees(self.weights - stored))
+            return partial(_add_trees, None, self.weighted_trees(weights))
+        wanted, stored = (np.pad(each, (0, len(self.trees) - len(each))) for each in (weights, self._stored_weights))
+        return partial(_add_trees, self.column, self.weighted_trees(wanted - stored))
 
     def settle(self) -> Callable[[Block], np.ndarray]:
         """Return ``function`` and take its result as stored in the blocks from now on."""
@@ -112,24 +111,8 @@ def _store_margins(functions: dict[str, Callable[[Block], np.ndarray]], block: B
     return block | {column: function(block) for column, function in functions.items()}
 
 
-def _count_values(share: float, block: Block) -> Iterator[tuple[int, Tally]]:
-    """Count the picked rows' values per feature. All rows' extremes join in uncounted, so no rare flag is lost."""
-    picked = row_uniform(block["row_id"], _QUANTILE_SALT) < share
-    for feature, values in enumerate(block["features"].T):
-        known = np.isfinite(values)
-        counted = values[known & picked]
-        extremes = [values[known].min(), values[known].max()] if known.any() else []
-        yield feature, tally(np.append(counted, extremes), [np.arange(len(counted) + len(extremes)) < len(counted)])
-
-
-def _quantile_edges(max_bins: int, _: int, counted: Tally) -> np.ndarray:
-    values, (counts,) = counted
-    kept = (counts > 0) | (values == values.min(initial=np.inf)) | (values == values.max(initial=-np.inf))
-    values, below = values[kept], counts[kept].cumsum()
-    cuts = np.arange(len(values) - 1)
-    if len(values) > max_bins:
-        cuts = np.unique(np.searchsorted(below, below[-1] * np.arange(1, max_bins) / max_bins).clip(max=cuts[-1]))
-    return values[cuts] / 2 + values[cuts + 1] / 2
+def _count_values(block: Block) -> Iterator[tuple[int, ValueCounts]]:
+    return enumerate(map(ValueCounts.of, block["features"].T))
 
 
 def _assign_bins(edges: np.ndarray, block: Block) -> Block:

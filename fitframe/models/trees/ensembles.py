@@ -16,8 +16,8 @@ from itertools import batched
 import numpy as np
 
 from fitframe.models.numerics import logistic
-from fitframe.models.trees.binned import BinnedSet
-from fitframe.models.trees.growth import GRADIENT, HESSIAN, TreeShape, grow
+from fitframe.models.trees.binned import BinnedSet, Margins
+from fitframe.models.trees.growth import GRADIENT, HESSIAN, TreeShape, grow, require_storable
 from fitframe.models.trees.nodes import TreeEnsemble, Trees
 from fitframe.operators.features import weights_of_classes
 from fitframe.runtime.partials import Block, Request
@@ -25,7 +25,8 @@ from fitframe.runtime.training import Learner, fitting_rows, row_uniform, total
 
 UNPRUNED = TreeShape(depth=100)
 VALIDATION_SHARE = 0.1
-_TREES_PER_STAGE = 64
+PER_SAMPLE = "balanced_per_sample"
+_TREES_PER_STAGE = 256
 _CELLS_PER_STAGE = 1 << 25
 _GRID_BITS = 24
 _VALIDATION_SALT = 1 << 41
@@ -40,7 +41,8 @@ class Forest:
     Attributes:
         bootstrap: grow each tree on its own sample, drawn with replacement.
         features: how many are tried per split: ``all``, ``sqrt``, ``log2`` or a number.
-        class_weight: one of ``features.CLASS_WEIGHTINGS``, for a 0/1 label.
+        class_weight: for a 0/1 label, one of ``features.CLASS_WEIGHTINGS``, or ``PER_SAMPLE`` to balance the classes
+            within each tree's own sample.
     """
 
     trees: int = 100
@@ -63,29 +65,49 @@ class Forest:
     def learner(self, data: BinnedSet, held_out: int | None = None) -> Learner[TreeEnsemble]:
         """Fit on the rows outside the fold ``held_out``."""
         labels = yield from _Labels.summary(held_out)
-        weights = None if self.class_weight == "none" else labels.class_weights(self.class_weight)
         draw = partial(_draw_features, np.random.default_rng(self.seed), np.arange(data.n_features), self.features)
-        shape, stages = self.shape.for_ensemble(self.trees), []
-        # As many trees grow side by side as a task can hold the histograms of.
-        cells = shape.max_leaves * _features_per_split(self.features, data.n_features) * data.bin_counts.mean()
-        for numbers in batched(range(self.trees), int(np.clip(_CELLS_PER_STAGE // cells, 1, _TREES_PER_STAGE))):
-            terms = partial(self._row_terms, labels, weights, np.array(numbers), held_out)
-            stage, _ = yield from grow(data, shape, len(numbers), lambda terms=terms: terms, draw)
+        stages, leaves = [], 0
+        for numbers in map(np.array, batched(range(self.trees), self._side_by_side(data))):
+            weights = yield from self._class_weights(labels, numbers, held_out)
+            terms = partial(self._row_terms, labels, weights, numbers, held_out)
+            stage, _ = yield from grow(data, self.shape, len(numbers), lambda terms=terms: terms, draw)
             stages.append(stage.scaled(1 / self.trees))
+            require_storable(leaves := leaves + stage.n_leaves)
         trees = data.in_raw_units(Trees.concatenate(stages))
         return TreeEnsemble(trees, labels.mean, low=labels.low, high=labels.high)
 
+    def _side_by_side(self, data: BinnedSet) -> int:
+        """Return how many trees grow at once: as many as a task can hold the histograms of."""
+        touched = min(self.shape.most_leaves(data.n_rows) * data.bin_counts.mean(), data.n_rows)
+        cells = touched * _features_per_split(self.features, data.n_features)
+        return int(np.clip(_CELLS_PER_STAGE // cells, 1, _TREES_PER_STAGE))
+
+    def _class_weights(self, labels: _Labels, numbers: np.ndarray, held_out: int | None) -> Learner[np.ndarray | None]:
+        """Return the weights of both classes: for all trees, or a row for each tree."""
+        if self.class_weight != PER_SAMPLE:
+            return None if self.class_weight == "none" else labels.class_weights(self.class_weight)
+        classes = np.eye(len(labels.class_sizes))
+
+        def class_draws(block: Block) -> tuple:
+            return (self._copies(numbers, held_out, block) @ classes[block["label"].astype(int)],)
+
+        (draws,) = yield from total(class_draws, len(numbers) * len(classes))
+        return np.array([weights_of_classes(sizes, "balanced") for sizes in draws])
+
+    def _copies(self, numbers: np.ndarray, held_out: int | None, block: Block) -> np.ndarray:
+        used = fitting_rows(block, held_out)
+        if not self.bootstrap:
+            return np.tile(used, (len(numbers), 1))
+        draws = row_uniform(block["row_id"], self.seed, numbers[:, None])
+        return used * sum((draws > step).view(np.uint8) for step in _BOOTSTRAP_STEPS)
+
     def _row_terms(
         self, labels: _Labels, class_weights: np.ndarray | None, numbers: np.ndarray, held_out: int | None, block: Block
     ) -> tuple:
-        copies = np.tile(fitting_rows(block, held_out), (len(numbers), 1))
-        if self.bootstrap:
-            draws = row_uniform(block["row_id"], self.seed, numbers[:, None])
-            copies = copies * np.searchsorted(_BOOTSTRAP_STEPS, draws)
-        errors = _on_grid(labels.mean - block["label"], labels.span)
+        copies, errors = self._copies(numbers, held_out, block), _on_grid(labels.mean - block["label"], labels.span)
         if class_weights is None:
             return errors, None, copies
-        weights = _on_grid(class_weights, 1.0)[block["label"].astype(int)]
+        weights = _on_grid(class_weights, 1.0)[..., block["label"].astype(int)]
         return _on_grid(errors * weights, labels.span), weights, copies
 
 
@@ -131,14 +153,14 @@ class Booster:
         objective = _Objective.of(self, labels, held_out)
         random, margins = np.random.default_rng(self.seed), data.new_margins()
         n_columns = max(int(self.column_share * data.n_features), 1)
-        best_loss, best_weights = np.inf, None
+        stopping, leaves = _EarlyStopping(objective, margins), 0
         for number in range(self.trees):
             dropped = random.random(number) < self.drop_rate
             full_weights, margins.weights = margins.weights, np.where(dropped, 0.0, margins.weights)
             pool = np.sort(random.choice(data.n_features, n_columns, replace=False))
             tree, _ = yield from grow(
                 data,
-                self.shape.for_ensemble(self.trees),
+                self.shape,
                 1,
                 lambda number=number: partial(objective.row_terms, margins.function(), number),
                 partial(_draw_features, random, pool, self.features),
@@ -146,12 +168,10 @@ class Booster:
             sharing = dropped.sum() + 1
             margins.weights = np.where(dropped, full_weights * (sharing - 1) / sharing, full_weights)
             margins.append(tree, self.rate / sharing)
-            if self.patience and (number + 1) % self.patience == 0:
-                n_rows, loss = yield from total(partial(objective.validation_loss, margins.function()), 2)
-                if n_rows and loss >= best_loss:
-                    return objective.model(data.in_raw_units(margins.weighted_trees(best_weights)))
-                best_loss, best_weights = loss, margins.weights
-        return objective.model(data.in_raw_units(margins.weighted_trees()))
+            require_storable(leaves := leaves + tree.n_leaves)
+            if self.patience and (yield from stopping.is_due(is_last=number + 1 == self.trees)):
+                break
+        return objective.model(data.in_raw_units(margins.weighted_trees(stopping.best_weights)))
 
 
 @dataclass(frozen=True)
@@ -168,11 +188,11 @@ class AdaBoost:
 
     def learner(self, data: BinnedSet, held_out: int | None = None) -> Learner[TreeEnsemble]:
         """Fit on the rows outside the fold ``held_out``."""
-        votes, log_mean_weight = data.new_margins(), 0.0
+        votes, log_mean_weight, n_leaves = data.new_margins(), 0.0, 0
         for _ in range(self.trees):
             tree, sums = yield from grow(
                 data,
-                self.shape.for_ensemble(self.trees),
+                self.shape,
                 1,
                 lambda shift=log_mean_weight: partial(_vote_terms, votes.function(), shift, held_out),
                 lambda _: np.arange(data.n_features)[None],
@@ -183,6 +203,7 @@ class AdaBoost:
                 break
             say = self.rate * math.log((1 - error) / error) if error > 0 else 1.0
             votes.append(replace(tree, value=np.where(tree.value > 0, 1.0, -1.0)), say)
+            require_storable(n_leaves := n_leaves + tree.n_leaves)
             if error <= 0:
                 break
             log_mean_weight += math.log(error * math.exp(say / 2) + (1 - error) * math.exp(-say / 2))
@@ -276,6 +297,33 @@ class _Objective:
         return row_uniform(block["row_id"], self.booster.seed, _VALIDATION_SALT) < VALIDATION_SHARE
 
 
+class _EarlyStopping:
+    """Follows the validation loss after every tree.
+
+    Boosting cannot stop before ``patience`` trees have followed the best, so their losses are all taken in one scan.
+    """
+
+    def __init__(self, objective: _Objective, margins: Margins):
+        self.best_weights: np.ndarray | None = None
+        self._objective, self._margins = objective, margins
+        self._best_loss, self._best_size, self._unchecked = np.inf, 0, []
+
+    def is_due(self, is_last: bool) -> Learner[bool]:
+        """Take note of the newest tree, and say whether to stop."""
+        self._unchecked.append(self._margins.weights)
+        if self._is_overdue() or is_last:
+            loss_of, functions = self._objective.validation_loss, list(map(self._margins.function, self._unchecked))
+            sums = yield from total(lambda block: [np.array(loss_of(f, block)) for f in functions], 2 * len(functions))
+            for weights, (n_rows, loss) in zip(self._unchecked, sums):
+                if loss < self._best_loss or not n_rows:
+                    self._best_loss, self._best_size, self.best_weights = loss, len(weights), weights
+            self._unchecked = []
+        return self._is_overdue()
+
+    def _is_overdue(self) -> bool:
+        return len(self._margins.weights) - self._best_size >= self._objective.booster.patience
+
+
 def _vote_terms(
     votes: Callable[[Block], np.ndarray], log_mean_weight: float, held_out: int | None, block: Block
 ) -> tuple:
@@ -307,4 +355,4 @@ def _draw_features(random: np.random.Generator, pool: np.ndarray, rule: str | in
     for slot, limit in enumerate(range(len(pool) - count, len(pool))):
         draws = random.integers(limit + 1, size=n_nodes)
         drawn[slot] = np.where((drawn[:slot] == draws).any(axis=0), limit, draws)
-    return np.ascontiguousarray(pool[drawn.T], np.int32)
+    return np.ascontiguousarray(pool[drawn.T], np.min_scalar_type(pool.max()))

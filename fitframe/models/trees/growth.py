@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -23,6 +23,7 @@ from fitframe.runtime.partials import Block, Request
 from fitframe.runtime.training import Learner
 
 # A block's gradients, its Hessians (None for all 1), and how often each tree counts each row (trees by rows).
+# The first two are given by row, or by tree and row.
 RowTerms = Callable[[Block], tuple[np.ndarray, np.ndarray | None, np.ndarray]]
 
 GRADIENT, HESSIAN, COUNT = range(3)
@@ -46,7 +47,7 @@ class TreeShape:
         min_gain: a split must raise the summed score of the children over the node's by more than this.
         l1: soft threshold on a node's gradient sum.
         l2: added to a node's Hessian sum.
-        max_leaves: bounds the model's size however many rows there are. Where it binds, larger gains go first.
+        max_leaves: if set, bounds the tree however many rows there are. Where it binds, larger gains go first.
         symmetric: all nodes of a level share one split, chosen by its summed gain. The least sizes do not apply.
         thresholds: for symmetric trees, how many of a feature's bin edges are tried; ``None`` for all.
     """
@@ -58,15 +59,15 @@ class TreeShape:
     min_gain: float = 0.0
     l1: float = 0.0
     l2: float = 0.0
-    max_leaves: int = 1 << 15
+    max_leaves: int | None = None
     symmetric: bool = False
     thresholds: int | None = None
 
-    def for_ensemble(self, n_trees: int) -> TreeShape:
-        """Return the shape with the true bound on its leaves, such that all trees together can be sent to tasks."""
-        leaves = max(min(self.max_leaves, 2**self.depth, MAX_MODEL_LEAVES // n_trees), 2)
-        depth = min(self.depth, leaves.bit_length() - 1) if self.symmetric else self.depth
-        return replace(self, depth=depth, max_leaves=leaves)
+    def most_leaves(self, n_rows: int) -> int:
+        """Return how many leaves a tree on so many rows can have."""
+        if self.symmetric:
+            return 2**self.depth
+        return max(min(self.max_leaves or n_rows, 2**self.depth, n_rows // self.min_leaf), 1)
 
     def value(self, sums: np.ndarray) -> np.ndarray:
         """Return the best constant for nodes with these sums; 0 for an empty node."""
@@ -100,8 +101,9 @@ def grow(
     tree_of_node, open_nodes = np.arange(n_trees), trees.roots
     while trees.depth < shape.depth and open_nodes.size:
         features = draw_features(len(open_nodes))
-        layout = _Layout(shape, len(open_nodes), features.shape[1], data.bin_counts[features].max(axis=0))
-        histograms = partial(_histograms, layout, trees, open_nodes, features, row_terms())
+        node_rows = int(sums[open_nodes, COUNT].mean()) or data.n_rows
+        layout = _Layout(shape, len(open_nodes), features.shape[1], data.bin_counts[features].max(axis=0), node_rows)
+        histograms = partial(_histograms, layout, _Routes.of(trees, open_nodes), features, row_terms())
         # Per slot, a partition touches no more cells than there are, nor more than it has rows.
         touched = min(layout.n_nodes * data.bin_counts[features].mean(), n_trees * data.n_rows / data.partitions)
         choose = layout.best_shared_split if shape.symmetric else layout.best_splits
@@ -119,15 +121,22 @@ def grow(
         children = len(sums) + np.arange(len(child_sums))
         trees = trees.split(parents, features[splits["node"] % len(features), splits["slot"]], splits["bin"])
         sums = np.concatenate([sums, child_sums])
+        require_storable((len(sums) + n_trees) // 2)
         tree_of_node = np.append(tree_of_node, tree_of_node[parents].repeat(2))
         divisible = shape.symmetric | (child_sums[:, COUNT] >= max(shape.min_split, 2 * shape.min_leaf))
         open_nodes = np.concatenate([open_nodes[redrawing], children[divisible]])
     return replace(trees, value=shape.value(sums.T)), sums
 
 
+def require_storable(leaves: int) -> None:
+    """Fail if a model has, or is bound to get, more leaves than can be sent to the tasks. None is ever cut short."""
+    if leaves > MAX_MODEL_LEAVES:
+        raise ValueError(f"the model would have over {MAX_MODEL_LEAVES} leaves; limit its trees, depth or max_leaves")
+
+
 def _within_leaf_limit(shape: TreeShape, splits: np.ndarray, open_nodes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Keep as many of each tree's splits, by descending gain, as it has room for. Each adds one leaf."""
-    if shape.symmetric:
+    if shape.symmetric or shape.max_leaves is None:
         return splits
     owner = owners[open_nodes[splits["node"]]]
     order = np.lexsort([-splits["gain"], owner])
@@ -141,21 +150,24 @@ class _Layout:
     """How one level's histogram is numbered, cut into shards and searched.
 
     A *slot* is a position in a node's list of features. Within a shard, a cell is numbered by (node, slot, bin).
-    A shard holds all slots of some nodes or, for symmetric trees, some slots of all nodes.
+    A shard holds all slots of some nodes or, for symmetric trees, some slots of all nodes. Nodes with few rows
+    touch few cells, so more of them fit a shard.
     """
 
     shape: TreeShape
     n_nodes: int
     n_slots: int
     slot_bins: np.ndarray
+    node_rows: int
 
-    @property
+    @cached_property
     def n_bins(self) -> int:
         return int(self.slot_bins.max())
 
     @property
     def shard_nodes(self) -> int:
-        return self.n_nodes if self.shape.symmetric else max(_CELLS_PER_SHARD // (self.n_slots * self.n_bins), 1)
+        touched = self.n_slots * min(self.n_bins, self.node_rows)
+        return self.n_nodes if self.shape.symmetric else max(_CELLS_PER_SHARD // touched, 1)
 
     @property
     def shard_slots(self) -> int:
@@ -209,17 +221,48 @@ class _Layout:
         return np.concatenate([np.zeros(0, _SPLIT), *by_shard])
 
 
+@dataclass(frozen=True)
+class _Routes:
+    """The splits made so far and the open nodes, in the narrow types in which every scan sends them to the tasks."""
+
+    left: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    open_nodes: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Trees, open_nodes: np.ndarray) -> _Routes:
+        is_inner = np.isfinite(trees.threshold)
+        feature = trees.feature.astype(np.min_scalar_type(trees.feature.max()))
+        cut = np.where(is_inner, trees.threshold, 0).astype(np.uint8)
+        return cls(np.where(is_inner, trees.left, -1).astype(np.int32), feature, cut, open_nodes.astype(np.int32))
+
+    def open_positions(self, bins: np.ndarray, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """Return the position among the open nodes that each row reaches, or -1. A row stops walking at its leaf."""
+        flat, ends = bins.ravel(), roots.astype(np.int32)
+        walking, nodes, starts = np.arange(len(rows)), ends, rows * bins.shape[1]
+        while len(walking):
+            left = self.left.take(nodes)
+            if left.min() < 0:
+                ends[walking] = nodes
+                inner = np.flatnonzero(left >= 0)
+                walking, nodes, starts, left = (values.take(inner) for values in (walking, nodes, starts, left))
+            nodes = left + (flat.take(starts + self.feature.take(nodes)) > self.cut.take(nodes))
+        positions = np.full(len(self.left), -1)
+        positions[self.open_nodes] = np.arange(len(self.open_nodes))
+        return positions[ends]
+
+
 def _histograms(
-    layout: _Layout, trees: Trees, open_nodes: np.ndarray, features: np.ndarray, row_terms: RowTerms, block: Block
+    layout: _Layout, routes: _Routes, features: np.ndarray, row_terms: RowTerms, block: Block
 ) -> Iterator[tuple[int, Tally]]:
     """Route a block's rows to the open nodes of every tree and tally them, shard by shard."""
     bins = block["bins"]
     gradients, hessians, copies = row_terms(block)
     owners, rows = np.nonzero(copies)
-    positions = np.full(len(trees.left), -1)
-    positions[open_nodes] = np.arange(len(open_nodes))
-    nodes = positions[trees.descend(bins, rows, trees.roots[owners])]
-    terms = [gradients[rows], *([] if hessians is None else [hessians[rows]])]
+    nodes = routes.open_positions(bins, rows, owners)
+    owners, rows, nodes = (values[nodes >= 0] for values in (owners, rows, nodes))
+    terms = [each[rows] if each.ndim == 1 else each[owners, rows] for each in (gradients, hessians) if each is not None]
     if copies.dtype == bool:
         terms.append(None)
     else:
@@ -243,8 +286,8 @@ def _histograms(
 
 
 def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield each non-negative key with the positions that hold it."""
-    order = np.argsort(keys, kind="stable")
+    """Yield each of the non-negative keys with the positions that hold it."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
     bounds = np.searchsorted(keys[order], np.arange(keys.max(initial=-1) + 2))
     return ((key, order[start:end]) for key, (start, end) in enumerate(zip(bounds, bounds[1:])) if start < end)
 

@@ -58,6 +58,11 @@ class Trees:
         left[nodes], feature[nodes], threshold[nodes] = children.roots[::2], features, thresholds
         return Trees(self.roots, left, feature, threshold, value, self.depth + 1)
 
+    @property
+    def n_leaves(self) -> int:
+        """The number of leaves of all trees."""
+        return (len(self.left) + len(self.roots)) // 2
+
     def scaled(self, factor: float) -> Trees:
         """Return the trees with every value multiplied."""
         return replace(self, value=self.value * factor)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, product
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fitframe.functions.columns import col
 from fitframe.models.scoring import Predictor
+from fitframe.operators.reshape import column_at, stack
 from fitframe.runtime.arrow import batch_udf
 from fitframe.runtime.frames import spread
 from fitframe.runtime.training import Learner, TrainingSet
@@ -81,9 +82,9 @@ class Estimator(Protocol):
 
 @dataclass(frozen=True)
 class Fitted:
-    """A candidate fitted on all training rows, and once without each fold."""
+    """A candidate fitted on all training rows, if that was asked for, and once without each fold."""
 
-    model: Predictor
+    model: Predictor | None
     by_fold: list[Predictor]
 
 
@@ -146,36 +147,78 @@ def held_out_predictions(df: DataFrame, fitted: Sequence[Fitted], keep: Sequence
     return _one_row_per_candidate(df, outputs, keep)
 
 
+def fold_predictions(
+    df: DataFrame, models: Mapping[tuple[str, int | None], Predictor], keep: Sequence[str]
+) -> DataFrame:
+    """Return ``(model, keep..., output)``: the model under ``(name, fold)`` gives a number for each row of its fold.
+
+    Each fold is a scan of its own, so a task loads the models of one fold only.
+    """
+
+    def of_fold(fold: int | None) -> DataFrame:
+        own = {name: model for (name, its_fold), model in models.items() if its_fold == fold}
+        outputs = batch_udf(partial(_outputs, list(own.values())), "array<array<double>>")(F.col("features"))
+        rows = df.where(F.col("fold").eqNullSafe(F.lit(fold))).withColumn("_outputs", outputs)
+        rows = rows.select(*map(col, keep), F.posexplode_outer("_outputs").alias("position", "output"))
+        return rows.select(column_at(list(own)), *map(col, keep), F.col("output")[0]).toDF("model", *keep, "output")
+
+    return stack(map(of_fold, dict.fromkeys(fold for _, fold in models)))
+
+
+def waves[Item](items: Iterable[Item], share: Callable[[Item], float]) -> Iterator[list[Item]]:
+    """Cut items, in order, into waves whose shares add up to at most 1, or that hold a single item."""
+    wave, filled = [], 0.0
+    for item in items:
+        if wave and round(filled + share(item), 9) > 1:
+            yield wave
+            wave, filled = [], 0.0
+        wave.append(item)
+        filled += share(item)
+    if wave:
+        yield wave
+
+
 def search(
     data: TrainingSet,
     candidates: Sequence[Estimator],
     score: Callable[[list[Fitted]], DataFrame],
     folds: int = 0,
     baselines: Sequence[Estimator] = (),
-    max_fits: int = FITS_PER_WAVE,
+    memory_share: Callable[[Any], float] = lambda _: 0.0,
 ) -> SearchResult:
     """Find the first candidate with the greatest mean score.
 
     Candidates are fitted and scored in waves, and only the best model so far is kept, so memory does not grow with
-    their number.
+    their number. Of cross-validated candidates only the winner is fitted on all rows, unless a single wave has room
+    to do that for all of them, which saves the further scans.
 
     Args:
         score: gives ``(candidate, fold, score)`` for a wave, numbering its candidates from 0. Null scores are skipped.
         baselines: models that do not compete, but are fitted in the scans of the first wave.
-        max_fits: how many fitted models may be held at once; lower it for large ones.
+        memory_share: the share of a wave's memory that one model of a candidate takes.
     """
+
+    def share(candidate: Estimator) -> float:
+        return max(memory_share(candidate), 1 / FITS_PER_WAVE)
+
+    on_all_rows = not folds or (folds + 1) * sum(map(share, candidates)) <= 1
+    held_out = [*([None] if on_all_rows else []), *range(folds)]
     scores: list[list[float]] = []
-    best, best_mean, best_model, baseline_models = 0, -np.inf, None, []
-    for wave in batched(candidates, max(min(max_fits, FITS_PER_WAVE) // (folds + 1) - len(baselines), 1)):
-        fitted = fit_with_folds(data, [*wave, *baselines[len(baseline_models) :]], folds)
-        baseline_models += [baseline.model for baseline in fitted[len(wave) :]]
-        rows = sorted(score(fitted[: len(wave)]).select("candidate", "fold", "score").dropna().collect())
+    best, best_mean, best_model, baseline_models = None, -np.inf, None, []
+    for wave in waves(candidates, lambda candidate: len(held_out) * share(candidate)):
+        learners = {(index, fold): each.learner(data, fold) for index, each in enumerate(wave) for fold in held_out}
+        waiting = baselines[len(baseline_models) :]
+        models = data.train(learners | {index: baseline.learner(data) for index, baseline in enumerate(waiting)})
+        baseline_models += [models[index] for index in range(len(waiting))]
+        fitted = [Fitted(models.get((i, None)), [models[i, fold] for fold in range(folds)]) for i in range(len(wave))]
+        rows = sorted(score(fitted).select("candidate", "fold", "score").dropna().collect())
         for index in range(len(wave)):
             scores.append([row.score for row in rows if row.candidate == index])
             mean = np.mean(scores[-1]) if scores[-1] else -np.inf
-            if best_model is None or mean > best_mean:
+            if best is None or mean > best_mean:
                 best, best_mean, best_model = len(scores) - 1, mean, fitted[index].model
-    return SearchResult(scores, best, best_model, baseline_models)
+    model = best_model if on_all_rows else data.fit(candidates[best].learner(data))
+    return SearchResult(scores, best, model, baseline_models)
 
 
 def _outputs(models: Sequence[Predictor], x: np.ndarray) -> np.ndarray:

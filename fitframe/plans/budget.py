@@ -12,13 +12,19 @@ from dataclasses import dataclass, replace
 
 from fitframe.models.perceptron import Perceptron
 from fitframe.models.trees.ensembles import AdaBoost, Booster, Forest
+from fitframe.models.trees.growth import MAX_MODEL_LEAVES
+from fitframe.operators.selection import Integer, Space
 
 MAX_RAISED_RATE = 0.5
 
 
 @dataclass(frozen=True)
 class Budget:
-    """Upper limits on effort; infinite unless given."""
+    """Upper limits on effort; infinite unless given.
+
+    ``model_leaves`` is shared among the trees of a model. Its default is the most that a model may have, and binds
+    only for deep trees on large tables, which would otherwise end in an error.
+    """
 
     trials: float = math.inf
     forest_trees: float = math.inf
@@ -27,13 +33,22 @@ class Budget:
     boosted_depth: float = math.inf
     descent_steps: float = math.inf
     epochs: float = math.inf
+    model_leaves: int = MAX_MODEL_LEAVES
 
     def limit_trees[Settings: (Forest, Booster, AdaBoost)](self, settings: Settings) -> Settings:
-        """Lower a model's number of trees and their depth."""
-        is_forest = isinstance(settings, Forest)
-        trees, depth = (self.forest_trees, self.forest_depth) if is_forest else (self.boosted_trees, self.boosted_depth)
-        shape = replace(settings.shape, depth=min(settings.shape.depth, depth))
-        return replace(settings, trees=min(settings.trees, trees), shape=shape)
+        """Lower a model's number of trees, their depth and their leaves."""
+        limits, shape = self._tree_limits(settings), settings.shape
+        trees = min(settings.trees, limits["trees"])
+        leaves = min(shape.max_leaves or math.inf, max(self.model_leaves // trees, 2))
+        depth = min(shape.depth, limits["depth"], leaves.bit_length() - 1 if shape.symmetric else math.inf)
+        shape = replace(shape, depth=depth, max_leaves=leaves if leaves < 2**depth else None)
+        return replace(settings, trees=trees, shape=shape)
+
+    def scale_space(self, settings: Forest | Booster, space: Space) -> Space:
+        """Move ranges of trees and depth that pass their limit to the half below it, so that trials still differ."""
+        limits = self._tree_limits(settings)
+        over = [name for name in limits if name in space and space[name].high > limits[name]]
+        return {**space, **{name: Integer(math.ceil(limits[name] / 2), limits[name]) for name in over}}
 
     def condense_trees[Settings: (Forest, Booster, AdaBoost)](self, settings: Settings) -> Settings:
         """Like ``limit_trees``, but raise a booster's rate, up to ``MAX_RAISED_RATE``, to make up for fewer trees."""
@@ -53,8 +68,16 @@ class Budget:
             return settings
         return replace(settings, epochs=self.descent_steps, rate=rate)
 
+    def _tree_limits(self, settings: Forest | Booster | AdaBoost) -> dict[str, float]:
+        if isinstance(settings, Forest):
+            return {"trees": self.forest_trees, "depth": self.forest_depth}
+        return {"trees": self.boosted_trees, "depth": self.boosted_depth}
+
 
 FULL = Budget()
+# The trees of a forest grow side by side, but each level of each boosted tree waits for a scan of its own. A study
+# fits every model eleven times, and so allows each fewer leaves.
+STUDY = Budget(boosted_trees=16, boosted_depth=6, model_leaves=1 << 18)
 QUICK = Budget(
     trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, descent_steps=50, epochs=10
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,15 +14,21 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from fitframe.models import sparse_quadratic
 from fitframe.models.linear import CollinearityError, Regression
 from fitframe.models.logistic import Logistic
 from fitframe.models.moments import Moments
 from fitframe.models.perceptron import Perceptron
 from fitframe.models.stages import Learn, Prepare, out_of_fold
+from fitframe.models.trees import growth
 from fitframe.models.trees.binned import BinnedSet
-from fitframe.models.trees.ensembles import AdaBoost, Booster, Forest
+from fitframe.models.trees.edges import ValueCounts
+from fitframe.models.trees.ensembles import PER_SAMPLE, AdaBoost, Booster, Forest
 from fitframe.models.trees.growth import MAX_MODEL_LEAVES, TreeShape
 from fitframe.operators import selection
+from fitframe.plans.budget import FULL, QUICK
+from fitframe.plans.loan_models import FAMILIES
+from fitframe.plans.tuning import memory_share
 from fitframe.runtime import partials, training
 from fitframe.runtime.frames import small_frame
 from fitframe.sources import model_json
@@ -85,6 +92,14 @@ def test_only_component_regressions_accept_dependent_features():
         full.descent(max_steps=5)
 
 
+def test_the_sparse_solver_fails_when_it_runs_out_of_moves(monkeypatch):
+    problem = np.eye(3), np.array([3.0, -2.0, 1.5]), np.ones(3), np.zeros(3)
+    assert_allclose(sparse_quadratic.minimize_sparse_quadratic(*problem), [2, -1, 0.5])
+    monkeypatch.setattr(sparse_quadratic, "_MOVES_PER_VARIABLE", 1)
+    with pytest.raises(RuntimeError, match="no minimum"):
+        sparse_quadratic.minimize_sparse_quadratic(*problem)
+
+
 def test_regression_trees_equal_a_greedy_search_over_all_cuts(table):
     booster = Booster(8, 0.5, TreeShape(depth=3, l2=2.0))
     with BinnedSet(table, "id", label="amount", fold="fold") as data:
@@ -98,6 +113,86 @@ def test_regression_trees_equal_a_greedy_search_over_all_cuts(table):
     assert_allclose(boosted.model.predict(X), margins, atol=1e-5)
 
 
+def shared_split_tree(g, h, depth, l2):
+    """Return every row's leaf value in the tree that tries all cuts, and uses one for a whole level."""
+
+    def sums(nodes):
+        return np.bincount(nodes, g), np.bincount(nodes, h) + l2
+
+    leaves = np.zeros(len(X), int)
+    for _ in range(depth):
+        options = [2 * leaves + (X[:, j] > value) for j in range(4) for value in np.unique(X[:, j])[:-1]]
+        leaves = max(options, key=lambda nodes: (sums(nodes)[0] ** 2 / sums(nodes)[1]).sum())
+    return -np.divide(*sums(leaves))[leaves]
+
+
+def test_log_loss_boosters_equal_a_greedy_search_over_all_cuts(table):
+    boosters = [Booster(4, 0.5, TreeShape(depth=3, l2=1.5, symmetric=flag), "log") for flag in (False, True)]
+    with BinnedSet(table, "id", label="flag") as data:
+        fitted = selection.fit_with_folds(data, boosters)
+    for result, tree in zip(fitted, (greedy_tree, shared_split_tree)):
+        margins = np.full(600, np.log(FLAG.mean() / (1 - FLAG.mean())))
+        for _ in range(4):
+            p = 1 / (1 + np.exp(-margins))
+            margins += 0.5 * tree(p - FLAG, p * (1 - p), 3, 1.5)
+        assert_allclose(result.model.predict(X), 1 / (1 + np.exp(-margins)), atol=1e-5)
+
+
+def test_early_stopping_keeps_the_trees_up_to_the_least_validation_loss(table):
+    booster = Booster(12, 0.6, TreeShape(depth=2), patience=3)
+    with BinnedSet(table, "id", label="amount") as data:
+        models = data.train({trees: replace(booster, trees=trees).learner(data) for trees in (1, 2, 12, 500)})
+    sizes = {trees: len(model.trees.roots) for trees, model in models.items()}
+    assert (sizes[1], sizes[2]) == (1, 2) and sizes[12] <= sizes[500] < 30
+    assert_array_equal(models[500].trees.value[: len(models[12].trees.value)], models[12].trees.value)
+
+
+def test_classes_balance_within_each_bootstrap_sample(table):
+    stumps = Forest(6, TreeShape(min_gain=1e9), class_weight=PER_SAMPLE)
+    with BinnedSet(table, "id", label="flag") as data:
+        own, shared = selection.fit_with_folds(data, [stumps, replace(stumps, class_weight="balanced")])
+    assert_allclose(own.model.base + 6 * own.model.trees.value, 0.5, atol=1e-6)
+    assert np.ptp(6 * shared.model.trees.value) > 0.01
+
+
+def test_an_outsized_model_is_an_error_and_never_cut_short(table, monkeypatch):
+    monkeypatch.setattr(growth, "MAX_MODEL_LEAVES", 20)
+    with BinnedSet(table, "id", label="amount") as data, pytest.raises(ValueError, match="over 20 leaves"):
+        data.fit(Forest(3).learner(data))
+
+
+def test_a_dominant_value_leaves_the_bins_to_the_other_values():
+    values = np.concatenate([np.zeros(490_000), RANDOM.normal(size=10_000)])
+    bins = np.searchsorted(ValueCounts.merge([ValueCounts.of(values)]).edges(256), values)
+    assert 250 <= len(set(bins)) <= 256 and (bins == bins[0]).sum() == 490_000
+    assert np.sort(np.bincount(bins))[-2] < 2 * 10_000 / 256
+
+
+def test_bins_come_from_all_rows_however_they_are_partitioned():
+    def edges(values, blocks):
+        parts = [ValueCounts.merge([ValueCounts.of(block)]) for block in np.array_split(values, blocks)]
+        return ValueCounts.merge(parts).edges(256)
+
+    assert_array_equal(edges(np.append(np.arange(300_000) % 2 * 10.0, [4, np.nan]), 7), [2, 7])
+    skewed = RANDOM.lognormal(0, 3, 300_000) - 5
+    assert_array_equal(edges(skewed, 1), edges(np.sort(skewed), 40))
+
+
+def test_trials_within_a_budget_differ_and_show_what_was_lowered():
+    for family in FAMILIES.values():
+        drawn = selection.draw_trials(QUICK.scale_space(family.base, family.space), QUICK.trials, 42)
+        trials = [QUICK.limit_trees(family.settings(parameters)) for parameters in drawn]
+        assert len({trial.trees for trial in trials}) > 2 and len({trial.shape.depth for trial in trials}) > 1
+    assert FULL.limit_trees(Booster(2000, shape=TreeShape(depth=15, symmetric=True))).shape.depth == 11
+
+
+def test_full_size_trials_share_their_scans():
+    family, data = FAMILIES["boost"], SimpleNamespace(n_rows=100_000)
+    trials = [FULL.limit_trees(family.settings(drawn)) for drawn in selection.draw_trials(family.space, 500, 42)]
+    waves = list(selection.waves(trials, lambda trial: 5 * memory_share(data, trial)))
+    assert [trial for wave in waves for trial in wave] == trials and max(map(len, waves)) > 5
+
+
 def test_dropped_trees_share_their_weight_with_the_new_one(table):
     with BinnedSet(table, "id", label="amount") as data:
         model = data.fit(Booster(10, 0.5, TreeShape(depth=2), drop_rate=1.0).learner(data))
@@ -135,7 +230,7 @@ def test_shapes_limit_what_is_grown(table):
     assert len(cuts) == len(dict(cuts)) and len(set(few.predict(X))) == 11
     assert np.unique(large.predict(X), return_counts=True)[1].min() >= 40
     assert len(stumps.trees.left) == 2 and len(stopped.trees.roots) < 10
-    assert 5000 * TreeShape(depth=500).for_ensemble(5000).max_leaves <= MAX_MODEL_LEAVES
+    assert 5000 * FULL.limit_trees(Forest(5000, TreeShape(depth=500))).shape.max_leaves <= MAX_MODEL_LEAVES
 
 
 def test_trees_survive_other_partitions_and_a_lost_cache_unchanged(spark, table, monkeypatch):
@@ -199,7 +294,7 @@ def test_search_in_waves_keeps_the_first_best_candidate(table):
         return outputs.groupBy("candidate", "fold").agg(F.expr("round(avg(ln(output[flag])), 9) as score"))
 
     with training.TrainingSet(table, "id", label="flag", fold="fold") as data:
-        result = selection.search(data, candidates, likelihood, folds=3, baselines=[Logistic()], max_fits=12)
+        result = selection.search(data, candidates, likelihood, 3, baselines=[Logistic()], memory_share=lambda _: 0.1)
     assert result.best == 1 and [len(scores) for scores in result.scores] == [3] * 4
     assert_array_equal(result.model.weights, *[baseline.weights for baseline in result.baselines])
 

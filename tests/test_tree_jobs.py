@@ -84,9 +84,31 @@ def test_boosted_trees_equal_brute_force(spark, data_dir):
             margins[rows] += np.nan_to_num(value)
 
 
-def test_machine_classifiers_rank_test_readings_well(spark, small, tmp_path):
-    result = fetch(tree_studies.machine_failure_tree_study(spark, small, str(tmp_path)), "model", "reading_id")
-    store = Store(spark, f"{tmp_path}/machine_failure_tree_study")
+@pytest.fixture(scope="module")
+def studies(tmp_path_factory):
+    """The output folder that the studies and their leaderboard share."""
+    return str(tmp_path_factory.mktemp("studies"))
+
+
+def test_leaderboard_ranks_the_models_of_all_studies(spark, small, studies):
+    board = fetch(tree_studies.tree_study_leaderboard(spark, small, studies), "study", "metric", "model")
+    ranks = board.groupby(["study", "metric"]).cv_mean.rank(method="min", ascending=False)
+    assert len(board.dropna()) == 36 and list(board.model_rank) == list(ranks)
+    ensembles = board.query("metric in ('roc_auc', 'r2') and model != 'tree'")
+    assert (ensembles.cv_mean - ensembles.test_score).abs().max() <= 0.2
+
+    train, test = hold_out(complete_readings(small), "reading_id", 42, "0.25")
+    assert set(zip(board.n_train["machine"], board.n_test["machine"])) == {(len(train), len(test))}
+    for name, own in fetch(tree_studies.tumor_size_tree_study(spark, small, studies)).groupby("model"):
+        assert_allclose(board.test_score["tumor", "r2", name], r_squared(own.tumor_size, own.prediction))
+    stored = Store(spark, f"{studies}/employee_satisfaction_tree_study").load("models")
+    assert len(stored["models"]["forest"].trees.roots) == 100 and stored["models"]["tree"].trees.depth > 12
+    assert len(stored["models"]["histogram_boost"].trees.roots) < stored["settings"]["histogram_boost"].trees
+
+
+def test_machine_classifiers_rank_test_readings_well(spark, small, studies):
+    result = fetch(tree_studies.machine_failure_tree_study(spark, small, studies), "model", "reading_id")
+    store = Store(spark, f"{studies}/machine_failure_tree_study")
     stored_auc = fetch(store.read("test_auc"), "model").auc
     _, test = hold_out(complete_readings(small), "reading_id", 42, "0.25")
     for name in tree_studies.MACHINE_MODELS:
@@ -97,18 +119,18 @@ def test_machine_classifiers_rank_test_readings_well(spark, small, tmp_path):
     assert len(fetch(store.read("fold_scores"), "model", "metric").dropna()) == 12
 
 
-def test_employee_regressors_explain_test_satisfaction(spark, small):
-    result = fetch(tree_studies.employee_satisfaction_tree_study(spark, small), "model", "emp_id")
+def test_employee_regressors_explain_test_satisfaction(spark, small, studies):
+    result = fetch(tree_studies.employee_satisfaction_tree_study(spark, small, studies), "model", "emp_id")
     assert result.loc["tree"].corr().iloc[0, 1] > 0.4
     for name in list(tree_studies.EMPLOYEE_MODELS)[1:]:
         assert r_squared(result.satisfaction_level[name], result.prediction[name]) >= 0.4
 
 
-def test_tumor_regressors_explain_test_sizes_without_later_outcomes(spark, small, tmp_path):
-    result = fetch(tree_studies.tumor_size_tree_study(spark, small, str(tmp_path)), "model", "line_id")
+def test_tumor_regressors_explain_test_sizes_without_later_outcomes(spark, small, studies):
+    result = fetch(tree_studies.tumor_size_tree_study(spark, small, studies), "model", "line_id")
     for name in tree_studies.TUMOR_MODELS:
         assert r_squared(result.tumor_size[name], result.prediction[name]) >= (0.35 if name == "tree" else 0.55)
-    store = Store(spark, f"{tmp_path}/tumor_size_tree_study")
+    store = Store(spark, f"{studies}/tumor_size_tree_study")
     assert not [name for name in store.load("preparation").names if name.startswith(("survival", "vital", "tumor"))]
     assert {"malformed", "incomplete"} <= set(fetch(store.read("quarantine")).status)
 
