@@ -7,8 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +31,7 @@ from fitframe.functions.columns import (
 )
 from fitframe.operators.profile import category_counts, feature_stats
 from fitframe.operators.reshape import column_roles
+from fitframe.runtime.arrow import arrow_udf
 from fitframe.runtime.frames import collect_at_most
 from fitframe.runtime.session import concurrently
 
@@ -104,8 +109,11 @@ class Categories:
 
     def code(self, name: str) -> Column:
         """Return a value's 0-based position among the levels; null if it is null or was not seen."""
-        position = F.array_position(strings(self.levels[name]), col(name).cast("string"))
-        return (F.nullifzero(position) - 1).cast("int")
+        levels, value = self.levels[name], col(name).cast("string")
+        if len(levels) > _MAX_INLINED_LEVELS:
+            # Spark searches a literal array or map element by element; Arrow looks values up by their hash.
+            return arrow_udf(partial(pc.index_in, value_set=pa.array(levels)), "int")(value)
+        return (F.nullifzero(F.array_position(strings(levels), value)) - 1).cast("int")
 
     def indicators(self, name: str, drop_first: bool = False) -> dict[str, Column]:
         """Return a 0/1 column ``name=value`` per level; null and unseen values give zeros."""
@@ -132,6 +140,16 @@ class Categories:
         without_code = [F.when(self.code(name).isNull(), col(name)).alias(name) for name in self.levels]
         return category_counts(df.select(*without_code), list(self.levels))
 
+    def unseen_columns(self) -> Column:
+        """Return the names of the columns in which a row has a value without a code."""
+        flagged = [F.when(col(name).isNotNull() & self.code(name).isNull(), name) for name in self.levels]
+        return F.array_compact(F.array(*flagged))
+
+    def require_seen(self, df: DataFrame) -> None:
+        """Fail, naming a column and a value, if ``df`` has a value without a code."""
+        if found := self.unseen(df).orderBy("column_name", "category").first():
+            raise ValueError(f"{found.column_name} has the unseen category {found.category!r}")
+
 
 @dataclass(frozen=True)
 class Featurizer:
@@ -169,6 +187,34 @@ class Featurizer:
         """Add the feature array as ``features``."""
         return df.withColumn("features", self.vector())
 
+    def sparse_vector(self) -> Column:
+        """Return ``vector`` as an array of ``(position, value)`` without the zeros of the one-hot part.
+
+        Its size does not depend on the number of categories.
+        """
+        levels, scaled = self.categories.levels, self.scaler.columns
+        *firsts, after = accumulate(map(len, levels.values()), initial=len(scaled))
+        entries = [
+            *[(F.lit(position), self.scaler.scaled(name)) for position, name in enumerate(scaled)],
+            *[(first + self.categories.code(name), F.lit(1.0)) for first, name in zip(firsts, levels)],
+            *[(F.lit(position), col(name).cast("double")) for position, name in enumerate(self.unchanged, after)],
+        ]
+        listed = F.array(*[F.struct(position.alias("position"), value.alias("value")) for position, value in entries])
+        return F.filter(listed, lambda entry: entry["position"].isNotNull())
+
+    def densified(self, sparse: Column | str) -> Column:
+        """Turn a ``sparse_vector`` into ``vector``."""
+
+        def padded(dense: Column, size: Column | int) -> Column:
+            return F.concat(dense, F.array_repeat(F.lit(0.0), size - F.size(dense)))
+
+        return F.aggregate(
+            col(sparse),
+            doubles([]),
+            lambda dense, entry: F.concat(padded(dense, entry["position"]), F.array(entry["value"])),
+            lambda dense: padded(dense, len(self.names)),
+        )
+
 
 @dataclass(frozen=True)
 class Dictionary:

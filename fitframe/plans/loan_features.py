@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,43 +14,67 @@ from fitframe.operators.similarity import distance_matrix, gower_points, nearest
 from fitframe.operators.splits import random_split, sample_rows
 from fitframe.plans.datasets import LOAN_CATEGORIES, LOAN_NUMBERS, SEED, has_binary_label, labelled_loans, loans
 from fitframe.runtime.frames import spread
-from fitframe.sources.store import Store, input_fingerprint
+from fitframe.sources.store import Store, content_fingerprint, input_fingerprint
 
 VAL_SHARE = 0.3
 MAP_SAMPLE_ROWS, MAP_NEIGHBORS = 2000, 500
 NEIGHBOR_COLUMNS = ["id", "neighbor_rank", "neighbor_id", "distance"]
 
 
+def split_applications(applications: DataFrame) -> DataFrame:
+    """Add ``split``: each class of the labelled applications is ``train`` or ``val``, and the others are ``test``."""
+    return random_split(applications, "id", {"val": VAL_SHARE}, SEED, "loan_status", has_binary_label("loan_status"))
+
+
+def fit_preparation(applications: DataFrame) -> Featurizer:
+    """Learn the scaling of the numeric and the categories of the string columns from the train rows."""
+    return Featurizer.fit_by_role(applications.where("split = 'train'"), ["id", "loan_status", "split"])
+
+
 class LoanFeatures:
     """The stored first stage of the loan work, made anew only when the input files have changed."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
         self.store = Store.for_job(spark, "loans", data_dir, output_dir)
         self._applications = loans(spark, data_dir)
-        self.tag = input_fingerprint(spark, data_dir, "loan_applications", "train", "test")
-        self.table = self.store.read_or_build("features", self.tag, self._prepare, partition_by=["split"])
-        self.featurizer: Featurizer = self.store.load("preparation", self.tag)
+        self._tag = input_fingerprint(spark, data_dir, "loan_applications", "train", "test")
+        self.sparse = self.store.read_or_build("features", self._tag, self._prepare, partition_by=["split"])
+        self.featurizer: Featurizer = self.store.load("preparation", self._tag)
+
+    @property
+    def table(self) -> DataFrame:
+        """The ``id``, ``split``, ``loan_status`` and dense ``features`` of every application."""
+        return self.sparse.withColumn("features", self.featurizer.densified("features"))
+
+    @cached_property
+    def training_tag(self) -> str:
+        """The fingerprint of the labelled rows, on which alone a model depends: new rows to score cause no refit."""
+        return content_fingerprint(self._applications.where(has_binary_label("loan_status")))
 
     def _prepare(self) -> DataFrame:
-        labelled = has_binary_label("loan_status")
-        applications = random_split(self._applications, "id", {"val": VAL_SHARE}, SEED, "loan_status", among=labelled)
-        featurizer = Featurizer.fit_by_role(applications.where("split = 'train'"), ["id", "loan_status", "split"])
-        self.store.save("preparation", featurizer, self.tag)
+        applications = split_applications(self._applications)
+        featurizer = self.store.save("preparation", fit_preparation(applications), self._tag)
         self.store.write("unseen_categories", featurizer.categories.unseen(self._applications))
-        return featurizer.transform(spread(applications)).select("id", "split", "loan_status", "features")
+        return spread(applications).select("id", "split", "loan_status", featurizer.sparse_vector().alias("features"))
 
 
 @job
 def loan_prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the applications by class, then standardize numbers and one-hot encode strings as the train rows show.
 
-    Stores a feature vector per application, the fitted preparation and the categories unseen in train. Returns the
-    vectors in long form, without the zeros of the one-hot part.
+    Stores a sparse feature vector per application, the fitted preparation and the categories unseen in train. Returns
+    the vectors in long form, without the zeros of the one-hot part.
     """
     prepared = LoanFeatures(spark, data_dir, output_dir)
-    cells = prepared.table.select("id", "split", F.posexplode("features").alias("position", "feature_value"))
-    shown = cells.where((F.col("position") < len(prepared.featurizer.scaler.columns)) | (F.col("feature_value") == 1))
-    return shown.select("id", column_at(prepared.featurizer.names).alias("feature"), "split", "feature_value")
+    cells = prepared.sparse.select("id", "split", F.inline("features")).withColumnRenamed("value", "feature_value")
+    return cells.select("id", column_at(prepared.featurizer.names).alias("feature"), "split", "feature_value")
+
+
+@job
+def loan_map_neighbors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draw 2,000 labelled applications and give the 500 nearest others of each: the graph behind a 2-D map."""
+    points = _map_points(data_dir, Store.for_job(spark, "loan_map_neighbors", data_dir, output_dir))
+    return nearest_others(points, MAP_NEIGHBORS).toDF(*NEIGHBOR_COLUMNS)
 
 
 @job
@@ -58,8 +84,7 @@ def loan_gower_sample(spark: SparkSession, data_dir: str, output_dir: str | None
     Stores the sample and the 500 nearest others of each of its rows.
     """
     store = Store.for_job(spark, "loan_gower_sample", data_dir, output_dir)
-    sample = store.write("sample", sample_rows(labelled_loans(spark, data_dir), "id", MAP_SAMPLE_ROWS, "sample"))
-    points = gower_points(sample, "id", LOAN_NUMBERS, LOAN_CATEGORIES)
+    points = _map_points(data_dir, store)
     store.write("neighbors", nearest_others(points, MAP_NEIGHBORS).toDF(*NEIGHBOR_COLUMNS))
     return distance_matrix(points).toDF("id_a", "id_b", "distance")
 
@@ -72,3 +97,8 @@ def gower_neighbors(spark: SparkSession, data_dir: str, k: int = 10, slack: floa
     """
     points = gower_points(loans(spark, data_dir), "id", LOAN_NUMBERS, LOAN_CATEGORIES)
     return nearest_others(points, k, slack=slack).toDF(*NEIGHBOR_COLUMNS)
+
+
+def _map_points(data_dir: str, store: Store) -> DataFrame:
+    sample = store.write("sample", sample_rows(labelled_loans(store.spark, data_dir), "id", MAP_SAMPLE_ROWS, "sample"))
+    return gower_points(sample, "id", LOAN_NUMBERS, LOAN_CATEGORIES)

@@ -1,7 +1,7 @@
 """Predicting loan status with four tuned families of tree models, and with a blend of the three boosters.
 
-Each model is stored under a fingerprint of the input files and its settings, so a rerun or restart tunes only the
-models that are not finished.
+Each model is stored under a fingerprint of the labelled rows and its settings. A rerun or restart tunes only the
+models that are not finished, and new rows to score cause no tuning at all.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def _submission(name: str, features: LoanFeatures, budget: Budget) -> DataFrame:
 def _stored_models(names: Sequence[str], features: LoanFeatures, budget: Budget) -> list[TreeEnsemble]:
     """Load the families' models. Those not stored yet are first tuned side by side, on the same train folds."""
     stores = {name: features.store.child(name) for name in names}
-    tags = {name: fingerprint(features.tag, FAMILIES[name], budget) for name in names}
+    tags = {name: fingerprint(features.training_tag, FAMILIES[name], budget) for name in names}
 
     def tune_and_store(name: str, train: DataFrame) -> None:
         with BinnedSet(train, "id", label="loan_status", fold="fold") as data:

@@ -30,6 +30,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(path, **_DIALECT)
 
 
+def read_declared(
+    spark: SparkSession, path: str, types: Mapping[str, str], spellings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read the declared columns, matched by their header names or by ``spellings`` of those. All must be there."""
+    header = spark.read.csv(path, **_DIALECT).columns
+    names = [(spellings or {}).get(field, field) for field in header]
+    schema = ", ".join(f"{quote(field)} {types.get(column, 'string')}" for field, column in zip(header, names))
+    rows = read_csv(spark, path, schema).toDF(*names)
+    require_columns(rows, types)
+    return rows.selectExpr(*map(quote, types))
+
+
 def read_train_and_test(
     spark: SparkSession, folder: str, types: Mapping[str, str], target: str, spellings: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -38,14 +50,6 @@ def read_train_and_test(
     The test file need not have ``target``, which is null for its rows. ``spellings`` maps header names to the
     declared names where they differ.
     """
-
-    def read(name: str, wanted: Mapping[str, str]) -> DataFrame:
-        header = spark.read.csv(f"{folder}/{name}", **_DIALECT).columns
-        names = [(spellings or {}).get(field, field) for field in header]
-        schema = ", ".join(f"{quote(field)} {wanted.get(column, 'string')}" for field, column in zip(header, names))
-        rows = read_csv(spark, f"{folder}/{name}", schema).toDF(*names)
-        require_columns(rows, wanted)
-        return rows.selectExpr(*map(quote, wanted))
-
     features = {name: data_type for name, data_type in types.items() if name != target}
-    return read("train.csv", types).unionByName(read("test.csv", features), allowMissingColumns=True)
+    train = read_declared(spark, f"{folder}/train.csv", types, spellings)
+    return train.unionByName(read_declared(spark, f"{folder}/test.csv", features, spellings), allowMissingColumns=True)

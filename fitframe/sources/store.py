@@ -47,6 +47,13 @@ def input_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     return fingerprint(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
+def content_fingerprint(df: DataFrame) -> str:
+    """Return a digest of a table's columns and rows, in whatever order and files they lie. This costs a scan."""
+    # A hash passes over null, so whether a value is null is hashed too.
+    row = F.expr(f"xxhash64({', '.join(f'{name}, {name} is null' for name in map(quote, df.columns))})")
+    return fingerprint(df.dtypes, str(df.agg(F.sum(row.cast("decimal(38)"))).first()[0]))
+
+
 @dataclass(frozen=True)
 class Store:
     """Versioned outputs below one folder."""
