@@ -16,13 +16,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitframe.functions.columns import col, shuffle_key
+from fitframe.functions.columns import col, random_integer, shuffle_key
 from fitframe.operators.ordering import with_rank, with_shuffled_rank
 from fitframe.runtime.frames import collect_at_most
 
 MAX_STRATA = 1000
 _DIGITS_PER_SCAN = 3
 _HASH_DIGITS = 32
+_PIVOT_SAMPLE = 1 << 14
+_DRAWS_PER_TASK = 1 << 23
 _ABOVE_ALL_HASHES = "g"
 
 
@@ -62,9 +64,10 @@ def random_split(
 
 def ordered_split(df: DataFrame, key: str, train_share: float) -> DataFrame:
     """Add the column ``split``: ``train`` for the lowest keys, their number rounded down, ``test`` for the rest."""
-    ranked = with_rank(df.select(col(key).alias("key")), "rank", ["key"])
-    n_train = math.floor(_exact(train_share) * df.count())
-    last_train_key = ranked.where(F.col("rank") < n_train).agg(F.max("key")).first()[0]
+    keys = df.select(col(key).alias("key")).dropna()
+    n_keys = keys.count()
+    n_train = math.floor(_exact(train_share) * n_keys)
+    last_train_key = _key_at(keys, n_keys, n_train - 1) if n_train else None
     return df.withColumn("split", F.when(col(key) <= F.lit(last_train_key), "train").otherwise("test"))
 
 
@@ -111,6 +114,21 @@ def epoch_batches(df: DataFrame, key: str, epochs: int, batch_size: int, batch_c
     )
 
 
+def bootstrap(df: DataFrame, key: str, samples: int, seed: int | str) -> DataFrame:
+    """Draw samples of exactly the table's size, with replacement; return each ``sample``'s rows with their ``n_draws``.
+
+    Draw ``d`` of sample ``s`` takes the row whose position by key is ``random_integer(seed, s, d)`` modulo that size.
+    """
+    n_rows, spark = df.count(), df.sparkSession
+    tasks = max(math.ceil(samples * n_rows / _DRAWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    draws = spark.range(n_rows, numPartitions=tasks)
+    draws = draws.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    taken = draws.select("sample", (random_integer(seed, "sample", "id") % max(n_rows, 1)).alias("_row"))
+    # One shuffle by row serves both the count and the join.
+    counted = taken.repartition("_row").groupBy("_row", "sample").agg(F.count("*").alias("n_draws"))
+    return counted.join(with_rank(df, "_row", [key]), "_row").drop("_row")
+
+
 def apportion(seats: int, sizes: Mapping[Any, int]) -> dict[Any, int]:
     """Share ``seats`` in proportion to ``sizes`` by largest remainder; ties go to the lower label."""
     everyone = max(sum(sizes.values()), 1)
@@ -128,11 +146,32 @@ def _exact(share: float) -> Fraction:
     return Fraction(str(share))
 
 
-def _locate(buckets: list[tuple[str, int]], rank: int) -> tuple[str, int]:
-    """Return the prefix of the bucket that holds the row at ``rank``, and that row's rank within the bucket."""
-    for prefix, count in buckets:
+def _key_at(keys: DataFrame, n_keys: int, rank: int) -> Any:
+    """Return the key at a 0-based rank without sorting (Floyd and Rivest 1975).
+
+    Two pivots from a sample most likely enclose it. Counts confirm that, and about a thirtieth of the keys is left.
+    """
+    key = F.col("key")
+    while True:
+        drawn = keys.orderBy(F.xxhash64(key, F.lit(n_keys))).limit(_PIVOT_SAMPLE)
+        sample = sorted(value for (value,) in collect_at_most(drawn, _PIVOT_SAMPLE, "keys"))
+        if n_keys <= _PIVOT_SAMPLE:
+            return sample[rank]
+        expected, margin = rank * len(sample) // n_keys, 2 * math.isqrt(len(sample))
+        low, high = sample[max(expected - margin, 0)], sample[min(expected + margin, len(sample) - 1)]
+        part = F.when(key < low, 0).when(key == low, 1).when(key < high, 2).when(key == high, 3).otherwise(4)
+        sizes = dict(keys.groupBy(part).count().collect())
+        found, rank = _locate(sorted(sizes.items()), rank)
+        if found in (1, 3):
+            return low if found == 1 else high
+        keys, n_keys = keys.where(part == found), sizes[found]
+
+
+def _locate(buckets: list[tuple[Any, int]], rank: int) -> tuple[Any, int]:
+    """Return the name of the bucket that holds the row at ``rank``, and that row's rank within the bucket."""
+    for name, count in buckets:
         if rank < count:
-            return prefix, rank
+            return name, rank
         rank -= count
     raise ValueError("the rows changed between two scans")
 

@@ -1,4 +1,4 @@
-"""Assigning rows to splits, folds and mini-batches, and weighting them by class."""
+"""Assigning rows to splits, folds, mini-batches and bootstrap samples, and weighting them by class."""
 
 from __future__ import annotations
 
@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from fitframe.catalog import job
 from fitframe.operators.features import with_class_weights
-from fitframe.operators.splits import epoch_batches, random_split, with_balanced_folds, with_consecutive_folds
+from fitframe.operators.splits import (
+    bootstrap,
+    epoch_batches,
+    random_split,
+    with_balanced_folds,
+    with_consecutive_folds,
+)
 from fitframe.plans.datasets import FOLD_SEED, SEED, labelled_loans
+from fitframe.runtime.frames import checkpoint
 from fitframe.sources.tables import read_table
 
 
@@ -43,3 +50,16 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every labelled loan application the three usual weights that offset the imbalance of its class."""
     labels = labelled_loans(spark, data_dir).select("id", "loan_status")
     return with_class_weights(labels, "loan_status", ["balanced", "max_ratio", "sqrt_ratio"])
+
+
+@job
+def bootstrap_samples(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
+    """Draw a bootstrap sample of the labelled applications per tree, weighted so that its classes have equal totals."""
+    labels = labelled_loans(spark, data_dir).select("id", "loan_status")
+    drawn = checkpoint(bootstrap(labels, "id", trees, SEED).withColumnRenamed("sample", "tree"))
+    classes, in_tree = drawn.groupBy("tree", "loan_status").agg(F.sum("n_draws").alias("n")), Window.partitionBy("tree")
+    balanced = F.sum("n").over(in_tree) / (F.count("*").over(in_tree) * F.col("n"))
+    # At most two rows per tree are broadcast.
+    weighted = drawn.join(F.broadcast(classes.withColumn("class_weight", balanced)), ["tree", "loan_status"])
+    weight = (F.col("n_draws") * F.col("class_weight")).alias("weight")
+    return weighted.select("tree", "id", "loan_status", "n_draws", "class_weight", weight)

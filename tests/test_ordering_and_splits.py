@@ -59,6 +59,14 @@ def test_split_sizes_of_tiny_tables(spark, n_rows, n_val):
     assert splits.ordered_split(spark.range(n_rows), "id", 0.7).where("split = 'test'").count() == n_val
 
 
+@pytest.mark.parametrize("share", [0.001, 0.37, 1.0])
+def test_ordered_split_narrows_down_its_cut(spark, monkeypatch, share):
+    monkeypatch.setattr(splits, "_PIVOT_SAMPLE", 256)
+    parted = splits.ordered_split(spark.range(5000).selectExpr("string(id) as name"), "name", share)
+    train = sorted(row.name for row in parted.where("split = 'train'").collect())
+    assert train == sorted(map(str, range(5000)))[: round(5000 * share)]
+
+
 def test_split_refuses_a_key_that_cannot_be_cut(spark):
     with pytest.raises(ValueError, match="repeats"):
         splits.random_split(spark.range(4).select(F.lit(1).alias("id")), "id", {"val": 0.5}, 1)
