@@ -49,6 +49,20 @@ def softmax(scores: Column | str) -> Column:
     return F.aggregate(scores, F.lit(float("-inf")), lambda top, x: F.greatest(top, x), normalized)
 
 
+def cross_entropy(logits: Column | str, target: Column | str) -> Column:
+    """Return the loss in nats at the 0-based ``target``; null unless that is a position among finite logits.
+
+    The largest logit is subtracted first, so none can overflow and a constant added to all changes nothing.
+    """
+    logits, target = col(logits).cast("array<double>"), col(target)
+
+    def loss(top: Column) -> Column:
+        return F.log(F.aggregate(logits, F.lit(0.0), lambda mass, x: mass + F.exp(x - top))) + (top - logits[target])
+
+    is_valid = all_elements_finite(logits) & target.between(0, F.size(logits) - 1)
+    return F.when(is_valid, F.aggregate(logits, F.lit(float("-inf")), lambda top, x: F.greatest(top, x), loss))
+
+
 def argmax(scores: Column | str) -> Column:
     """Return the 0-based position of the first maximum."""
     return (F.array_position(col(scores), F.array_max(col(scores))) - 1).cast("int")

@@ -12,12 +12,12 @@ from fitframe.catalog import job
 from fitframe.functions import arrays
 from fitframe.functions.columns import all_finite, assemble
 from fitframe.models.perceptron import OPTIMIZERS, Network, Perceptron
-from fitframe.models.scoring import class_probabilities, grid_about, predicted_value, with_likeliest_class
+from fitframe.models.scoring import grid_about, predicted_value, with_likeliest_class
 from fitframe.operators.features import Categories, Scaler
 from fitframe.operators.metrics import misclassified
 from fitframe.operators.reshape import column_at, is_complete
 from fitframe.operators.selection import fit_with_folds, predictions
-from fitframe.plans.budget import QUICK, Budget
+from fitframe.plans.budget import FULL, QUICK, Budget
 from fitframe.runtime.frames import checkpoint, small_frame
 from fitframe.runtime.training import TrainingSet
 from fitframe.sources.store import Store
@@ -78,7 +78,7 @@ def mlp_regressor_basic(
 
 @job
 def mlp_regressor_optimizers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Train the petal-length network with mini-batches, dropout and rate decay under each of three optimizers.
 
@@ -90,7 +90,7 @@ def mlp_regressor_optimizers(
 
 @job
 def mlp_regression_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Train the petal-length network with Adam, and give the curve it has learned over the range of petal widths."""
     store = Store.for_job(spark, "mlp_regression_curve", data_dir, output_dir)
@@ -141,6 +141,24 @@ def layer_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def logits_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each embedding as a model's logits and its label as the truth; give the mean loss, overall and per label.
+
+    A row whose logits are not all finite, or whose label is no position among them, is counted as skipped.
+    """
+    losses = read_table(spark, data_dir, "embeddings").withColumn("loss", arrays.cross_entropy("embedding", "label"))
+    sums = losses.groupBy("label").agg(F.count("*"), F.count("loss"), F.sum("loss"))
+    sums = checkpoint(sums.toDF("label", "n_rows", "n_valid", "total"))
+    summary = [
+        F.expr("coalesce(sum(n_valid), 0) as n_targets"),
+        F.expr("coalesce(sum(n_rows - n_valid), 0) as n_skipped"),
+        F.expr("try_divide(sum(total), sum(n_valid)) as loss"),
+    ]
+    per_label = sums.where("label is not null").groupBy(F.col("label").cast("string").alias("target")).agg(*summary)
+    return sums.agg(F.lit("all").alias("target"), *summary).unionByName(per_label)
+
+
 def _per_optimizer(settings: Perceptron) -> list[Perceptron]:
     return [replace(settings, optimizer=optimizer) for optimizer in OPTIMIZERS]
 
@@ -179,4 +197,5 @@ def _train_and_apply(
 def _apply_stored(spark: SparkSession, data_dir: str, sepals: DataFrame) -> DataFrame:
     tensors = load_tensors(read_table(spark, data_dir, "network_weights"), "flower_mlp", STORED_SHAPES)
     network = Network([tensors["w1"], tensors["w2"]], [tensors["b1"], tensors["b2"]], classifier=True)
-    return with_likeliest_class(sepals, class_probabilities(network, assemble(SEPALS)), STORED_CLASSES)
+    scored = network.with_scores(sepals, assemble(SEPALS))
+    return with_likeliest_class(scored, arrays.softmax("scores"), STORED_CLASSES).drop("scores")

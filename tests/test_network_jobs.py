@@ -10,6 +10,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitframe.plans import digits, neural, text
+from fitframe.plans.budget import QUICK
 from fitframe.sources.store import Store
 from tests.support import fetch, load, principal_scores, r_squared
 
@@ -94,6 +95,7 @@ def test_sampled_recurrent_loss_is_near_the_loss_over_all_windows(spark, tiny, t
 
 
 def test_learned_curve_passes_through_the_flowers(spark, small):
-    curve, flowers = fetch(neural.mlp_regression_curve(spark, small), "i"), load(small, "flowers").dropna()
+    curve = fetch(neural.mlp_regression_curve(spark, small, budget=QUICK), "i")
+    flowers = load(small, "flowers").dropna()
     assert_allclose(np.diff(curve.petal_width), 0.01)
     assert r_squared(flowers.petal_length, np.interp(flowers.petal_width, curve.petal_width, curve.prediction)) >= 0.8

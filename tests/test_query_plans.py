@@ -41,6 +41,11 @@ def test_a_narrow_job_reads_only_its_columns_of_the_wide_table(spark, tiny, plan
     assert "PushedFilters: [IsNotNull(bg_0_00), IsNotNull(bg_plus_1_00)]" in plan
 
 
-@pytest.mark.parametrize("name", ["classifier_scores", "pca_projection", "mlp_predict", "mlp_regressor_basic"])
+@pytest.mark.parametrize("name", ["classifier_scores", "pca_projection", "mlp_regressor_basic"])
 def test_a_model_is_applied_once_per_row(spark, tiny, plan_of, name):
     assert plan_of(jobs()[name](spark, tiny)).count("<lambda>(") == 1
+
+
+@pytest.mark.parametrize("name", ["mlp_predict", "prediction_grid", "logits_loss"])
+def test_a_small_model_is_scored_without_python(spark, tiny, plan_of, name):
+    assert not re.search("EvalPython|InArrow", plan_of(jobs()[name](spark, tiny)))
