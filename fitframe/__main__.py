@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, replace
 
-from fitframe.catalog import jobs
+from fitframe.catalog import Job, jobs
 from fitframe.plans.budget import FULL, QUICK, Budget
 from fitframe.runtime.session import build_session
 from fitframe.sources.store import Store
@@ -15,32 +15,35 @@ from fitframe.sources.store import Store
 _LIMITS = [field.name for field in fields(Budget)]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(known: Mapping[str, Job]) -> argparse.ArgumentParser:
     """Return a parser with one subcommand per job, and an option for each of a job's further parameters."""
     parser = argparse.ArgumentParser("fitframe", description="Run a job and store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in jobs().items():
+    for name, function in known.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("output_dir", help="the folder for the result and everything else the job stores")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         for option, parameter in inspect.signature(function).parameters.items():
-            if isinstance(parameter.default, (int, float, str)):
+            if parameter.default is False:
+                command.add_argument(_flag(option), action="store_true")
+            elif isinstance(parameter.default, (int, float, str)):
                 command.add_argument(_flag(option), type=type(parameter.default), default=parameter.default)
             elif option == "budget":
-                command.add_argument("--full", action="store_true", help="spend the full effort, not the quick budget")
+                command.add_argument("--quick", action="store_true", help="spend a small part of the stated effort")
                 for limit in _LIMITS:
                     command.add_argument(_flag(limit), type=int, help="change this limit of the budget")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, known: Mapping[str, Job] | None = None) -> None:
     """Run one job, store its result under ``<output folder>/results/<job>`` and show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    known = known or jobs()
+    options = vars(build_parser(known).parse_args(argv))
     limits = {limit: options[limit] for limit in _LIMITS if options.get(limit) is not None}
-    options["budget"] = replace(FULL if options.get("full") else QUICK, **limits)
-    function, spark = jobs()[options["job"]], build_session(options["master"])
+    options["budget"] = replace(QUICK if options.get("quick") else FULL, **limits)
+    function, spark = known[options["job"]], build_session(options["master"])
     arguments = {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
     results = Store(spark, f"{options['output_dir']}/results")
     results.write(options["job"], function(spark, **arguments)).show(10)

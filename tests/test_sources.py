@@ -117,10 +117,10 @@ def test_unknown_characters_fail_and_short_corpora_have_no_windows(spark):
 def test_command_line_runs_a_job_and_stores_its_result(spark, tiny, tmp_path):
     main(["table_info", tiny, str(tmp_path), "--table", "flowers"])
     assert Store(spark, f"{tmp_path}/results").read("table_info").count() == 6
-    main(["mlp_regressor_basic", tiny, str(tmp_path), "--full", "--descent-steps", "1"])
+    main(["mlp_regressor_basic", tiny, str(tmp_path), "--descent-steps", "1"])
     assert Store(spark, f"{tmp_path}/mlp_regressor_basic").read("losses").count() == 1
 
 
 def test_every_job_is_in_the_help_and_the_readme():
-    usage, readme = build_parser().format_help(), (Path(__file__).parents[1] / "README.md").read_text()
+    usage, readme = build_parser(jobs()).format_help(), (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in jobs() if name not in usage or f"`{name}`" not in readme] == []
