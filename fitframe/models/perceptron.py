@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from fitframe.functions.arrays import activate, affine, affine_rows
 from fitframe.models.numerics import logistic, softmax
 from fitframe.runtime.partials import Block
-from fitframe.runtime.training import Learner, TrainingSet, fitting_rows, row_uniform, total
+from fitframe.runtime.training import BatchRequest, Deal, Learner, TrainingSet, fitting_rows, row_uniform
 
 # Each activation with its derivative, written in terms of its output.
 ACTIVATIONS = {
@@ -140,16 +140,17 @@ class Perceptron:
         return Network(weights, biases, self.n_classes is not None, self.activation)
 
     def learner(self, data: TrainingSet, held_out: int | None = None) -> Learner[TrainedNetwork]:
-        """Train on the rows outside the fold ``held_out``, with one scan per step."""
+        """Train on the rows outside the fold ``held_out``, with one scan of a batch per step."""
         network, optimizer, rate, losses = self.initial(data.n_features), _Optimizer(self.optimizer), self.rate, []
         size = sum(values.size for values in network.weights + network.biases)
         for epoch in range(self.epochs):
             if epoch % self.decay_every == 0:
                 rate *= 1 - self.decay
-            epoch_loss, epoch_rows = 0.0, 0
+            deal, epoch_loss, epoch_rows = Deal(self.seed, epoch, self.batches), 0.0, 0
             for batch in range(self.batches):
-                sums = partial(self._batch_sums, network, epoch, batch, held_out)
-                n_rows, loss, gradient = yield from total(sums, size)
+                sums = partial(self._batch_sums, network, deal, batch, held_out)
+                answer = yield BatchRequest(sums, 8 * size, deal=deal, batch=batch)
+                n_rows, loss, gradient = answer.get(0, (0, 0.0, None))
                 if not np.isfinite(loss):
                     raise FloatingPointError(f"training diverged in epoch {epoch}; lower the rate")
                 if n_rows:
@@ -158,17 +159,16 @@ class Perceptron:
             losses.append(float(epoch_loss / epoch_rows))
         return TrainedNetwork(network, losses)
 
-    def _batch_sums(self, network: Network, epoch: int, batch: int, held_out: int | None, block: Block) -> tuple:
-        dealt = (row_uniform(block["row_id"], self.seed, epoch) * self.batches).astype(int)
-        used = fitting_rows(block, held_out) & (dealt == batch)
-        row_ids = block["row_id"][used, None]
+    def _batch_sums(self, network: Network, deal: Deal, batch: int, held_out: int | None, block: Block) -> list[tuple]:
+        used = fitting_rows(block, held_out) & (deal.batch_of(block) == batch)
+        row_ids, epoch = block["row_id"][used, None], deal.epoch
         masks = [
             (row_uniform(row_ids, self.seed, epoch, layer, np.arange(units)) >= self.dropout) / (1 - self.dropout)
             if self.dropout
             else 1.0
             for layer, units in enumerate(self.hidden)
         ]
-        return len(row_ids), *network.loss_and_gradient(block["features"][used], block["label"][used], masks)
+        return [(0, (len(row_ids), *network.loss_and_gradient(block["features"][used], block["label"][used], masks)))]
 
 
 class _Optimizer:

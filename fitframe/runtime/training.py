@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import Any, TypeVar
 
@@ -60,6 +61,27 @@ def fitting_rows(block: Block, held_out: int | None) -> np.ndarray:
     return np.ones(len(block["row_id"]), bool) if held_out is None else block["fold"] != held_out
 
 
+@dataclass(frozen=True)
+class Deal:
+    """One epoch's dealing of the rows to mini-batches, by a hash of their key."""
+
+    seed: int
+    epoch: int
+    batches: int
+
+    def batch_of(self, block: Block) -> np.ndarray:
+        """Return the batch of each row."""
+        return (row_uniform(block["row_id"], self.seed, self.epoch) * self.batches).astype(int)
+
+
+@dataclass(frozen=True, kw_only=True)
+class BatchRequest(Request):
+    """A request that ignores all rows outside one mini-batch, so that a scan may leave them out."""
+
+    deal: Deal
+    batch: int
+
+
 class TrainingSet:
     """Rows packed into cached NumPy blocks, evenly spread by key. Use it as a context manager.
 
@@ -89,18 +111,20 @@ class TrainingSet:
         ordered = rows.repartition(self.partitions, "row_id").sortWithinPartitions("row_id")
         self._blocks = checkpoint(map_batches(ordered, _pack_batches, "block binary"))
         self._superseded: list[DataFrame] = []
+        self._dealt: dict[Deal, DataFrame] = {}
         self._updates = 0
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_) -> None:
+        self._forget_deal()
         self._release_superseded()
         self._blocks.unpersist()
 
     def aggregate(self, requests: list[Request]) -> list[dict[int, Any]]:
         """Answer the requests with one scan."""
-        answers = aggregate(self._blocks, requests, self.partitions, _unpack)
+        answers = aggregate(self._blocks_for(requests), requests, self.partitions, _unpack)
         self._release_superseded()
         return answers
 
@@ -108,6 +132,7 @@ class TrainingSet:
         """Replace every block by ``change(block)``. The work is done by the next scan."""
         changed = map_batches(self._blocks, partial(_change_blocks, change), "block binary")
         self._updates += 1
+        self._forget_deal()
         self._superseded.append(self._blocks)
         self._blocks = (changed if self._updates % _UPDATES_PER_CHECKPOINT else checkpoint(changed)).persist()
 
@@ -136,6 +161,22 @@ class TrainingSet:
     def _after_scan(self) -> None:
         """Let a subclass update the blocks after a scan, before the learners see its answers."""
 
+    def _blocks_for(self, requests: list[Request]) -> DataFrame:
+        """Return all blocks, or those of a mini-batch that all requests ask for. Rows are dealt once per epoch."""
+        wanted = {(each.deal, each.batch) if isinstance(each, BatchRequest) else (None, 0) for each in requests}
+        deal, batch = wanted.pop()
+        if wanted or not deal or deal.batches == 1:
+            return self._blocks
+        if deal not in self._dealt:
+            self._forget_deal()
+            dealt = map_batches(self._blocks, partial(_deal_blocks, deal), "block binary, batch long")
+            self._dealt[deal] = dealt.persist()
+        return self._dealt[deal].where(f"batch = {batch}")
+
+    def _forget_deal(self) -> None:
+        self._superseded += self._dealt.values()
+        self._dealt.clear()
+
     def _release_superseded(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
@@ -169,3 +210,11 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _change_blocks(change: Callable[[Block], Block], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _pack(change(block) for batch in batches for block in _unpack(batch))
+
+
+def _deal_blocks(deal: Deal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in _unpack(batch)):
+        numbers = deal.batch_of(block)
+        for number in np.unique(numbers):
+            for packed in _pack([{name: values[numbers == number] for name, values in block.items()}]):
+                yield packed.append_column("batch", [number])

@@ -280,6 +280,23 @@ def test_distributed_steps_equal_steps_on_all_rows(table):
         assert_allclose(result.predict(X), network.predict(X), atol=1e-10)
 
 
+def test_an_epoch_of_mini_batches_reads_each_row_once(table, monkeypatch):
+    settings, read = Perceptron((3,), epochs=2, initialization="he", batches=3, dropout=0.2), []
+
+    def count_rows_too(blocks, requests, *arguments):
+        counting = partials.Request(lambda block: [(0, (len(block["row_id"]),))], 8)
+        *answers, counted = partials.aggregate(blocks, [*requests, counting], *arguments)
+        read.append(counted[0][0])
+        return answers
+
+    with training.TrainingSet(table, "id", label="amount") as data:
+        mixed = data.train({seed: replace(settings, seed=seed).learner(data) for seed in (42, 7)})
+        monkeypatch.setattr(training, "aggregate", count_rows_too)
+        alone = data.fit(settings.learner(data))
+    assert (len(read), sum(read)) == (6, 2 * 600)
+    assert_allclose(alone.predict(X), mixed[42].predict(X), atol=1e-12)
+
+
 @pytest.mark.parametrize("option", ["optimizer", "initialization", "activation"])
 def test_unknown_network_options_are_rejected(option):
     with pytest.raises(ValueError, match=f"unknown {option}"):
