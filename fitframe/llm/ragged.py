@@ -23,7 +23,7 @@ def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Return a list column."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def pack_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby, pairwise
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,12 +18,11 @@ from fitframe.llm.bpe import ByteLevelBPE, encode_and_decode
 from fitframe.llm.chat import format_conversations, read_example
 from fitframe.llm.library_encoder import LibraryEncoder
 from fitframe.llm.pii import find_personal_data
-from fitframe.llm.ragged import unpack
 from fitframe.llm.secret_scan import find_secrets
 from fitframe.llm.simhash import near_duplicate_groups
 from fitframe.llm.token_shards import TokenShards, write_token_shards
 from fitframe.llm.vector_search import VectorIndex
-from fitframe.runtime.arrow import map_batches, sliced_udf, slices
+from fitframe.runtime.arrow import map_batches, slices
 from fitframe.runtime.frames import spread
 from fitframe.sources.store import Store
 from fitframe.sources.tables import read_table
@@ -71,11 +69,11 @@ def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = f"{Store.for_job(spark, 'token_shards', data_dir, output_dir).folder}/{uuid.uuid4().hex}"
     written = write_token_shards(read_table(spark, data_dir, "documents"), folder, encoder, encoder.largest_id)
     shards = TokenShards.open(written.folder)
-    return shards.fetch(shards.keys(spark)).select(
+    return shards.fetch(shards.keys(spark), packed=True).select(
         F.col("key").alias("doc_id"),
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sliced_udf(lambda: _crc32_of_ids, "long")(F.col("token_ids")).alias("ids_crc32"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 
@@ -154,9 +152,3 @@ def _digest_chat(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
         loss_chars += len(part["loss_text"])
         formatted_chars += part["length"]
     return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-
-def _crc32_of_ids(token_ids: pa.ListArray) -> pa.Int64Array:
-    ids, offsets = unpack(token_ids)
-    wide = ids.astype("<u4")
-    return pa.array([zlib.crc32(wide[start:end]) for start, end in pairwise(offsets)], pa.int64())

@@ -35,7 +35,7 @@ from xxhash import xxh64_digest
 from fitframe.functions.columns import col
 from fitframe.llm.hashing import scramble
 from fitframe.llm.perfect_hash import PerfectHash
-from fitframe.llm.ragged import offsets_of, pack, runs, unpack
+from fitframe.llm.ragged import offsets_of, pack, pack_bytes, runs, unpack
 from fitframe.llm.texts import whole_text
 from fitframe.operators.joins import lookup
 from fitframe.operators.ordering import with_running_totals
@@ -43,7 +43,7 @@ from fitframe.runtime import files
 from fitframe.runtime.arrow import map_batches, slices
 from fitframe.runtime.frames import collect_at_most
 
-SHARD_TEXT_BYTES = 64 << 20
+SHARD_TEXT_BYTES = 256 << 20
 KEYS_PER_PART = 1 << 18
 # Offsets, starts and lengths count ids: ``offset`` within the shard, ``start`` over all shards.
 SLOT = np.dtype(
@@ -85,18 +85,19 @@ class TokenShards:
         """Return the ``key`` of every stored document."""
         return _documents(spark, self.folder).select("key")
 
-    def fetch(self, keys: DataFrame, key: str = "key") -> DataFrame:
+    def fetch(self, keys: DataFrame, key: str = "key", packed: bool = False) -> DataFrame:
         """Return ``key``, ``start`` and ``token_ids`` for each row whose key is in the index.
 
-        ``start`` is the number of ids before the document. Only keys and offsets are shuffled.
+        ``start`` is the number of ids before the document. The ids are an array or, if ``packed``, a binary value of
+        little-endian 32-bit integers, which Spark moves several times faster. Only keys and offsets are shuffled.
         """
         wanted = keys.select(col(key).cast("long").alias("key")).dropna()
         wanted = wanted.withColumn("part", _part(len(self.index_attempts))).hint("rebalance", "part")
         schema = ", ".join(f"{name} long" for name in ("key", *_PLACE))
         located = map_batches(wanted.sortWithinPartitions("part"), self._locate, schema)
         located = located.repartitionById(self.shards, F.col("shard").cast("int")).sortWithinPartitions("start")
-        found = map_batches(located, self._load, "key long, start long, token_ids array<int>")
-        return found.withColumnRenamed("key", key)
+        schema = f"key long, start long, token_ids {'binary' if packed else 'array<int>'}"
+        return map_batches(located, partial(self._load, packed), schema).withColumnRenamed("key", key)
 
     def _find(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return those keys that one index part holds, and their slots."""
@@ -119,15 +120,16 @@ class TokenShards:
                 known, slots = self._find(parts[run.start], keys[run])
                 yield pa.record_batch({"key": known} | {name: slots[name].astype(np.int64) for name in _PLACE})
 
-    def _load(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _load(self, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Read neighbouring documents together, about ``_IDS_PER_READ`` ids at a time."""
         for batch in batches:
             shards, offsets, lengths = (batch[name].to_numpy() for name in ("shard", "offset", "n_tokens"))
             skipped = offsets - offsets_of(lengths)[:-1]
             for run in runs(shards, skipped, offsets // _IDS_PER_READ):
                 rows, bounds = batch[run], offsets_of(lengths[run])
-                ids = self._read_ids(rows[:1].to_pylist()[0], int(bounds[-1]))
-                yield rows.select(["key", "start"]).append_column("token_ids", pack(ids.astype(np.int32), bounds))
+                ids = self._read_ids(rows[:1].to_pylist()[0], int(bounds[-1])).astype("<i4")
+                column = pack_bytes(ids, ids.itemsize * bounds) if packed else pack(ids, bounds)
+                yield rows.select(["key", "start"]).append_column("token_ids", column)
 
     def _read_ids(self, place: dict | np.void, count: int) -> np.ndarray:
         width = np.dtype(self.dtype).itemsize

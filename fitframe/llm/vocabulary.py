@@ -6,7 +6,9 @@ import os
 from collections.abc import Callable, Mapping
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from fitframe.llm.ragged import offsets_of, pack, unpack
@@ -42,13 +44,21 @@ class WordCache:
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """Return the ids of each text, which is given as the list of its words."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, texts.flatten().cast(pa.binary())]).dictionary_encode()
-        self._words = coded.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        ids, by_word = unpack(self._ids.take(coded.indices[known:]))
+        words = texts.flatten().cast(pa.binary()).dictionary_encode()
+        ids, by_word = unpack(self._ids_of(words.dictionary).take(words.indices))
+        return pack(pa.array(ids, pa.int32()), by_word[offsets_of(texts.value_lengths().to_numpy())])
+
+    def _ids_of(self, distinct: pa.BinaryArray) -> pa.ListArray:
+        # The known words probe a table of the given ones, which is much the smaller to build.
+        among_given = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places, known = np.full(len(distinct), -1), np.flatnonzero(among_given >= 0)
+        places[among_given[known]] = known
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, distinct.take(new)])
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[-len(new) :])])
+        ids = self._ids.take(places)
         while len(self._words) > self._fixed and self._words.nbytes + self._ids.nbytes > self._max_bytes:
             kept = max(len(self._words) // 2, self._fixed)
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        return pack(pa.array(ids, pa.int32()), by_word[offsets_of(texts.value_lengths().to_numpy())])
+        return ids
