@@ -48,6 +48,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(_documents(spark, data_dir), find_personal_data("text"), ["email", "ip", "card", "phone"])
 
 
+def chat_examples(spark: SparkSession, data_dir: str, tokenizer: str = recipes.BYTE_TOKENIZER) -> DataFrame:
+    """Turn every conversation into token ids with a loss mask over the assistant's texts."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), ByteLevelBPE.from_file(tokenizer))
+
+
 def chat_digests(turns: DataFrame, tokenizer: str = recipes.BYTE_TOKENIZER) -> DataFrame:
     """Format conversations, read them back from the tokens, and digest their turns and the text under the loss mask."""
     bpe = ByteLevelBPE.from_file(tokenizer)
