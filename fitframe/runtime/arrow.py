@@ -60,11 +60,14 @@ def sliced_udf(
     ship_library(SparkSession.active())
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = _in_worker(start)
+        function = start()
         for batch in batches:
             yield from map(function, slices(batch, slice_bytes))
 
-    return F.arrow_udf(by_slice, return_type)
+    def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _run_task(by_slice, batches)
+
+    return F.arrow_udf(per_task, return_type)
 
 
 def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
@@ -81,7 +84,14 @@ def map_batches(
 ) -> DataFrame:
     """Map each partition's Arrow batches to batches of the given DDL schema."""
     ship_library(df.sparkSession)
-    return df.mapInArrow(partial(_in_worker, function), schema)
+    return df.mapInArrow(partial(_run_task, function), schema)
+
+
+def _run_task(function: Callable[[Iterator], Iterator], batches: Iterator) -> Iterator:
+    """Run a task, and hand back the memory it has freed, which the worker would hold while it waits for reuse."""
+    yield from _in_worker(function, batches)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _in_worker(function: Callable[..., Any], *arguments: Any) -> Any:
