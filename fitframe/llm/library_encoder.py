@@ -11,10 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fitframe.llm.ragged import pack, unpack
+from fitframe.llm.ragged import offsets_of, pack, unpack
 from fitframe.llm.vocabulary import WordCache, read_tokenizer_file
 
 _WORDS_PER_CALL = 256
+_RARE_WORDS = "~^`"
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,10 @@ class LibraryEncoder:
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
 
+    @cached_property
+    def _separators(self) -> dict[str, int]:
+        return {word: ids[0] for word in _RARE_WORDS if len(ids := self._encode(word)) == 1}
+
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -67,13 +72,15 @@ class LibraryEncoder:
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         calls = batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        return pa.concat_arrays([self._encode_together(each) for each in calls])
+        ids, sizes = map(np.concatenate, zip(*map(self._encode_together, calls)))
+        return pack(ids, offsets_of(sizes))
 
-    def _encode_together(self, words: tuple[str, ...]) -> pa.ListArray:
-        """Encode words in one call, each followed by an added token, unless one of them holds that token itself."""
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            ids = np.array(self._encode(token.content.join(chain(words, [""]))), np.int32)
+    def _encode_together(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of some words and how many each has: in one call, if some separator is in none of them."""
+        for separator, number in self._separators.items():
+            ids = np.array(self._encode(f" {separator} ".join(chain(words, [""]))), np.int32)
             ends = np.flatnonzero(ids == number)
             if len(ends) == len(words):
-                return pack(ids[ids != number], np.append(0, ends - np.arange(len(ends))))
-        return self._encode_each(list(words))
+                return ids[ids != number], np.diff(ends, prepend=-1) - 1
+        ids, offsets = unpack(self._encode_each(list(words)))
+        return ids, np.diff(offsets)

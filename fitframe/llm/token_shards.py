@@ -56,6 +56,7 @@ _PLACE = list(SLOT.names[1:])
 _DOCUMENTS = "key long, shard long, attempt long, offset long, n_tokens long"
 _SHARD_FILE, _INDEX_FILE, _FORMAT_FILE = "shard-%07d-%d.bin", "index-%07d-%d.mph", "format.json"
 _FINGERPRINT_SEED, _SPARK_HASH_SEED = 1 << 32, 42
+_TEXT_BYTES_PER_STEP = 10 << 20
 _IDS_PER_READ = 1 << 20
 Encoder = Callable[[pa.StringArray], pa.ListArray]
 
@@ -170,7 +171,7 @@ def write_token_shards(
 def _write_shard(
     folder: str, dtype: str, encoder: Encoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pieces = (piece for batch in batches for piece in slices(batch))
+    pieces = (piece for batch in batches for piece in slices(batch, _TEXT_BYTES_PER_STEP))
     if (first := next(pieces, None)) is None:
         return
     task, written = TaskContext.get(), 0

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from fitframe.llm.ragged import offsets_of, pack, unpack
 from fitframe.runtime import files
 
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 64 << 20
 
 
 def read_tokenizer_file(location: str) -> str:

@@ -54,7 +54,7 @@ def test_shards_are_raw_ids_in_key_order_with_keyed_access(spark, tmp_path):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aB \t\n\x0b\x1ć'sΣ1."), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("aB \t\n\x0b\x1ć'sΣ1.~^`"), min_size=1, max_size=5))
 def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     assert encoders[0](pa.array(texts)).to_pylist() == encoders[1](pa.array(texts)).to_pylist()
 
