@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fitframe.runtime.session import ship_library
 
-SLICE_BYTES = 3 << 20
+BATCH_BYTES, SLICE_BYTES = 8 << 20, 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,7 +58,7 @@ def sliced_udf(
 
     Each task calls ``start`` once, and applies the function that it returns to slices of about ``slice_bytes``.
     """
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
@@ -83,10 +84,17 @@ def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Map each partition's Arrow batches to batches of the given DDL schema."""
-    ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
     return df.mapInArrow(partial(_run_task, function), schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, keep batches small: each is held several times."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _run_task(function: Callable[[Iterator], Iterator], batches: Iterator) -> Iterator:
     """Run a task, and hand back the memory it has freed, which the worker would hold while it waits for reuse."""
     yield from _in_worker(function, batches)
