@@ -51,19 +51,17 @@ def batch_udf(function: Callable[..., np.ndarray], return_type: str) -> Callable
     return arrow_udf(lambda *columns: to_arrow(function(*map(to_numpy, columns))), return_type)
 
 
-def sliced_udf(
-    start: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
+def sliced_udf(start: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str) -> Callable[[Column], Column]:
     """Return a vectorized UDF of one column whose values may be large.
 
-    Each task calls ``start`` once, and applies the function that it returns to slices of about ``slice_bytes``.
+    Each task calls ``start`` once, and applies the function that it returns to slices of about ``SLICE_BYTES``.
     """
     _prepare(SparkSession.active())
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for batch in batches:
-            yield from map(function, slices(batch, slice_bytes))
+            yield from map(function, slices(batch))
 
     def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _run_task(by_slice, batches)
