@@ -7,8 +7,9 @@ holds the boundary is cut finer. No document is sorted or shuffled, and a hot so
 Thresholds are nested: the mix of a smaller budget is part of the mix of any larger one. Documents are never cut, so
 a source misses its target by at most half of one document.
 
-A null source is a source like any other, and a null text has size 0. Rows with the same key, or with no key and the
-same text, are all counted and are taken together. An empty table gives an empty mix.
+A null source is a source like any other, a null text has size 0, and nothing is taken of a source of size 0. Rows
+with the same key, or with no key and the same text, are all counted and are taken together. An empty table gives an
+empty mix.
 """
 
 from __future__ import annotations

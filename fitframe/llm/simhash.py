@@ -74,8 +74,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Return the integer ``key``, ``fingerprint`` and ``component_id`` of every row; other columns are ignored.
 
-    ``component_id`` is the least key reachable over links, the row's own included. Rows with the same key count as
-    one document. A row without a key links nothing and has a null ``component_id``. An empty table gives no rows.
+    ``component_id`` is the least key reachable over links, the row's own included. Repeated rows each get the same
+    result. A row without a key links nothing and has a null ``component_id``. An empty table gives no rows.
     """
     return group_fingerprints(docs.select(col(key), fingerprint(text, settings)), settings).withColumnRenamed("id", key)
 
