@@ -263,11 +263,10 @@ def _histograms(
     nodes = routes.open_positions(bins, rows, owners)
     owners, rows, nodes = (values[nodes >= 0] for values in (owners, rows, nodes))
     terms = [each[rows] if each.ndim == 1 else each[owners, rows] for each in (gradients, hessians) if each is not None]
-    if copies.dtype == bool:
-        terms.append(None)
-    else:
-        counts = copies[owners, rows].astype(float)
-        terms = [*(values * counts for values in terms), counts]
+    if copies.dtype != bool:
+        # Copies weigh a row but count as one, since no split can part them.
+        terms = [values * copies[owners, rows] for values in [*terms, 1.0][:2]]
+    terms.append(None)
 
     # A level is sharded either by node or by slot, so one of the two shard numbers is always 0.
     for node_shard, members in _groups(nodes // layout.shard_nodes):

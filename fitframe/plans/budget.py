@@ -76,8 +76,8 @@ class Budget:
 
 FULL = Budget()
 # The trees of a forest grow side by side, but each level of each boosted tree waits for a scan of its own. A study
-# fits every model eleven times, and so allows each fewer leaves.
-STUDY = Budget(boosted_trees=16, boosted_depth=6, model_leaves=1 << 18)
+# fits every model eleven times, and so allows each fewer trees and leaves.
+STUDY = Budget(forest_trees=100, boosted_trees=16, boosted_depth=6, model_leaves=1 << 18)
 QUICK = Budget(
     trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, descent_steps=50, epochs=10
 )
