@@ -94,10 +94,21 @@ def _prepare(spark: SparkSession) -> None:
 
 
 def _run_task(function: Callable[[Iterator], Iterator], batches: Iterator) -> Iterator:
-    """Run a task, and hand back the memory it has freed, which the worker would hold while it waits for reuse."""
-    yield from _in_worker(function, batches)
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    """Run a task, and hand back the memory it has freed, which the worker would hold while it waits for reuse.
+
+    Small tasks keep theirs: training runs thousands in a row, and each would have to fetch it again.
+    """
+    sizes = []
+
+    def measured() -> Iterator:
+        for batch in batches:
+            sizes.append(batch.nbytes)
+            yield batch
+
+    yield from _in_worker(function, measured())
+    if sum(sizes) > SLICE_BYTES:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def _in_worker(function: Callable[..., Any], *arguments: Any) -> Any:
