@@ -3,7 +3,8 @@
 Centroids are fitted on a bounded sample, and every row is indexed: in the list of its nearest centroid, and in more if
 it lies on a boundary. A query walks the centroid graph and visits the lists within a ratio of its least distance.
 That ratio is chosen by measuring recall against brute force. Lists and their queries meet in pages of bounded size,
-so a list that holds a third of all rows is spread over many tasks.
+so a list that holds a third of all rows is spread over many tasks. Copies of a vector that must lose their tie are not
+scored, so a large group of copies is never compared with itself pair by pair.
 
 Rows take no part if their key is null, or their vector is null, zero, or holds a null or a number that is not finite.
 Shorter vectors count as padded with zeros. Other columns are ignored, and an empty table finds nothing.
@@ -77,7 +78,7 @@ class Sphere:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The centroid graph, all rows as ``(id, vector, lists)``, and for how many keys each list is the nearest."""
+    """The centroid graph, the distinct rows as ``(id, vector, lists)``, and to how many keys each list is nearest."""
 
     settings: IndexSettings
     sphere: Sphere
@@ -101,7 +102,7 @@ class VectorIndex:
         sample = np.unique(sample, axis=0) if count else np.zeros((1, sphere.dimensions + 1))
         graph = CentroidGraph.build(_unit(balanced_centroids(sample, lists)))
         stored_in = _lists_udf(lambda v: graph.closure(sphere.rows(v), settings.boundary_ratio, settings.replicas))
-        rows = checkpoint(rows.withColumn("lists", stored_in))
+        rows = checkpoint(rows.distinct().withColumn("lists", stored_in))
         own = dict(collect_at_most(rows.groupBy(F.col("lists")[0]).agg(F.count_distinct("id")), lists, "lists"))
         return cls(settings, sphere, graph, rows, np.array([own.get(n, 0) for n in range(len(graph.centroids))]))
 
@@ -148,13 +149,14 @@ class VectorIndex:
         """
         graph, sphere, shares = self.graph, self.sphere, self.own_rows / (k + 1)
         visits = _lists_udf(lambda vectors: graph.within_ratio(sphere.queries(vectors), ratio, shares))
-        asking = checkpoint(_usable(queries, key, vector).withColumn("lists", visits))
-        hits = map_batches(self._page_pairs(asking), partial(_search_pages, sphere.dimensions, k), _HITS)
+        asking = checkpoint(_usable(queries, key, vector).withColumn("lists", visits).distinct())
+        pairs = self._page_pairs(asking, checkpoint(_first_copies(self.rows, k + 1)))
+        hits = map_batches(pairs, partial(_search_pages, sphere.dimensions, k), _HITS)
         return _best(hits, k).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
-    def _page_pairs(self, queries: DataFrame) -> DataFrame:
+    def _page_pairs(self, queries: DataFrame, rows: DataFrame) -> DataFrame:
         """Pair each page of a list's queries with each page of its rows."""
-        sides = {"queries": queries, "rows": self.rows}
+        sides = {"queries": queries, "rows": rows}
         sides = {name: df.select("id", "vector", F.explode("lists").alias("list")) for name, df in sides.items()}
         asked, stored = (
             df.groupBy("list").agg(F.ceil(F.count("*") / self.settings.page_rows).alias(f"{name}_pages"))
@@ -178,10 +180,17 @@ def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0))
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Keep the ``count`` least keys of each vector. Up to 1,000, Spark applies that limit before the shuffle too."""
+    # The hash only spares the sort most comparisons of whole arrays.
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    return rows.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy")
+
+
 def _sample(rows: DataFrame, size: int) -> pa.Table:
     """Collect the ``size`` rows of least key hash. The keys are chosen first, so that few vectors are shuffled."""
     chosen = rows.select("id").distinct().orderBy(F.xxhash64("id")).limit(size)
-    return rows.join(F.broadcast(chosen), "id", "semi").orderBy("id", "vector").limit(size).toArrow()
+    return rows.join(F.broadcast(chosen), "id", "semi").distinct().orderBy("id", "vector").limit(size).toArrow()
 
 
 def _lists_udf(choose: Callable[[pa.ListArray], list[np.ndarray]]) -> Column:

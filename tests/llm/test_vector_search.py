@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fitframe.llm import reports
+from fitframe.llm import reports, vector_search
 from fitframe.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from fitframe.llm.vector_search import IndexSettings, VectorIndex
 from tests.llm.support import folder_with
@@ -54,6 +54,20 @@ def test_unequal_lengths_and_a_third_of_copies_with_few_lists_visited(spark):
     assert np.mean([len(lists) for lists in visited]) < len(index.graph.centroids) / 4
 
 
+def test_copies_and_a_repeated_row_are_ranked_exactly_without_meeting_pair_by_pair(spark, monkeypatch):
+    vectors = np.random.default_rng(9).normal(size=(3000, 8)).astype(np.float32)
+    vectors[100:] = 3 * vectors[0]
+    keys = [*range(3000), *[40] * 1500]
+    rows = spark.createDataFrame(pa.table({"vec_id": keys, "embedding": list(vectors[keys])})).repartition(4)
+    index, searched = VectorIndex.build(rows), []
+    map_batches = vector_search.map_batches
+    monkeypatch.setattr(vector_search, "map_batches", lambda df, *rest: searched.append(df) or map_batches(df, *rest))
+
+    assert recall_of(index.search(rows.where("vec_id % 20 = 0"), 20, math.inf), vectors) == 1
+    most_queries, stored = searched[0].agg(F.max(F.size("queries")), F.sum(F.size("rows"))).first()
+    assert most_queries <= 150 and stored <= (100 + 21) * index.settings.replicas
+
+
 def test_unusable_vectors_take_no_part_and_repeats_count_once(spark, tmp_path):
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [2, 5]), (1, [2, 5]), (2, [2]), (3, [-1, 1, 1])]
     unusable = [(20, None), (40, [0, 0]), (60, [1, None]), (80, [math.nan, 1]), (100, [math.inf]), (4, []), (None, [9])]
