@@ -30,6 +30,7 @@ from fitframe.functions.columns import col
 from fitframe.llm.ragged import offsets_of, pack
 from fitframe.llm.texts import whole_text
 from fitframe.llm.wand import Best, PostingLists
+from fitframe.operators.joins import lookup
 from fitframe.runtime.arrow import SLICE_BYTES, map_batches, sliced_udf, slices
 from fitframe.runtime.frames import checkpoint
 from fitframe.sources.store import Store
@@ -113,12 +114,14 @@ class TextIndex:
         return hits.select("query_id", rank.alias("rank"), F.col("id").alias("doc_id"), "score").where(f"rank <= {k}")
 
     def _weighted(self, queries: DataFrame, documents: int) -> DataFrame:
-        """Return each query as its known terms and their inverse document frequencies."""
+        """Return each query as its known terms and their inverse document frequencies. Common terms are salted."""
         terms = sliced_udf(lambda: _distinct_terms, "array<string>")(F.col("text"))
-        rows = queries.select(F.col("id").alias("query_id"), F.explode_outer(terms).alias("term"))
+        rows = checkpoint(queries.select(F.col("id").alias("query_id"), terms.alias("terms")))
+        rows = rows.select("query_id", F.explode("terms").alias("term"))
+        asked = self.terms.join(rows.select("term").distinct(), "term", "semi")
         weight = F.log1p((documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
         query = F.collect_set(F.struct("term", weight.alias("weight")))
-        return rows.join(self.terms, "term").groupBy("query_id").agg(query.alias("query"))
+        return lookup(rows, asked, ["term"], "query_id").groupBy("query_id").agg(query.alias("query"))
 
     def _meetings(self, queries: DataFrame, blocks: int, lanes: int) -> DataFrame:
         """Return one partition per block of queries and lane of shards, in which the queries come first."""

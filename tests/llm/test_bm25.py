@@ -13,6 +13,7 @@ import regex
 from fitframe.llm import reports
 from fitframe.llm.bm25 import TextIndex
 from fitframe.llm.wand import Best, PostingLists
+from fitframe.operators import joins
 from fitframe.sources.store import Store
 from tests.llm.support import documents, texts_of
 
@@ -58,6 +59,15 @@ def test_many_shards_and_query_blocks_break_ties_by_id(spark, tmp_path):
     assert_ranked_as_by_brute_force(found, list(zip(keys, texts)), queries, 5)
 
 
+def test_a_term_of_every_query_is_salted_when_the_vocabulary_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    texts = [f"common w{number % 7} v{number % 11}" for number in range(90)]
+    docs = documents(spark, texts, list(range(90)))
+    found = TextIndex.build(docs, Store(spark, str(tmp_path))).search(docs, 3)
+    assert_ranked_as_by_brute_force(found, list(enumerate(texts)), dict(enumerate(texts)), 3)
+
+
 def test_block_maxima_spare_most_documents_a_full_score():
     random_numbers, shares = np.random.default_rng(6), np.array([0.9, 0.6, 0.3, 0.2, 0.02, 0.01])[:, None]
     present = random_numbers.random((6, 20_000)) < shares
