@@ -16,6 +16,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 
 from fitframe.functions.columns import col, is_finite
 from fitframe.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from fitframe.llm.ragged import offsets_of, owners, pack, unpack
+from fitframe.llm.ragged import offsets_of, owners, pack, runs, unpack
 from fitframe.runtime.arrow import map_batches, sliced_udf, slices
 from fitframe.runtime.frames import checkpoint, collect_at_most
 
 _HITS = "query_id long, id long, score double"
 _ROUNDING = 1e-12
+_TILE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -41,14 +43,14 @@ class IndexSettings:
         sample_values: the bound on that sample, in vector components; there are fewer lists if it is reached.
         replicas: the most lists that hold one row.
         boundary_ratio: a row joins further lists up to this many times its least squared distance.
-        page_rows: about how many rows of one list, or queries of it, are scored together.
+        page_rows: about how many rows, or queries, travel together. Larger pages shuffle less and take more memory.
     """
 
     sample_per_list: int = 64
     sample_values: int = 1 << 24
     replicas: int = 4
     boundary_ratio: float = 1.2
-    page_rows: int = 1024
+    page_rows: int = 8192
 
 
 @dataclass(frozen=True)
@@ -155,24 +157,44 @@ class VectorIndex:
         return _best(hits, k).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
     def _page_pairs(self, queries: DataFrame, rows: DataFrame) -> DataFrame:
-        """Pair each page of a list's queries with each page of its rows."""
-        sides = {"queries": queries, "rows": rows}
-        sides = {name: df.select("id", "vector", F.explode("lists").alias("list")) for name, df in sides.items()}
+        """Pair each page of a shelf's queries with each page of its rows, in one shuffle.
+
+        Short lists share a shelf, and a vector travels to it once for all its lists there.
+        """
+        shelf_of = self._shelves(rows)
+        shelves = F.explode(F.array_distinct(F.transform("lists", lambda number: shelf_of[number])))
+        sides = {"queries": queries.withColumn("shelf", shelves), "rows": rows.withColumn("shelf", shelves)}
         asked, stored = (
-            df.groupBy("list").agg(F.ceil(F.count("*") / self.settings.page_rows).alias(f"{name}_pages"))
+            df.groupBy("shelf").agg(F.ceil(F.count("*") / self.settings.page_rows).alias(f"{name}_pages"))
             for name, df in sides.items()
         )
-        # One row per list, which the bound on the sample limits.
-        page_counts = F.broadcast(checkpoint(asked.join(stored, "list")))
-
-        def pages(name: str, other: str) -> DataFrame:
-            page = F.pmod(F.xxhash64("id"), f"{name}_pages").alias(f"{name}_page")
-            grouped = sides[name].join(page_counts, "list").groupBy("list", page, f"{other}_pages")
-            filled = grouped.agg(F.collect_list(F.struct("id", "vector")).alias(name))
-            return filled.withColumn(f"{other}_page", F.explode(F.sequence(F.lit(0), F.col(f"{other}_pages") - 1)))
-
-        pairs = pages("queries", "rows").join(pages("rows", "queries"), ["list", "queries_page", "rows_page"])
-        return pairs.select("queries", "rows")
+        # At most one row per list, which the bound on the sample limits.
+        page_counts = F.broadcast(checkpoint(asked.join(stored, "shelf")))
+        lists_here = F.filter("lists", lambda number: shelf_of[number] == F.col("shelf")).alias("lists")
+
+        def dealt(name: str, other: str) -> DataFrame:
+            return sides[name].join(page_counts, "shelf").select(
+                "shelf",
+                F.pmod(F.xxhash64("id", "vector"), f"{name}_pages").alias(f"{name}_page"),
+                F.explode(F.sequence(F.lit(0), F.col(f"{other}_pages") - 1)).alias(f"{other}_page"),
+                F.struct("id", "vector", lists_here).alias(name),
+            )
+
+        both = dealt("queries", "rows").unionByName(dealt("rows", "queries"), allowMissingColumns=True)
+        pages = [F.collect_list(name).alias(name) for name in sides]
+        return both.groupBy("shelf", "queries_page", "rows_page").agg(*pages).select(*sides)
+
+    def _shelves(self, rows: DataFrame) -> Column:
+        """Return each list's shelf as a constant array. Consecutive lists share one as long as they fit a page."""
+        lists, members = len(self.graph.centroids), rows.select(F.explode("lists").alias("list"))
+        sizes = dict(collect_at_most(members.groupBy("list").count(), lists, "lists"))
+        shelves, shelf, filled = [], 0, 0
+        for size in (sizes.get(number, 0) for number in range(lists)):
+            if filled + size > self.settings.page_rows:
+                shelf, filled = shelf + 1, 0
+            shelves.append(shelf)
+            filled += size
+        return F.expr(f"array({', '.join(map(str, shelves))})")
 
 
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
@@ -244,14 +266,29 @@ def _nearest(
     return pa.record_batch(hits), distinct[row[order]]
 
 
-def _search_pages(dimensions: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def opened(page: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-        ids, vectors = page.values.flatten()
-        return ids.to_numpy(), _matrix(vectors, dimensions)
+class _Page:
+    """The vectors of a page, and for each of its ``lists`` the positions of the members."""
 
-    for batch in batches:
-        for queries, rows in zip(*batch.columns):
-            yield _nearest(*opened(queries), *opened(rows), k)[0]
+    def __init__(self, page: pa.ListScalar, dimensions: int):
+        ids, vectors, lists = page.values.flatten()
+        self._ids, self._vectors = ids.to_numpy(), _matrix(vectors, dimensions)
+        numbers, offsets = unpack(lists)
+        order = np.argsort(numbers, kind="stable")
+        numbers, members = numbers[order], owners(offsets)[order]
+        self.lists = {numbers[run.start]: members[run] for run in runs(numbers)}
+
+    def tiles(self, number: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Return the ids and vectors of a list in pieces small enough to score against each other."""
+        pieces = np.array_split(self.lists[number], math.ceil(len(self.lists[number]) / _TILE_ROWS))
+        return [(self._ids[piece], self._vectors[piece]) for piece in pieces]
+
+
+def _search_pages(dimensions: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pair in (pair for batch in batches for pair in zip(*batch.columns)):
+        queries, rows = (_Page(page, dimensions) for page in pair)
+        for number in queries.lists.keys() & rows.lists.keys():
+            for asking, stored in product(queries.tiles(number), rows.tiles(number)):
+                yield _nearest(*asking, *stored, k)[0]
 
 
 def _search_all_rows(
