@@ -16,6 +16,7 @@ from fitframe.models.trees.growth import MAX_MODEL_LEAVES
 from fitframe.operators.selection import Integer, Space
 
 MAX_RAISED_RATE = 0.5
+MAX_DESCENT_SPEEDUP = 40
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,10 @@ class Budget:
         """Lower the epochs of mini-batch training."""
         return replace(settings, epochs=min(settings.epochs, self.epochs))
 
-    def shorten_descent(self, settings: Perceptron, rate: float) -> Perceptron:
-        """Lower the steps of a full-batch descent, which then runs at the higher ``rate``."""
-        if settings.epochs <= self.descent_steps:
-            return settings
-        return replace(settings, epochs=self.descent_steps, rate=rate)
+    def shorten_descent(self, settings: Perceptron) -> Perceptron:
+        """Lower the steps of a full-batch descent, and raise its rate by that factor, up to ``MAX_DESCENT_SPEEDUP``."""
+        steps = min(settings.epochs, self.descent_steps)
+        return replace(settings, epochs=steps, rate=settings.rate * min(settings.epochs / steps, MAX_DESCENT_SPEEDUP))
 
     def _tree_limits(self, settings: Forest | Booster | AdaBoost) -> dict[str, float]:
         if isinstance(settings, Forest):
@@ -76,8 +76,8 @@ class Budget:
 
 FULL = Budget()
 # The trees of a forest grow side by side, but each level of each boosted tree waits for a scan of its own. A study
-# fits every model eleven times, and so allows each fewer trees and leaves.
-STUDY = Budget(forest_trees=100, boosted_trees=16, boosted_depth=6, model_leaves=1 << 18)
+# fits every model eleven times, and so allows fewer boosted trees and fewer leaves.
+STUDY = Budget(boosted_trees=16, boosted_depth=6, model_leaves=1 << 19)
 QUICK = Budget(
     trials=4, forest_trees=20, forest_depth=8, boosted_trees=12, boosted_depth=3, descent_steps=50, epochs=10
 )

@@ -17,7 +17,7 @@ from fitframe.operators.features import Categories, Scaler
 from fitframe.operators.metrics import misclassified
 from fitframe.operators.reshape import column_at, is_complete
 from fitframe.operators.selection import fit_with_folds, predictions
-from fitframe.plans.budget import FULL, QUICK, Budget
+from fitframe.plans.budget import FULL, Budget
 from fitframe.runtime.frames import checkpoint, small_frame
 from fitframe.runtime.training import TrainingSet
 from fitframe.sources.store import Store
@@ -28,8 +28,6 @@ BASIC_CLASSIFIER = Perceptron(hidden=(5,), epochs=1000, rate=0.1)
 BASIC_REGRESSOR = Perceptron(hidden=(10,), epochs=2000, rate=0.005)
 BATCHED_CLASSIFIER = Perceptron((5,), epochs=200, initialization="xavier", batches=10, dropout=0.1, decay=0.05)
 BATCHED_REGRESSOR = Perceptron((10,), epochs=50, initialization="he", batches=10, dropout=0.05, decay=0.3)
-# The rates of a shortened descent: well below those at which it starts to oscillate.
-SHORT_CLASSIFIER_RATE, SHORT_REGRESSOR_RATE = 1.5, 0.3
 # These networks are so small that a task spends less time on this many rows than on starting.
 MIN_TASK_ROWS = 20_000
 
@@ -40,20 +38,20 @@ STORED_SHAPES = {"w1": (5, 2), "b1": (5,), "w2": (3, 5), "b2": (3,)}
 
 @job
 def mlp_classifier_basic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Train a network by plain full-batch descent to tell species by their petals, and label every flower.
 
     Stores the network and the loss of every step.
     """
     store = Store.for_job(spark, "mlp_classifier_basic", data_dir, output_dir)
-    settings = budget.shorten_descent(BASIC_CLASSIFIER, SHORT_CLASSIFIER_RATE)
+    settings = budget.shorten_descent(BASIC_CLASSIFIER)
     return _classify_species(data_dir, store, [settings]).drop("optimizer")
 
 
 @job
 def mlp_classifier_optimizers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Train the species network with mini-batches, dropout and rate decay under each of three optimizers.
 
@@ -65,14 +63,14 @@ def mlp_classifier_optimizers(
 
 @job
 def mlp_regressor_basic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Train a network by plain full-batch descent to predict petal length from petal width, and predict every flower.
 
     Stores the network and the loss of every step.
     """
     store = Store.for_job(spark, "mlp_regressor_basic", data_dir, output_dir)
-    settings = budget.shorten_descent(BASIC_REGRESSOR, SHORT_REGRESSOR_RATE)
+    settings = budget.shorten_descent(BASIC_REGRESSOR)
     return _regress_petal_length(data_dir, store, [settings]).drop("optimizer")
 
 

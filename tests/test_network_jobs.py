@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitframe.plans import digits, neural, text
-from fitframe.plans.budget import QUICK
+from fitframe.plans.budget import FULL, QUICK
 from fitframe.sources.store import Store
 from tests.support import fetch, load, principal_scores, r_squared
 
@@ -31,7 +32,7 @@ def per_optimizer(result):
 
 @pytest.mark.parametrize(("job", "networks"), [(neural.mlp_classifier_basic, 1), (neural.mlp_classifier_optimizers, 3)])
 def test_classifiers_learn_the_species(spark, small, tmp_path, job, networks):
-    results = per_optimizer(fetch(job(spark, small, str(tmp_path))))
+    results = per_optimizer(fetch(job(spark, small, str(tmp_path), QUICK)))
     usable = load(small, "flowers").dropna(subset=["species", *neural.PETALS])
     assert len(results) == networks
     for result in results:
@@ -40,13 +41,24 @@ def test_classifiers_learn_the_species(spark, small, tmp_path, job, networks):
         assert losses.loss.iloc[-1] < losses.loss.iloc[0]
 
 
-@pytest.mark.parametrize(("job", "networks"), [(neural.mlp_regressor_basic, 1), (neural.mlp_regressor_optimizers, 3)])
-def test_regressors_learn_the_petal_length(spark, data_dir, job, networks):
-    results = per_optimizer(fetch(job(spark, data_dir)))
+@pytest.mark.parametrize(
+    ("job", "budget", "networks"), [(neural.mlp_regressor_basic, QUICK, 1), (neural.mlp_regressor_optimizers, FULL, 3)]
+)
+def test_regressors_learn_the_petal_length(spark, data_dir, job, budget, networks):
+    results = per_optimizer(fetch(job(spark, data_dir, budget=budget)))
     assert len(results) == networks
     assert min(r_squared(result.petal_length, result.prediction) for result in results) >= 0.8
 
 
+def test_networks_take_all_their_steps_unless_a_budget_is_given(spark, small, tmp_path):
+    others = [neural.mlp_classifier_optimizers, neural.mlp_regressor_basic, neural.mlp_regressor_optimizers]
+    assert {inspect.signature(job).parameters["budget"].default for job in others} == {FULL}
+    result = fetch(neural.mlp_classifier_basic(spark, small, str(tmp_path)))
+    store = Store(spark, f"{tmp_path}/mlp_classifier_basic")
+    assert store.read("losses").count() == 1000 and store.load("networks")["settings"][0].rate == 0.1
+    assert (result.species == result.prediction).mean() >= 0.9
+
+
 def test_convnet_equals_a_pass_over_single_images(spark, data_dir, tmp_path):
     w = tensors(data_dir, "convnet")
 
