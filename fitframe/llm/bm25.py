@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitframe.functions.columns import col
+from fitframe.llm.pretokenize import alphanumeric_runs
 from fitframe.llm.ragged import offsets_of, pack
 from fitframe.llm.texts import whole_text
 from fitframe.llm.wand import Best, PostingLists
@@ -139,11 +140,10 @@ def _texts(df: DataFrame, key: str, text: str) -> DataFrame:
 
 def _count_terms(texts: pa.StringArray) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
     """Return the row, the term and its count for the distinct terms of each text, by row."""
-    pieces = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N}]+")
-    coded = pieces.flatten().cast(pa.string()).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    keys = pieces.value_parent_indices().to_numpy() << 32 | codes
-    keys, counts = np.unique(keys[codes != coded.dictionary.index("").as_py()], return_counts=True)
+    found = alphanumeric_runs(pc.utf8_lower(texts))
+    coded = found.flatten().dictionary_encode()
+    keys = found.value_parent_indices().to_numpy() << 32 | coded.indices.to_numpy()
+    keys, counts = np.unique(keys, return_counts=True)
     terms = pa.DictionaryArray.from_arrays(keys.astype(np.int32), coded.dictionary)
     return (keys >> 32).astype(np.int32), terms, counts.astype(np.int32)
 

@@ -1,6 +1,6 @@
-r"""Cutting texts into the words within which a byte-level BPE merges.
+r"""Cutting texts into the words within which a byte-level BPE merges, and into the terms of a search.
 
-The cuts are those of the usual pattern
+The cuts between words are those of the usual pattern
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fitframe.llm.ragged import pack_bytes
+from fitframe.llm.ragged import pack, pack_bytes, unpack
 
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
@@ -48,6 +48,26 @@ def word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return at_byte[np.flatnonzero(cuts[: size + 1])]
 
 
+def alphanumeric_runs(texts: pa.StringArray) -> pa.ListArray:
+    r"""Return the matches of ``[\p{L}\p{N}]+`` in each text. Only the characters outside ASCII are decoded."""
+    (data, text_offsets), is_alphanumeric = unpack(texts), _alphanumeric_points()
+    inside = np.frombuffer(bytearray(data).translate(is_alphanumeric[:0x100].tobytes()), bool)
+    wide = np.flatnonzero(data >= 0x80)
+    points = np.frombuffer(str(data[wide], "utf-8").encode("utf-32-le"), np.uint32)
+    inside[wide] = is_alphanumeric.take(points).repeat(np.diff(_character_offsets(data[wide])))
+
+    continues = np.append(False, inside)
+    continues[text_offsets] = False
+    starts = inside & ~continues[:-1]
+    terms = pack_bytes(data[inside], np.flatnonzero(np.append(starts[inside], True))).view(pa.string())
+    return pack(terms, np.searchsorted(np.flatnonzero(starts), text_offsets))
+
+
+@cache
+def _alphanumeric_points() -> np.ndarray:
+    return np.isin(_character_kinds(), (_LETTER, _NUMBER))
+
+
 def _character_offsets(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
 

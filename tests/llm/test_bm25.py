@@ -7,15 +7,19 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from fitframe.llm import reports
 from fitframe.llm.bm25 import TextIndex
+from fitframe.llm.pretokenize import alphanumeric_runs
 from fitframe.llm.wand import Best, PostingLists
 from fitframe.operators import joins
 from fitframe.sources.store import Store
-from tests.llm.support import documents, texts_of
+from tests.llm.support import ODD_TEXTS, documents, texts_of
 
 
 def terms(text: str | None) -> list[str]:
@@ -41,6 +45,14 @@ def assert_ranked_as_by_brute_force(found, docs: list[tuple], queries: dict[int,
     assert [row.score for row in rows] == pytest.approx([row[3] for row in expected], rel=1e-7, abs=1e-8)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aZ9 _-\0\n\xa0é\u0301½٣日—𝔘👩")))
+@example([text or "" for text in ODD_TEXTS])
+def test_terms_are_the_runs_of_letters_and_digits_within_each_text(texts):
+    found = alphanumeric_runs(pa.array(["before", *texts], pa.string())[1:])
+    assert found.to_pylist() == [regex.findall(r"[\p{L}\p{N}]+", text) for text in texts]
+
+
 def test_report_equals_brute_force(spark, corpus):
     texts = texts_of(corpus)
     queries = {key: text for key, text in texts.items() if key % 50 == 0}
