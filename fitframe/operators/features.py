@@ -29,7 +29,7 @@ from fitframe.functions.columns import (
     string_sql,
     strings,
 )
-from fitframe.operators.profile import category_counts, feature_stats
+from fitframe.operators.profile import category_counts, overall_stats
 from fitframe.operators.reshape import column_roles
 from fitframe.runtime.arrow import arrow_udf
 from fitframe.runtime.frames import collect_at_most
@@ -55,7 +55,7 @@ class Scaler:
     def fit(cls, df: DataFrame, columns: Sequence[str], fill_first: bool = False) -> Scaler:
         """Learn from the finite values. With ``fill_first`` the deviation is that of the mean-filled column."""
         means, deviations = np.full(len(columns), np.nan), np.ones(len(columns))
-        stats = feature_stats(df, columns).where("n_present > 0").collect() if columns else []
+        stats = overall_stats(df, columns).where("n_present > 0").collect() if columns else []
         for row in stats:
             position, varies = list(columns).index(row.feature), row.min_value < row.max_value
             means[position] = row.mean_value if varies else row.min_value

@@ -1,26 +1,30 @@
 """Describing a table: completeness, summary statistics, value counts, histograms and outliers.
 
-A value is *missing* if it is null, NaN or infinite. Every operator melts its columns and aggregates by column, so
-one plan serves any number of columns and tasks pre-aggregate before the shuffle.
+A value is *missing* if it is null, NaN or infinite. The operators aggregate by column position, so one plan serves
+any number of columns and tasks pre-aggregate before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitframe.functions.columns import col, doubles, missing_flags
+from fitframe.functions.columns import assemble, col, doubles, missing_flags
 from fitframe.operators.joins import lookup
 from fitframe.operators.ordering import with_rank, with_running_totals
 from fitframe.operators.reshape import column_at, column_roles, melt_categories, melt_numbers, stack
+from fitframe.runtime.arrow import map_batches, to_numpy
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # Wide tables are read in slices of this many columns: generated code handles 100 fields, and sketches are
 # aggregated in a hash table only up to 128 groups.
 _COLUMNS_PER_SCAN = 90
+_BATCH_SUMMARY = "position int, n long, missing long, mean double, squares double, low double, high double"
 
 
 def key_counts(df: DataFrame, key: str, *carried: str) -> DataFrame:
@@ -66,6 +70,26 @@ def feature_stats(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -
     return stack(map(summarize, batched(names, _COLUMNS_PER_SCAN)))
 
 
+def overall_stats(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Return ``feature_stats`` of all rows from a single scan, however many columns there are.
+
+    A wide table is not melted. Each batch gives a count, a mean and the squares around that mean for every column,
+    and these are merged around the overall mean, so that a large offset costs no precision.
+    """
+    if len(names) <= _COLUMNS_PER_SCAN:
+        return feature_stats(df, names)
+    parts = map_batches(df.select(assemble(names).alias("values")), _summarize_batches, _BATCH_SUMMARY)
+    mean = F.try_divide(*(F.sum(term).over(Window.partitionBy("position")) for term in (F.expr("n * mean"), "n")))
+    return parts.withColumn("overall", mean).groupBy("position").agg(
+        F.sum("n").alias("n_present"),
+        F.sum("missing").alias("n_missing"),
+        F.first("overall").alias("mean_value"),
+        F.expr("if(sum(n) > 1, sqrt(sum(squares + n * pow(mean - overall, 2)) / (sum(n) - 1)), null) as std_value"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+    ).withColumn("position", column_at(names)).withColumnRenamed("position", "feature")
+
+
 def describe(df: DataFrame) -> DataFrame:
     """Profile every column exactly: role, completeness, distinct values and, for numbers, moments and quartiles.
 
@@ -178,6 +202,25 @@ def _stats_by_position(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = to_numpy(batch["values"])
+        known = np.isfinite(values)
+        counts, values = known.sum(axis=0), np.where(known, values, np.nan)
+        means = np.nansum(values, axis=0) / np.maximum(counts, 1)
+        yield pa.record_batch(
+            {
+                "position": np.arange(len(counts), dtype=np.int32),
+                "n": counts,
+                "missing": len(values) - counts,
+                "mean": means,
+                "squares": np.nansum((values - means) ** 2, axis=0),
+                "low": pa.array(np.fmin.reduce(values, initial=np.inf), mask=counts == 0),
+                "high": pa.array(np.fmax.reduce(values, initial=-np.inf), mask=counts == 0),
+            }
+        )
+
+
 def _describe_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
     def quantile(share: float) -> Column:
         def value_at(rank: Column) -> Column:

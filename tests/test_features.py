@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
@@ -46,6 +47,21 @@ def test_scaler_handles_gaps_constants_and_awkward_names(table):
     assert_allclose(Scaler.fit(table, [INCOME], fill_first=True).deviations, np.sqrt(0.5))
 
 
+def test_a_wide_table_is_summarized_in_one_scan_without_losing_precision(spark):
+    random = np.random.default_rng(1)
+    values = np.where(random.random((300, 120)) < 0.3, NAN, random.normal(size=(300, 120)))
+    values[:, 0], values[:, 1], values[:, 2], values[5, 2], values[:200, 3] = 0.1, NAN, NAN, 7.0, -INF
+    values[:, 4] += 1e9
+    frame = pd.DataFrame(values).add_prefix("x.")
+    wide = spark.createDataFrame(pa.Table.from_pandas(frame)).repartition(3)
+    stats, known = profile.overall_stats(wide, list(frame)), frame.replace(-INF, NAN)
+    expected = [known.count(), known.isna().sum(), known.mean(), known.std(), known.min(), known.max()]
+    assert_allclose(fetch(stats, "feature").loc[list(frame)].astype(float).T, expected, rtol=1e-6, atol=1e-12)
+    assert profile.overall_stats(wide.limit(0), list(frame)).isEmpty()
+    scaler = Scaler.fit(wide, list(frame))
+    assert scaler.means[0] == 0.1 and np.isnan(scaler.means[1]) and list(scaler.deviations[:3]) == [1, 1, 1]
+
+
 def test_categories_sort_strings_by_code_point_and_numbers_by_value(table):
     categories = Categories.fit(table.where("id < 4"), [STAGE, "code"])
     assert categories.levels == {STAGE: ["B", "b"], "code": ["9", "10"]}
