@@ -8,7 +8,7 @@ import pytest
 
 from fitframe.catalog import jobs
 from fitframe.operators.features import Featurizer
-from fitframe.operators.splits import random_split
+from fitframe.operators.splits import bootstrap, random_split
 from fitframe.plans.datasets import loans
 
 
@@ -49,3 +49,8 @@ def test_a_model_is_applied_once_per_row(spark, tiny, plan_of, name):
 @pytest.mark.parametrize("name", ["mlp_predict", "prediction_grid", "logits_loss"])
 def test_a_small_model_is_scored_without_python(spark, tiny, plan_of, name):
     assert not re.search("EvalPython|InArrow", plan_of(jobs()[name](spark, tiny)))
+
+
+def test_bootstrap_draws_are_never_broadcast(spark, plan_of):
+    rows = spark.range(1000).selectExpr("id", "md5(string(id)) as note")
+    assert re.search(r"\w+Join", plan_of(bootstrap(rows, "id", 100, seed=1)))[0] == "SortMergeJoin"
