@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from numpy.testing import assert_array_equal
 
+from fitframe.models.trees.binned import BinnedSet
+from fitframe.models.trees.ensembles import Forest
+from fitframe.models.trees.growth import TreeShape
 from fitframe.models.trees.nodes import Trees
+from fitframe.runtime.frames import small_frame
 from fitframe.sources.store import Store
 
+WIDE = np.random.default_rng(3).normal(size=(400, 300)).round(1)
+FLAG = (WIDE[:, 290] > 0).astype(int)
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    rows = zip(range(len(WIDE)), WIDE, FLAG, WIDE.sum(axis=1))
+    return small_frame(spark, rows, "id long, features array<double>, flag int, amount double")
+
 
 def test_a_large_model_is_stored_bit_for_bit_without_becoming_text(spark, tmp_path):
     store, trees = Store(spark, str(tmp_path)), Trees.leaves(np.random.default_rng(1).normal(size=300_000))
@@ -16,3 +30,10 @@ def test_a_large_model_is_stored_bit_for_bit_without_becoming_text(spark, tmp_pa
     assert text.stat().st_size < 1000
     for name, values in vars(store.load("model")).items():
         assert_array_equal(values, getattr(trees, name), strict=True)
+
+
+def test_nodes_are_narrow_but_can_name_any_feature(table):
+    with BinnedSet(table, "id", label="flag") as data:
+        model = data.fit(Forest.single_tree(TreeShape(depth=2)).learner(data))
+    assert sum(getattr(model.trees, name).itemsize for name in ("left", "feature", "threshold", "value")) == 22
+    assert_array_equal(model.predict(WIDE).round(), FLAG)
