@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from numpy.testing import assert_array_equal
@@ -10,6 +12,8 @@ from fitframe.models.trees.binned import BinnedSet
 from fitframe.models.trees.ensembles import Forest
 from fitframe.models.trees.growth import TreeShape
 from fitframe.models.trees.nodes import Trees
+from fitframe.plans import tree_studies
+from fitframe.plans.budget import STUDY
 from fitframe.runtime.frames import small_frame
 from fitframe.sources.store import Store
 
@@ -37,3 +41,11 @@ def test_nodes_are_narrow_but_can_name_any_feature(table):
         model = data.fit(Forest.single_tree(TreeShape(depth=2)).learner(data))
     assert sum(getattr(model.trees, name).itemsize for name in ("left", "feature", "threshold", "value")) == 22
     assert_array_equal(model.predict(WIDE).round(), FLAG)
+
+
+def test_a_study_of_many_rows_makes_all_its_fits_but_holds_few_at_once():
+    settings = {name: STUDY.condense_trees(model) for name, model in tree_studies.EMPLOYEE_MODELS.items()}
+    leaves = {name: model.trees * model.shape.most_leaves(10**6) for name, model in settings.items()}
+    waves = tree_studies.fit_waves(SimpleNamespace(n_rows=10**6), settings)
+    assert sum(map(len, waves)) == len(set().union(*waves)) == 6 * 11
+    assert max(sum(leaves[name] for name, _ in wave) for wave in waves) <= 1 << 21
