@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -49,3 +50,18 @@ def test_a_study_of_many_rows_makes_all_its_fits_but_holds_few_at_once():
     waves = tree_studies.fit_waves(SimpleNamespace(n_rows=10**6), settings)
     assert sum(map(len, waves)) == len(set().union(*waves)) == 6 * 11
     assert max(sum(leaves[name] for name, _ in wave) for wave in waves) <= 1 << 21
+
+
+def test_the_leaderboard_fits_one_study_at_a_time(spark, monkeypatch):
+    schema = "model string, metric string, n_train int, n_test int, mean_score float, std_score float, test_score float"
+    scores, events = small_frame(spark, [("tree", "r2", 3, 1, 0.5, 0.1, 0.4)], schema), []
+
+    def study(*_):
+        events.append("start")
+        time.sleep(0.2)
+        events.append("end")
+        return SimpleNamespace(scores=lambda: scores)
+
+    monkeypatch.setattr(tree_studies, "_Study", study)
+    assert tree_studies.tree_study_leaderboard(spark, "unused").count() == 3
+    assert events == ["start", "end"] * 3
