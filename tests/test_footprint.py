@@ -15,6 +15,7 @@ from fitframe.models.trees.growth import TreeShape
 from fitframe.models.trees.nodes import Trees
 from fitframe.plans import tree_studies
 from fitframe.plans.budget import STUDY
+from fitframe.runtime import partials, training
 from fitframe.runtime.frames import small_frame
 from fitframe.sources.store import Store
 
@@ -65,3 +66,16 @@ def test_the_leaderboard_fits_one_study_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(tree_studies, "_Study", study)
     assert tree_studies.tree_study_leaderboard(spark, "unused").count() == 3
     assert events == ["start", "end"] * 3
+
+
+def test_trees_that_have_all_their_leaves_cost_no_further_scan(table, monkeypatch):
+    scans = []
+
+    def counted(*arguments):
+        scans.append(arguments)
+        return partials.aggregate(*arguments)
+
+    with BinnedSet(table, "id", label="amount") as data:
+        monkeypatch.setattr(training, "aggregate", counted)
+        model = data.fit(Forest(3, TreeShape(depth=100, max_leaves=4)).learner(data))
+    assert model.trees.n_leaves == 12 and len(scans) == 1 + model.trees.depth
