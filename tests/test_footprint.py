@@ -79,3 +79,15 @@ def test_trees_that_have_all_their_leaves_cost_no_further_scan(table, monkeypatc
         monkeypatch.setattr(training, "aggregate", counted)
         model = data.fit(Forest(3, TreeShape(depth=100, max_leaves=4)).learner(data))
     assert model.trees.n_leaves == 12 and len(scans) == 1 + model.trees.depth
+
+
+def test_rows_are_binned_before_they_are_shuffled(table, monkeypatch):
+    shuffled, repartition = [], type(table).repartition
+
+    def recorded(df, *arguments):
+        shuffled.extend(df.dtypes)
+        return repartition(df, *arguments)
+
+    monkeypatch.setattr(type(table), "repartition", recorded)
+    with BinnedSet(table, "id", label="amount"):
+        assert ("bins", "binary") in shuffled and "features" not in dict(shuffled)
