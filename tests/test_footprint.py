@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import time
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from fitframe.models.trees.binned import BinnedSet
 from fitframe.models.trees.ensembles import Forest
 from fitframe.models.trees.growth import TreeShape
 from fitframe.models.trees.nodes import Trees
+from fitframe.models.trees.tally import tally
 from fitframe.plans import tree_studies
 from fitframe.plans.budget import STUDY
 from fitframe.runtime import partials, training
@@ -91,3 +93,12 @@ def test_rows_are_binned_before_they_are_shuffled(table, monkeypatch):
     monkeypatch.setattr(type(table), "repartition", recorded)
     with BinnedSet(table, "id", label="amount"):
         assert ("bins", "binary") in shuffled and "features" not in dict(shuffled)
+
+
+def test_histograms_travel_in_few_bytes_and_lose_nothing():
+    random = np.random.default_rng(2)
+    sent = tally(random.integers(50_000, size=20_000), [random.normal(size=20_000), np.full(20_000, 300.0), None])
+    pickled = pickle.dumps(sent, pickle.HIGHEST_PROTOCOL)
+    assert len(pickled) < 13 * len(sent[0])
+    for received, values in zip(pickle.loads(pickled), sent, strict=True):
+        assert_array_equal(received, values, strict=True)
