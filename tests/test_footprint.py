@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from numpy.testing import assert_array_equal
 
+from fitframe.models.trees import binned
 from fitframe.models.trees.binned import BinnedSet
-from fitframe.models.trees.ensembles import Forest
+from fitframe.models.trees.ensembles import Booster, Forest
 from fitframe.models.trees.growth import TreeShape
 from fitframe.models.trees.nodes import Trees
 from fitframe.models.trees.tally import tally
@@ -102,3 +103,21 @@ def test_histograms_travel_in_few_bytes_and_lose_nothing():
     assert len(pickled) < 13 * len(sent[0])
     for received, values in zip(pickle.loads(pickled), sent, strict=True):
         assert_array_equal(received, values, strict=True)
+
+
+def collected_bytes(table, booster, monkeypatch):
+    sizes, to_arrow = [], type(table).toArrow
+
+    def measured(df):
+        sizes.append((collected := to_arrow(df)).nbytes)
+        return collected
+
+    monkeypatch.setattr(binned, "MAX_COLLECTED_HISTOGRAM_BYTES", 1 << 20, raising=False)
+    monkeypatch.setattr(type(table), "toArrow", measured)
+    with BinnedSet(table, "id", label="flag") as data:
+        assert_array_equal(data.fit(booster.learner(data)).predict(WIDE).round(), FLAG)
+    return sum(sizes)
+
+
+def test_all_rounds_of_a_booster_share_one_allowance_of_collected_histograms(table, monkeypatch):
+    assert collected_bytes(table, Booster(3, 0.5, loss="log"), monkeypatch) < 1 << 20
