@@ -121,3 +121,7 @@ def collected_bytes(table, booster, monkeypatch):
 
 def test_all_rounds_of_a_booster_share_one_allowance_of_collected_histograms(table, monkeypatch):
     assert collected_bytes(table, Booster(3, 0.5, loss="log"), monkeypatch) < 1 << 20
+
+
+def test_boosting_with_dropout_keeps_to_that_allowance(table, monkeypatch):
+    assert collected_bytes(table, Booster(3, 0.5, loss="log", drop_rate=0.5), monkeypatch) < 1 << 20
