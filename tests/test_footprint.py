@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from numpy.testing import assert_array_equal
+from pyspark.sql import DataFrameWriter
 
 from fitframe.models.trees import binned
 from fitframe.models.trees.binned import BinnedSet
@@ -18,6 +19,7 @@ from fitframe.models.trees.nodes import Trees
 from fitframe.models.trees.tally import tally
 from fitframe.plans import tree_studies
 from fitframe.plans.budget import STUDY
+from fitframe.plans.glucose_features import GlucoseFeatures
 from fitframe.runtime import partials, training
 from fitframe.runtime.frames import small_frame
 from fitframe.sources.store import Store
@@ -125,3 +127,17 @@ def test_all_rounds_of_a_booster_share_one_allowance_of_collected_histograms(tab
 
 def test_boosting_with_dropout_keeps_to_that_allowance(table, monkeypatch):
     assert collected_bytes(table, Booster(3, 0.5, loss="log", drop_rate=0.5), monkeypatch) < 1 << 20
+
+
+def test_prepared_windows_are_stored_without_a_shuffle(spark, tiny, tmp_path, monkeypatch, capsys):
+    parquet = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        if "/features/" in path:
+            writer._df.explain()
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    GlucoseFeatures(spark, tiny, str(tmp_path)).table()
+    plans = capsys.readouterr().out
+    assert "FileScan" in plans and "Exchange" not in plans
