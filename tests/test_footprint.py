@@ -141,3 +141,9 @@ def test_prepared_windows_are_stored_without_a_shuffle(spark, tiny, tmp_path, mo
     GlucoseFeatures(spark, tiny, str(tmp_path)).table()
     plans = capsys.readouterr().out
     assert "FileScan" in plans and "Exchange" not in plans
+
+
+def test_binned_rows_are_partitioned_by_the_room_they_take(table, monkeypatch):
+    monkeypatch.setattr(training, "VALUES_PER_PARTITION", 5000)
+    with BinnedSet(table, "id", label="amount") as data:
+        assert data.partitions == 4
