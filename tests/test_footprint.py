@@ -147,3 +147,17 @@ def test_binned_rows_are_partitioned_by_the_room_they_take(table, monkeypatch):
     monkeypatch.setattr(training, "VALUES_PER_PARTITION", 5000)
     with BinnedSet(table, "id", label="amount") as data:
         assert data.partitions == 4
+
+
+def test_prepared_windows_are_stored_by_split_without_a_sort(spark, tiny, tmp_path, monkeypatch):
+    sorted_by, partition_by = [], DataFrameWriter.partitionBy
+
+    def recorded(writer, *columns):
+        sorted_by.extend(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recorded)
+    stored = GlucoseFeatures(spark, tiny, str(tmp_path)).table()
+    assert not sorted_by and stored.count() == spark.read.parquet(f"{tiny}/glucose_windows.parquet").count()
+    folders = {folder.name for folder in tmp_path.glob("glucose/features/*/split=*")}
+    assert folders == {"split=train", "split=val", "split=test"}
