@@ -6,7 +6,7 @@ These run on blocks of points inside tasks; ``neighbors`` partitions the work.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -67,7 +67,8 @@ def split_space(points: np.ndarray, metric: Metric, leaf_size: int) -> Trees:
         cuts = {node: _widest_cut(own, metric) for node, own in members.items() if len(own) > leaf_size}
         cuts = {node: cut for node, cut in cuts.items() if cut}
         if not cuts:
-            return tree
+            # Node numbers become the long ids of cells.
+            return replace(tree, roots=tree.roots.astype(int), left=tree.left.astype(int))
         tree = tree.split(np.array(list(cuts)), *map(np.array, zip(*cuts.values())))
         parents, members = members, {}
         for node, (feature, threshold) in cuts.items():
