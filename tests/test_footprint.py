@@ -11,7 +11,6 @@ import pytest
 from numpy.testing import assert_array_equal
 from pyspark.sql import DataFrameWriter
 
-from fitframe.models.trees import binned
 from fitframe.models.trees.binned import BinnedSet
 from fitframe.models.trees.ensembles import Booster, Forest
 from fitframe.models.trees.growth import TreeShape
@@ -114,7 +113,6 @@ def collected_bytes(table, booster, monkeypatch):
         sizes.append((collected := to_arrow(df)).nbytes)
         return collected
 
-    monkeypatch.setattr(binned, "MAX_COLLECTED_HISTOGRAM_BYTES", 1 << 20, raising=False)
     monkeypatch.setattr(type(table), "toArrow", measured)
     with BinnedSet(table, "id", label="flag") as data:
         assert_array_equal(data.fit(booster.learner(data)).predict(WIDE).round(), FLAG)
@@ -129,6 +127,12 @@ def test_boosting_with_dropout_keeps_to_that_allowance(table, monkeypatch):
     assert collected_bytes(table, Booster(3, 0.5, loss="log", drop_rate=0.5), monkeypatch) < 1 << 20
 
 
+def test_boosting_with_dropout_collects_no_more_from_more_rows_and_partitions(table, monkeypatch):
+    booster = Booster(3, 0.5, loss="log", drop_rate=0.5)
+    eightfold = table.selectExpr("explode(sequence(8 * id, 8 * id + 7)) as id", "features", "flag")
+    assert collected_bytes(eightfold, booster, monkeypatch) < 1.01 * collected_bytes(table, booster, monkeypatch)
+
+
 def test_prepared_windows_are_stored_without_a_shuffle(spark, tiny, tmp_path, monkeypatch, capsys):
     parquet = DataFrameWriter.parquet
 
